@@ -234,3 +234,38 @@ def duplicate_landings(spark: SparkSession, folder: str) -> DataFrame:
 
 def late_landings(spark: SparkSession, folder: str) -> DataFrame:
     return quality.late_landings(layers.air_records(spark, folder))
+
+
+def row_audit(spark: SparkSession, folder: str) -> DataFrame:
+    """Rows at each ETL stage per feed, as one lazy union of counts."""
+    records = layers.air_records(spark, folder)
+    flat = records.transform(cleanse.flatten_readings).transform(cleanse.parse_air_times)
+    segments = cleanse.traffic_segments(layers.traffic_runs(spark, folder))
+    valid_seg = segments.transform(cleanse.parse_traffic_times).transform(cleanse.filter_valid_traffic)
+    silver_a = layers.silver_air(spark, folder)
+    silver_t = layers.silver_traffic(spark, folder)
+
+    def count(df: DataFrame, feed: str, stage: str) -> DataFrame:
+        return df.agg(F.count(F.lit(1)).alias("rows")).select(
+            F.lit(feed).alias("feed"), F.lit(stage).alias("stage"), "rows"
+        )
+
+    raw_a, silver_ac = count(records, "air", "raw"), count(silver_a, "air", "silver")
+    raw_t, silver_tc = count(segments, "traffic", "raw"), count(silver_t, "traffic", "silver")
+
+    def removed(raw: DataFrame, silver: DataFrame, feed: str) -> DataFrame:
+        return raw.alias("r").join(silver.alias("s"), "feed").select(
+            F.lit(feed).alias("feed"), F.lit("removed").alias("stage"), (F.col("r.rows") - F.col("s.rows")).alias("rows")
+        )
+
+    parts = [
+        raw_a, count(flat.transform(cleanse.filter_valid_air), "air", "valid"), silver_ac,
+        removed(raw_a, silver_ac, "air"),
+        raw_t, count(valid_seg, "traffic", "valid"), silver_tc, removed(raw_t, silver_tc, "traffic"),
+        count(layers.gold(spark, folder), "gold", "rows"),
+        spark.createDataFrame([("gold", "columns", 11)], "feed string, stage string, rows bigint"),
+    ]
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out.select("feed", "stage", F.col("rows").cast("bigint"))

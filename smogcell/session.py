@@ -43,3 +43,15 @@ def fresh_folder(spark: SparkSession, name: str) -> str:
 def table_path(folder: str, name: str) -> str:
     """Path of table ``name`` in a folder of Parquet tables."""
     return os.path.join(folder, f"{name}.parquet") if "://" not in folder else f"{folder.rstrip('/')}/{name}.parquet"
+
+
+def job_folder(spark: SparkSession, job: str, source: str) -> str:
+    """The fixed output folder of ``job`` over input ``source`` under the shared root.
+
+    Jobs that replace their outputs in full reuse it, so a re-run overwrites the
+    previous result instead of adding another copy.
+    """
+    import hashlib
+
+    digest = hashlib.sha1(source.encode("utf-8")).hexdigest()[:16]
+    return f"{shared_root(spark)}/smogcell/{job}/{digest}"
