@@ -40,25 +40,16 @@ SILVER_TRAFFIC_COLUMNS = (
 
 # Which reading of a sensor-hour is kept: the latest, then the largest value and
 # position; remaining ties go to the smallest texts. Nulls always lose.
-AIR_KEEP_ORDER = (
-    F.col("measured_at_utc").desc_nulls_last(),
-    F.col("value").desc_nulls_last(),
-    F.col("lat").desc_nulls_last(),
-    F.col("lon").desc_nulls_last(),
-    F.col("parameter").asc_nulls_last(),
-    F.col("unit").asc_nulls_last(),
-    F.col("location_name").asc_nulls_last(),
-    F.col("city").asc_nulls_last(),
-)
+AIR_KEEP_DESC = ("measured_at_utc", "value", "lat", "lon")
+AIR_KEEP_ASC = ("parameter", "unit", "location_name", "city")
 # Which sample of a cell-hour is kept: the latest capture, then the largest
 # sample point and speeds. Nulls always lose.
-TRAFFIC_KEEP_ORDER = (
-    F.col("captured_at").desc_nulls_last(),
-    F.col("sample_lat").desc_nulls_last(),
-    F.col("sample_lon").desc_nulls_last(),
-    F.col("currentSpeed").desc_nulls_last(),
-    F.col("freeFlowSpeed").desc_nulls_last(),
-)
+TRAFFIC_KEEP_DESC = ("captured_at", "sample_lat", "sample_lon", "currentSpeed", "freeFlowSpeed")
+
+
+def keep_order(descending: Sequence[str], ascending: Sequence[str] = ()) -> list[Column]:
+    """Sort order: columns in ``descending`` greatest first, then ``ascending`` smallest first; nulls last."""
+    return [F.col(c).desc_nulls_last() for c in descending] + [F.col(c).asc_nulls_last() for c in ascending]
 # Final tie-breakers among otherwise equal rows, when the columns are present:
 # the earliest run, then the landed row identity.
 PROVENANCE_ORDER = ("run_ts", "_file", "_row", "_pos")
@@ -153,7 +144,7 @@ def key_air(df: DataFrame) -> DataFrame:
 
 def latest_per_sensor_hour(df: DataFrame) -> DataFrame:
     """Keep the latest valid reading of each (location_id, date_key, hour)."""
-    return keep_first(df, ("location_id", "date_key", "hour"), AIR_KEEP_ORDER)
+    return keep_first(df, ("location_id", "date_key", "hour"), keep_order(AIR_KEEP_DESC, AIR_KEEP_ASC))
 
 
 def valid_air(records: DataFrame) -> DataFrame:
@@ -249,7 +240,7 @@ def index_traffic(df: DataFrame) -> DataFrame:
 
 def one_per_cell_hour(df: DataFrame) -> DataFrame:
     """Keep one sample per (station_id, date_key, hour); a null date forms its own group."""
-    return keep_first(df, ("station_id", "date_key", "hour"), TRAFFIC_KEEP_ORDER)
+    return keep_first(df, ("station_id", "date_key", "hour"), keep_order(TRAFFIC_KEEP_DESC))
 
 
 def valid_traffic(segments: DataFrame) -> DataFrame:

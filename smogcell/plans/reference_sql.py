@@ -411,3 +411,47 @@ g AS (
   FROM b, range(0, s + 1) AS ri(i), range(0, s + 1) AS rj(j)
 )
 SELECT *, {_cell('lat', 'lon')} AS station_id FROM g"""
+
+
+# Query name -> reference SQL, for every query the SQL can state exactly.
+REFERENCE = {
+    "cell_keys": CELL_KEYS_SQL,
+    "time_keys": TIME_KEYS_SQL,
+    "congestion_index": CONGESTION_INDEX_SQL,
+    "rush_hour_flag": RUSH_HOUR_FLAG_SQL,
+    "pm25_to_aqi": PM25_TO_AQI_SQL,
+    "parse_air_times": PARSE_AIR_TIMES_SQL,
+    "flatten_air_readings": FLATTEN_AIR_READINGS_SQL,
+    "filter_valid_air": FILTER_VALID_AIR_SQL,
+    "filter_valid_traffic": FILTER_VALID_TRAFFIC_SQL,
+    "silver_air": SILVER_AIR_SQL,
+    "silver_traffic": SILVER_TRAFFIC_SQL,
+    "rekey_traffic_stations": REKEY_TRAFFIC_STATIONS_SQL,
+    "rejected_air_rows": REJECTED_AIR_ROWS_SQL,
+    "rejected_traffic_segments": REJECTED_TRAFFIC_SEGMENTS_SQL,
+    "air_cell_hourly": AIR_CELL_HOURLY_SQL,
+    "sensor_latest_reading": SENSOR_LATEST_READING_SQL,
+    "traffic_cell_hourly": TRAFFIC_CELL_HOURLY_SQL,
+    "traffic_cell_hourly_all_samples": TRAFFIC_CELL_HOURLY_ALL_SAMPLES_SQL,
+    "gold_hourly": GOLD_HOURLY_SQL,
+    "rush_hour_summary": RUSH_HOUR_SUMMARY_SQL,
+    "hourly_profile": HOURLY_PROFILE_SQL,
+    "rush_hour_labelled": RUSH_HOUR_LABELLED_SQL,
+    "describe_gold": DESCRIBE_GOLD_SQL,
+    "gold_correlations": GOLD_CORRELATIONS_SQL,
+    "gold_preview": GOLD_PREVIEW_SQL,
+    "worst_hours": WORST_HOURS_SQL,
+    "congestion_aqi_points": CONGESTION_AQI_POINTS_SQL,
+    "sensor_quality_report": SENSOR_QUALITY_REPORT_SQL,
+    "duplicate_landings": DUPLICATE_LANDINGS_SQL,
+    "late_landings": LATE_LANDINGS_SQL,
+    "cell_pairing_coverage": CELL_PAIRING_COVERAGE_SQL,
+    "sensor_hour_gaps": SENSOR_HOUR_GAPS_SQL,
+    "cell_rush_hour_gap": CELL_RUSH_HOUR_GAP_SQL,
+    "city_daily_aqi": CITY_DAILY_AQI_SQL,
+    "derive_run_windows": DERIVE_RUN_WINDOWS_SQL,
+    "select_lookback_window": SELECT_LOOKBACK_WINDOW_SQL,
+    "extract_city_locations": EXTRACT_CITY_LOCATIONS_SQL,
+    "enrich_readings_with_locations": ENRICH_READINGS_WITH_LOCATIONS_SQL,
+    "sample_grid_points": SAMPLE_GRID_POINTS_SQL,
+}
