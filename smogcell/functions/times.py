@@ -20,11 +20,13 @@ _RUN_STAMP_REGEX = r"^[0-9]{8}T[0-9]{6}$"
 
 
 def parse_air_time(text: Column) -> Column:
-    """Strict UTC parse of ``yyyy-MM-ddTHH:mm:ssZ``; offsets, fractions and junk give null."""
-    return F.when(
-        text.rlike(_AIR_TIME_REGEX),
-        F.try_to_timestamp(text, F.lit("yyyy-MM-dd'T'HH:mm:ssXXX")),
-    )
+    """Strict UTC parse of ``yyyy-MM-ddTHH:mm:ssZ``; offsets, fractions and junk give null.
+
+    The pattern check admits only the strict shape, whose trailing ``Z`` makes
+    the ISO cast read the text as UTC; the cast's hand-written parser is much
+    cheaper per row than a pattern formatter, and impossible dates give null.
+    """
+    return F.when(text.rlike(_AIR_TIME_REGEX), text.try_cast("timestamp"))
 
 
 def parse_traffic_time(text: Column) -> Column:

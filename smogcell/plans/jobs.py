@@ -17,7 +17,7 @@ from smogcell.plans import layers
 from smogcell.plans.etl import run_etl
 from smogcell.plans.training import run_training, split_features
 from smogcell.schemas import AIR_ENVELOPE
-from smogcell.session import ensure_utc, fresh_folder, job_folder, table_path
+from smogcell.session import ensure_utc, fresh_folder, job_folder, shared_root, table_path
 from smogcell.sources import landing
 from smogcell.sources.catalog import register_table
 from smogcell.sources.layers import write_layer
@@ -183,6 +183,21 @@ def _gold(spark: SparkSession, folder: str) -> DataFrame:
     return layers.gold(spark, folder)
 
 
+def _model_rows(spark: SparkSession, folder: str) -> DataFrame:
+    """Feature rows of gold with their split, checkpointed to the shared folder.
+
+    Fitting runs several aggregations over the same rows; the checkpoint computes
+    gold once and cuts the lineage back to the landed feeds.
+    """
+    shared_root(spark)
+    return M.assign_split(M.engineer_features(_gold(spark, folder))).checkpoint()
+
+
+def _train_test(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame]:
+    rows = _model_rows(spark, folder)
+    return rows.filter(~F.col("is_test")), rows.filter(F.col("is_test"))
+
+
 def model_features(spark: SparkSession, folder: str) -> DataFrame:
     return M.engineer_features(_gold(spark, folder))
 
@@ -192,13 +207,13 @@ def split_train_test(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def standardize_features(spark: SparkSession, folder: str) -> DataFrame:
-    train, _ = split_features(_gold(spark, folder))
+    train, _ = _train_test(spark, folder)
     means, deviations, _ = M.fit_scaler(train)
     return M.scaler_frame(spark, M.FEATURES, means, M.scales_of(deviations))
 
 
 def _fitted(spark: SparkSession, folder: str) -> M.LinearModel:
-    train, _ = split_features(_gold(spark, folder))
+    train, _ = _train_test(spark, folder)
     return M.fit_linear_model(train)
 
 
@@ -207,8 +222,7 @@ def fit_aqi_model(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _scored_test(spark: SparkSession, folder: str) -> DataFrame:
-    gold = _gold(spark, folder)
-    train, test = split_features(gold)
+    train, test = _train_test(spark, folder)
     return M.score(test, M.fit_linear_model(train))
 
 
@@ -237,13 +251,16 @@ def model_round_trip(spark: SparkSession, folder: str) -> DataFrame:
 
 def train_aqi_model(spark: SparkSession, folder: str) -> DataFrame:
     """Train, evaluate, save, reload and score a sample; return the reloaded parameters."""
-    result = run_training(spark, _gold(spark, folder), job_folder(spark, "training", folder))
+    shared_root(spark)
+    gold = _gold(spark, folder).checkpoint()
+    result = run_training(spark, gold, job_folder(spark, "training", folder))
     return M.load_model(spark, result.params_path)
 
 
 def score_gold_batch(spark: SparkSession, folder: str) -> DataFrame:
     """Score every gold row with the model trained on the same gold; write and return the predictions."""
-    gold = _gold(spark, folder)
+    shared_root(spark)
+    gold = _gold(spark, folder).checkpoint()
     train, _ = split_features(gold)
     model = M.fit_linear_model(train)
     feats = M.feature_columns(F.col("avg_speed_kmph"), F.col("avg_congestion_index"), F.col("is_rush_hour"),

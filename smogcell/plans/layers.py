@@ -10,14 +10,14 @@ from smogcell.session import ensure_utc
 from smogcell.sources.tables import read_feed
 
 
-def air_records(spark: SparkSession, folder: str) -> DataFrame:
+def air_records(spark: SparkSession, folder: str, row_identity: bool = False) -> DataFrame:
     ensure_utc(spark)
-    return read_feed(spark, folder, "air_records")
+    return read_feed(spark, folder, "air_records", row_identity=row_identity)
 
 
-def traffic_runs(spark: SparkSession, folder: str) -> DataFrame:
+def traffic_runs(spark: SparkSession, folder: str, row_identity: bool = False) -> DataFrame:
     ensure_utc(spark)
-    return read_feed(spark, folder, "traffic_runs")
+    return read_feed(spark, folder, "traffic_runs", row_identity=row_identity)
 
 
 def silver_air(spark: SparkSession, folder: str) -> DataFrame:

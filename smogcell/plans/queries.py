@@ -21,7 +21,6 @@ from smogcell.functions import (
 )
 from smogcell.operators import cleanse, gold as gold_ops, quality, reports
 from smogcell.plans import layers
-from smogcell.sources.tables import with_row_identity
 
 # --------------------------------------------------------------- column rules
 
@@ -217,15 +216,15 @@ def cell_rush_hour_gap(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def rejected_air_rows(spark: SparkSession, folder: str) -> DataFrame:
-    return quality.rejected_air_rows(with_row_identity(layers.air_records(spark, folder)))
+    return quality.rejected_air_rows(layers.air_records(spark, folder, row_identity=True))
 
 
 def rejected_traffic_segments(spark: SparkSession, folder: str) -> DataFrame:
-    return quality.rejected_traffic_segments(with_row_identity(layers.traffic_runs(spark, folder)))
+    return quality.rejected_traffic_segments(layers.traffic_runs(spark, folder, row_identity=True))
 
 
 def sensor_quality_report(spark: SparkSession, folder: str) -> DataFrame:
-    return quality.sensor_quality_report(with_row_identity(layers.air_records(spark, folder)))
+    return quality.sensor_quality_report(layers.air_records(spark, folder, row_identity=True))
 
 
 def duplicate_landings(spark: SparkSession, folder: str) -> DataFrame:

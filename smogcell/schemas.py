@@ -59,6 +59,38 @@ TRAFFIC_ENVELOPE = T.StructType(
 )
 
 GOLD_KEYS = ("station_id", "date_key", "hour")
+
+SILVER_AIR = T.StructType(
+    [
+        T.StructField("location_id", T.StringType()),
+        T.StructField("location_name", T.StringType()),
+        T.StructField("city", T.StringType()),
+        T.StructField("parameter", T.StringType()),
+        T.StructField("value", T.DoubleType()),
+        T.StructField("unit", T.StringType()),
+        T.StructField("measured_at_utc", T.TimestampType()),
+        T.StructField("lat", T.DoubleType()),
+        T.StructField("lon", T.DoubleType()),
+        T.StructField("aqi", T.DoubleType()),
+        T.StructField("station_id", T.StringType()),
+        T.StructField("hour", T.IntegerType()),
+        T.StructField("date_key", T.DateType()),
+    ]
+)
+SILVER_TRAFFIC = T.StructType(
+    [
+        T.StructField("station_id", T.StringType()),
+        T.StructField("date_key", T.DateType()),
+        T.StructField("hour", T.IntegerType()),
+        T.StructField("captured_at", T.TimestampType()),
+        T.StructField("sample_lat", T.DoubleType()),
+        T.StructField("sample_lon", T.DoubleType()),
+        T.StructField("currentSpeed", T.DoubleType()),
+        T.StructField("freeFlowSpeed", T.DoubleType()),
+        T.StructField("congestion_index", T.DoubleType()),
+        T.StructField("is_rush_hour", T.BooleanType()),
+    ]
+)
 SILVER_AIR_KEYS = ("location_id", "date_key", "hour")
 
 GOLD = T.StructType(
