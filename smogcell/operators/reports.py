@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from smogcell.schemas import GOLD_KEYS
+from smogcell.session import shared_root
 
 GOLD_NUMERIC_COLUMNS = (
     "hour", "avg_aqi", "avg_pm25", "max_aqi", "sensor_readings",
@@ -66,26 +68,91 @@ def _long_numeric(df: DataFrame, cols: Sequence[str]) -> DataFrame:
     return df.select(F.inline(pairs)).filter(F.col("x").isNotNull())
 
 
+def exact_quantiles(long: DataFrame, probs: Sequence[float] = QUARTILES) -> DataFrame:
+    """Exact quantiles of ``x`` per ``column_name``, interpolated at rank ``(n-1)*q``.
+
+    Distributed selection instead of one task holding a column's values:
+    distinct values with their multiplicities are range-partitioned (and
+    checkpointed, which cuts the lineage and keeps the partitions stable); the
+    driver gets only one count per partition and column, turns them into rank
+    offsets, and each range partition numbers its own values. Returns
+    ``(column_name, q, value)``.
+    """
+    spark = long.sparkSession
+    shared_root(spark)
+    counts = long.groupBy("column_name", "x").agg(F.count(F.lit(1)).alias("n"))
+    ranged = counts.repartitionByRange("column_name", "x").withColumn("_part", F.spark_partition_id()).checkpoint()
+    sizes = ranged.groupBy("_part", "column_name").agg(F.sum("n").alias("n")).collect()
+    offsets, totals = [], {}
+    for row in sorted(sizes, key=lambda r: (r["column_name"], r["_part"])):
+        name = row["column_name"]
+        offsets.append((row["_part"], name, totals.get(name, 0)))
+        totals[name] = totals.get(name, 0) + row["n"]
+    targets = []
+    for name, n in totals.items():
+        for q in probs:
+            position = (n - 1) * q
+            for rank in {math.floor(position), math.ceil(position)}:
+                targets.append((name, float(q), int(rank), float(position)))
+    offset_df = spark.createDataFrame(offsets, "_part int, column_name string, _offset bigint")
+    target_df = spark.createDataFrame(targets, "column_name string, q double, _rank bigint, _position double")
+    local = Window.partitionBy("_part", "column_name").orderBy("x").rowsBetween(
+        Window.unboundedPreceding, Window.currentRow
+    )
+    numbered = ranged.join(F.broadcast(offset_df), ["_part", "column_name"]).withColumn(
+        "_end", F.col("_offset") + F.sum("n").over(local)
+    )
+    hits = numbered.join(
+        F.broadcast(target_df),
+        (numbered["column_name"] == target_df["column_name"])
+        & (target_df["_rank"] >= numbered["_end"] - numbered["n"])
+        & (target_df["_rank"] < numbered["_end"]),
+    ).select(numbered["column_name"], "q", "_rank", "_position", "x")
+    low, high = F.floor("_position"), F.ceil("_position")
+    per_q = hits.groupBy("column_name", "q").agg(
+        F.max(F.when(F.col("_rank") == low, F.col("x"))).alias("_lo"),
+        F.max(F.when(F.col("_rank") == high, F.col("x"))).alias("_hi"),
+        F.first("_position").alias("_position"),
+    )
+    pos = F.col("_position")
+    value = F.when((F.floor(pos) == F.ceil(pos)) | (F.col("_lo") == F.col("_hi")), F.col("_lo")).otherwise(
+        (F.ceil(pos) - pos) * F.col("_lo") + (pos - F.floor(pos)) * F.col("_hi")
+    )
+    return per_q.select("column_name", "q", value.alias("value"))
+
+
 def describe_numeric(df: DataFrame, cols: Sequence[str] = GOLD_NUMERIC_COLUMNS, exact: bool = True,
                      accuracy: int = 10000) -> DataFrame:
     """Per column: count, mean, sample deviation, min, quartiles and max of non-null values.
 
-    Exact quartiles interpolate linearly at rank ``(count-1)*q``. With
-    ``exact=False`` the quartiles come from ``percentile_approx`` (a bounded
-    sketch merged across partitions), for tables too large to rank exactly.
-    A column without values still gets its row, with count 0.
+    Exact quartiles interpolate linearly at rank ``(count-1)*q`` and are found by
+    distributed selection (:func:`exact_quantiles`). With ``exact=False`` they
+    come from ``percentile_approx``, a bounded sketch merged across partitions,
+    whose rank error is about ``count/accuracy``. A column without values still
+    gets its row, with count 0.
     """
     long = _long_numeric(df, cols)
-    levels = F.array(*[F.lit(q) for q in QUARTILES])
-    quartiles = F.percentile("x", levels) if exact else F.percentile_approx("x", levels, accuracy)
-    stats = long.groupBy("column_name").agg(
+    moments = [
         F.count("x").alias("count"),
         F.avg("x").alias("mean"),
         F.stddev_samp("x").alias("std"),
         F.min("x").alias("min"),
-        quartiles.alias("_q"),
         F.max("x").alias("max"),
-    )
+    ]
+    if exact:
+        # Both the moments and the selection read the stacked values: compute them once.
+        shared_root(df.sparkSession)
+        long = long.checkpoint()
+        stats = long.groupBy("column_name").agg(*moments)
+        quant = exact_quantiles(long).groupBy("column_name").agg(
+            *[F.max(F.when(F.col("q") == q, F.col("value"))).alias(f"_q{i}") for i, q in enumerate(QUARTILES)]
+        )
+        stats = stats.join(quant, "column_name", "left")
+    else:
+        levels = F.array(*[F.lit(q) for q in QUARTILES])
+        stats = long.groupBy("column_name").agg(
+            *moments, F.percentile_approx("x", levels, accuracy).alias("_q")
+        ).select("*", *[F.col("_q")[i].alias(f"_q{i}") for i in range(len(QUARTILES))])
     names = df.sparkSession.createDataFrame([(c,) for c in cols], "column_name string")
     return names.join(F.broadcast(stats), "column_name", "left").select(
         "column_name",
@@ -93,9 +160,9 @@ def describe_numeric(df: DataFrame, cols: Sequence[str] = GOLD_NUMERIC_COLUMNS,
         "mean",
         F.when(F.col("count") >= 2, F.col("std")).alias("std"),
         "min",
-        F.col("_q")[0].cast("double").alias("q25"),
-        F.col("_q")[1].cast("double").alias("q50"),
-        F.col("_q")[2].cast("double").alias("q75"),
+        F.col("_q0").cast("double").alias("q25"),
+        F.col("_q1").cast("double").alias("q50"),
+        F.col("_q2").cast("double").alias("q75"),
         "max",
     )
 
