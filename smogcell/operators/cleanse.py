@@ -14,6 +14,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from smogcell.functions import (
     cell_key,
@@ -59,35 +60,43 @@ def _provenance_order(df: DataFrame) -> list[Column]:
     return [F.col(c).asc_nulls_last() for c in PROVENANCE_ORDER if c in df.columns]
 
 
-def keep_first(df: DataFrame, keys: Sequence[str], order: Sequence[Column]) -> DataFrame:
+def keep_first(df: DataFrame, keys: Sequence[str], order: Sequence[Column], provenance: bool = False) -> DataFrame:
     """One row per ``keys``: the first under ``order``.
 
     ``row_number() == 1`` lets Spark insert a partial group limit before the
     shuffle, so repeated landings of a reading collapse map-side and a hot key
-    reaches its reducer as at most one row per input partition.
+    reaches its reducer as at most one row per input partition. With
+    ``provenance`` the earliest run and then the landed row identity break the
+    remaining ties, which decides *which* of several equal rows is the kept one;
+    without it those columns are not carried through the shuffle.
     """
-    window = Window.partitionBy(*keys).orderBy(*order, *_provenance_order(df))
+    extra = _provenance_order(df) if provenance else []
+    window = Window.partitionBy(*keys).orderBy(*order, *extra)
     return df.withColumn("_rank", F.row_number().over(window)).filter("_rank = 1").drop("_rank")
 
 
 # ----------------------------------------------------------------------------- air
 
 
-def conform_air(df: DataFrame) -> DataFrame:
-    """Give landed air records the declared record types; a missing field becomes a typed null.
+def conform_schema(df: DataFrame, schema: T.StructType, keep: Sequence[str] = ()) -> DataFrame:
+    """Give records the declared ``schema``: fields in declared order and types.
 
-    Conversions never raise: a value that cannot be converted becomes null.
-    Columns outside the declared record (such as ``run_ts``) are kept after it.
+    Conversions never raise (``try_cast``): a value that cannot be converted
+    becomes null, and a missing field becomes a typed null. Columns named in
+    ``keep`` are carried after the declared ones; all others are dropped.
     """
-    declared = []
-    for field in AIR_RECORD.fields:
-        if field.name in df.columns:
-            declared.append(F.col(field.name).try_cast(field.dataType).alias(field.name))
-        else:
-            declared.append(F.lit(None).cast(field.dataType).alias(field.name))
+    cols = [
+        F.col(f.name).try_cast(f.dataType).alias(f.name) if f.name in df.columns
+        else F.lit(None).cast(f.dataType).alias(f.name)
+        for f in schema.fields
+    ]
+    return df.select(*cols, *keep)
+
+
+def conform_air(df: DataFrame) -> DataFrame:
+    """Landed air records with the declared air record types; other columns (``run_ts``) follow."""
     names = {f.name for f in AIR_RECORD.fields}
-    extra = [c for c in df.columns if c not in names]
-    return df.select(*declared, *extra)
+    return conform_schema(df, AIR_RECORD, keep=[c for c in df.columns if c not in names])
 
 
 def flatten_readings(df: DataFrame) -> DataFrame:
@@ -142,9 +151,9 @@ def key_air(df: DataFrame) -> DataFrame:
     )
 
 
-def latest_per_sensor_hour(df: DataFrame) -> DataFrame:
+def latest_per_sensor_hour(df: DataFrame, provenance: bool = False) -> DataFrame:
     """Keep the latest valid reading of each (location_id, date_key, hour)."""
-    return keep_first(df, ("location_id", "date_key", "hour"), keep_order(AIR_KEEP_DESC, AIR_KEEP_ASC))
+    return keep_first(df, ("location_id", "date_key", "hour"), keep_order(AIR_KEEP_DESC, AIR_KEEP_ASC), provenance)
 
 
 def valid_air(records: DataFrame) -> DataFrame:
@@ -189,19 +198,12 @@ def unnest_with_position(df: DataFrame, key: str, keep: Sequence[str] = ()) -> D
 
 
 def conform_traffic(df: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
-    """Give traffic segments the 11 declared types; undeclared fields are dropped.
+    """Traffic segments with the 11 declared types; undeclared fields are dropped.
 
     Integers become doubles, ``roadClosure`` becomes ``'true'``/``'false'`` text and
-    ``hour`` an int. Unconvertible values become null. ``keep`` names extra columns
-    to carry along.
+    ``hour`` an int. ``keep`` names extra columns to carry along.
     """
-    cols = []
-    for field in TRAFFIC_RECORD.fields:
-        if field.name in df.columns:
-            cols.append(F.col(field.name).try_cast(field.dataType).alias(field.name))
-        else:
-            cols.append(F.lit(None).cast(field.dataType).alias(field.name))
-    return df.select(*cols, *keep)
+    return conform_schema(df, TRAFFIC_RECORD, keep)
 
 
 def parse_traffic_times(df: DataFrame) -> DataFrame:
@@ -238,9 +240,9 @@ def index_traffic(df: DataFrame) -> DataFrame:
     )
 
 
-def one_per_cell_hour(df: DataFrame) -> DataFrame:
+def one_per_cell_hour(df: DataFrame, provenance: bool = False) -> DataFrame:
     """Keep one sample per (station_id, date_key, hour); a null date forms its own group."""
-    return keep_first(df, ("station_id", "date_key", "hour"), keep_order(TRAFFIC_KEEP_DESC))
+    return keep_first(df, ("station_id", "date_key", "hour"), keep_order(TRAFFIC_KEEP_DESC), provenance)
 
 
 def valid_traffic(segments: DataFrame) -> DataFrame:

@@ -39,8 +39,8 @@ def air_row_fates(records: DataFrame) -> DataFrame:
 
     ``records`` must carry the row identity ``_file``/``_row``. Of rows equal in
     every silver column, the one of the earliest run is the kept one. Valid rows
-    not kept are ``superseded``; they are found by an anti-join on the unique row
-    identity, so a hot sensor-hour never lands in one task.
+    not kept are ``superseded``; every row is matched to the kept rows by a join
+    on the unique row identity, so a hot sensor-hour never lands in one task.
     """
     rows = records.select(
         "run_ts",
@@ -54,13 +54,11 @@ def air_row_fates(records: DataFrame) -> DataFrame:
     ).withColumn("measured_at_utc", parse_air_time(F.col("utc_text")))
     rows = rows.withColumn("_reason", _air_invalid_reason())
     valid = rows.filter(F.col("_reason").isNull()).transform(key_air)
-    kept_ids = valid.transform(latest_per_sensor_hour).select("_file", "_row", F.lit(True).alias("_kept"))
-    valid_fates = valid.join(kept_ids, ["_file", "_row"], "left").withColumn(
-        "fate", F.when(F.col("_kept"), F.lit(KEPT)).otherwise(F.lit("superseded"))
+    kept_ids = latest_per_sensor_hour(valid, provenance=True).select("_file", "_row", F.lit(True).alias("_kept"))
+    fate = F.coalesce(F.col("_reason"), F.when(F.col("_kept"), F.lit(KEPT)).otherwise(F.lit("superseded")))
+    return rows.join(kept_ids, ["_file", "_row"], "left").select(
+        "run_ts", "landed_location_id", "utc_text", "value", fate.alias("fate")
     )
-    invalid_fates = rows.filter(F.col("_reason").isNotNull()).withColumn("fate", F.col("_reason"))
-    cols = ["run_ts", "landed_location_id", "utc_text", "value", "fate"]
-    return valid_fates.select(*cols).unionByName(invalid_fates.select(*cols))
 
 
 def rejected_air_rows(records: DataFrame) -> DataFrame:
@@ -108,16 +106,12 @@ def traffic_segment_fates(traffic_runs: DataFrame) -> DataFrame:
     ).transform(parse_traffic_times)
     typed = typed.withColumn("_reason", _traffic_invalid_reason())
     valid = typed.filter(F.col("_reason").isNull()).transform(index_traffic)
-    kept_ids = valid.transform(one_per_cell_hour).select("_file", "_row", "_pos", F.lit(True).alias("_kept"))
-    valid_fates = valid.join(kept_ids, ["_file", "_row", "_pos"], "left").withColumn(
-        "fate", F.when(F.col("_kept"), F.lit(KEPT)).otherwise(F.lit("superseded"))
-    )
-    invalid_fates = typed.filter(F.col("_reason").isNotNull()).withColumn("fate", F.col("_reason"))
-    cols = [
+    kept_ids = one_per_cell_hour(valid, provenance=True).select("_file", "_row", "_pos", F.lit(True).alias("_kept"))
+    fate = F.coalesce(F.col("_reason"), F.when(F.col("_kept"), F.lit(KEPT)).otherwise(F.lit("superseded")))
+    return typed.join(kept_ids, ["_file", "_row", "_pos"], "left").select(
         "run_ts", "sample_lat", "sample_lon", F.col("landed_captured_at").alias("captured_at"), "station_id",
-        F.col("landed_current_speed").alias("currentSpeed"), "fate",
-    ]
-    return valid_fates.select(*cols).unionByName(invalid_fates.select(*cols))
+        F.col("landed_current_speed").alias("currentSpeed"), fate.alias("fate"),
+    )
 
 
 def rejected_traffic_segments(traffic_runs: DataFrame) -> DataFrame:

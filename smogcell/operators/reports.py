@@ -266,3 +266,21 @@ def cell_pairing_coverage(air_hours: DataFrame, traffic_hours: DataFrame) -> Dat
         F.sum("t").cast("bigint").alias("traffic_hours"),
         F.sum(F.col("a") * F.col("t")).cast("bigint").alias("joined_hours"),
     )
+
+
+# AQI ranges of the index bands (upper bounds inclusive), used to label sensor-hours.
+AQI_RANGES = ((50.0, "0-50"), (100.0, "50-100"), (150.0, "100-150"), (200.0, "150-200"), (300.0, "200-300"))
+
+
+def aqi_band_hours(silver_air: DataFrame) -> DataFrame:
+    """Per (city, UTC date, AQI range): sensor-hours whose AQI falls in the range.
+
+    The ranges follow the index's own bands, so each range corresponds to one
+    PM2.5 band of the conversion.
+    """
+    band = None
+    for upper, label in AQI_RANGES:
+        band = F.when(F.col("aqi") <= upper, label) if band is None else band.when(F.col("aqi") <= upper, label)
+    return silver_air.groupBy("city", "date_key", band.alias("aqi_range")).agg(
+        F.count(F.lit(1)).alias("sensor_hours"), F.count_distinct("location_id").alias("sensors")
+    )

@@ -159,6 +159,11 @@ def city_daily_aqi(spark: SparkSession, folder: str) -> DataFrame:
     return reports.city_daily_aqi(layers.silver_air(spark, folder))
 
 
+def aqi_band_hours(spark: SparkSession, folder: str) -> DataFrame:
+    """Sensor-hours per AQI range, per city and UTC date."""
+    return reports.aqi_band_hours(layers.silver_air(spark, folder))
+
+
 def sensor_hour_gaps(spark: SparkSession, folder: str) -> DataFrame:
     return reports.sensor_hour_gaps(layers.silver_air(spark, folder))
 

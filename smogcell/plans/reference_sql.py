@@ -268,6 +268,14 @@ CITY_DAILY_AQI_SQL = _with(
        count(*) AS sensor_hours
 FROM silver_air GROUP BY city, date_key""",
 )
+AQI_BAND_HOURS_SQL = _with(
+    SILVER_AIR_CTE,
+    """SELECT city, date_key,
+       CASE WHEN aqi <= 50 THEN '0-50' WHEN aqi <= 100 THEN '50-100' WHEN aqi <= 150 THEN '100-150'
+            WHEN aqi <= 200 THEN '150-200' WHEN aqi <= 300 THEN '200-300' END AS aqi_range,
+       count(*) AS sensor_hours, count(DISTINCT location_id) AS sensors
+FROM silver_air GROUP BY ALL""",
+)
 SENSOR_LATEST_READING_SQL = _with(
     SILVER_AIR_CTE,
     """SELECT location_id, measured_at_utc, value, aqi, station_id FROM silver_air
@@ -449,6 +457,7 @@ REFERENCE = {
     "sensor_hour_gaps": SENSOR_HOUR_GAPS_SQL,
     "cell_rush_hour_gap": CELL_RUSH_HOUR_GAP_SQL,
     "city_daily_aqi": CITY_DAILY_AQI_SQL,
+    "aqi_band_hours": AQI_BAND_HOURS_SQL,
     "derive_run_windows": DERIVE_RUN_WINDOWS_SQL,
     "select_lookback_window": SELECT_LOOKBACK_WINDOW_SQL,
     "extract_city_locations": EXTRACT_CITY_LOCATIONS_SQL,

@@ -28,9 +28,11 @@ def register_table(
 ) -> DataFrame:
     """Create the database and the external gold table over ``path`` if missing.
 
-    Registering twice neither fails nor changes the table. When gold is stored
-    partitioned by ``date_key``, every partition folder is recovered so that SQL
-    sees all rows. Returns the table as read through SQL.
+    Registering twice neither fails nor changes the table. A table that already
+    exists over another folder is pointed at ``path``, so the name always answers
+    with the gold just written. When gold is stored partitioned by ``date_key``,
+    every partition folder is recovered so that SQL sees all rows. Returns the
+    table as read through SQL.
     """
     db, tbl = _check_name(database), _check_name(table)
     location = path.replace("'", "\\'")
@@ -40,7 +42,25 @@ def register_table(
         f"CREATE TABLE IF NOT EXISTS {db}.{tbl} ({GOLD_DDL}) USING parquet "
         f"{partition_clause} LOCATION '{location}'"
     )
+    if _location(spark, f"{db}.{tbl}") != _qualified(spark, path):
+        spark.sql(f"ALTER TABLE {db}.{tbl} SET LOCATION '{location}'")
     if partitioned:
         spark.sql(f"ALTER TABLE {db}.{tbl} RECOVER PARTITIONS")
     spark.sql(f"REFRESH TABLE {db}.{tbl}")
     return spark.sql(f"SELECT {', '.join(f.name for f in GOLD.fields)} FROM {db}.{tbl}")
+
+
+def _location(spark: SparkSession, name: str) -> str | None:
+    rows = spark.sql(f"DESCRIBE TABLE EXTENDED {name}").collect()
+    for row in rows:
+        if row["col_name"] == "Location":
+            return _qualified(spark, row["data_type"])
+    return None
+
+
+def _qualified(spark: SparkSession, path: str) -> str:
+    """A path with scheme and authority, as the catalog stores it."""
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return fs.makeQualified(hpath).toString().rstrip("/")

@@ -173,3 +173,59 @@ def test_sin_cos_features(spark):
     rows = df.select(f["hour_sin"].alias("s"), f["hour_cos"].alias("c")).collect()
     assert math.isclose(rows[0]["s"], 0.0, abs_tol=1e-12) and math.isclose(rows[0]["c"], 1.0)
     assert math.isclose(rows[1]["s"], 1.0) and math.isclose(rows[1]["c"], 0.0, abs_tol=1e-12)
+
+
+def test_conform_schema_types_and_missing_fields(spark):
+    from pyspark.sql import types as T
+
+    from smogcell.operators.cleanse import conform_schema
+
+    schema = T.StructType([T.StructField("a", T.DoubleType()), T.StructField("b", T.StringType()),
+                           T.StructField("c", T.IntegerType())])
+    df = spark.createDataFrame([(1, True, "x"), (None, False, "y")], "a bigint, b boolean, z string")
+    rows = [tuple(r) for r in conform_schema(df, schema).collect()]
+    assert rows == [(1.0, "true", None), (None, "false", None)]
+
+
+def test_extract_locations_and_require_rows(spark):
+    import pytest
+
+    from smogcell.operators.ingest import EmptyInputError, extract_locations, require_rows
+
+    # Made-up API bodies for the test: one with two sensors, one without results, one not JSON.
+    responses = spark.createDataFrame(
+        [("A", '{"results": [{"id": 1, "name": "n1"}, {"id": 2}]}'), ("B", '{"meta": {}}'), ("C", "oops")],
+        "city string, body string",
+    )
+    rows = sorted(tuple(r) for r in extract_locations(responses).collect())
+    assert rows == [("A", 1, "n1"), ("A", 2, None)]
+    assert require_rows(responses, "responses") == 3
+    with pytest.raises(EmptyInputError, match="nothing"):
+        require_rows(responses.filter("false"), "nothing")
+
+
+def test_flatten_pages_stops_after_short_page(spark):
+    from smogcell.operators.ingest import flatten_pages
+
+    def page(n):
+        return '{"results": [' + ",".join('{"value": %d}' % i for i in range(n)) + "]}"
+
+    # Page size 2: sizes [2, 2, 1, 2] give 5 rows; [2, 0, 2] give 2 rows; a gap stops counting.
+    rows = [("r1", 1, 1, page(2)), ("r1", 1, 2, page(2)), ("r1", 1, 3, page(1)), ("r1", 1, 4, page(2)),
+            ("r1", 2, 1, page(2)), ("r1", 2, 2, page(0)), ("r1", 2, 3, page(2)),
+            ("r1", 3, 1, page(2)), ("r1", 3, 3, page(2)), ("r1", 4, 1, "error text"), ("r1", 4, 2, page(2))]
+    df = spark.createDataFrame(rows, "run_ts string, location_id bigint, page int, body string")
+    counts = {r["location_id"]: r["n"] for r in flatten_pages(df, page_size=2).groupBy("location_id").count()
+              .withColumnRenamed("count", "n").collect()}
+    assert counts == {1: 5, 2: 2, 3: 2}
+
+
+def test_sample_grid_vector(spark):
+    from smogcell.operators.ingest import sample_grid
+
+    boxes = spark.createDataFrame([("b", "London", "-0.1276,51.5074, 0.0077,51.5200", 5)],
+                                  "box_id string, city string, bbox string, grid_steps int")
+    pts = sample_grid(boxes).collect()
+    assert len(pts) == 36 and len({p["station_id"] for p in pts}) == 12
+    assert (min(p["lat"] for p in pts), min(p["lon"] for p in pts)) == (51.5074, -0.1276)
+    assert (max(p["lat"] for p in pts), max(p["lon"] for p in pts)) == (51.52, 0.0077)

@@ -127,3 +127,13 @@ def test_require_feed_rows_fails_on_empty_feed(spark, scratch):
         os.path.join(out, "traffic_runs.parquet"))
     with pytest.raises(jobs.EmptyFeedError, match="locations"):
         jobs.require_feed_rows(spark, out)
+
+
+def test_register_points_an_existing_name_at_new_gold(spark, scratch):
+    gold = layers.gold(spark, folder("sf0.001"))
+    first = os.path.join(tempfile.mkdtemp(dir=scratch), "gold")
+    write_layer(gold.limit(3), first)
+    assert register_table(spark, first, database="test_db", table="gold_moved").count() == 3
+    second = os.path.join(tempfile.mkdtemp(dir=scratch), "gold")
+    write_layer(gold, second)
+    assert _multiset(register_table(spark, second, database="test_db", table="gold_moved")) == _multiset(gold)
