@@ -14,7 +14,9 @@ from smogcell.functions.times import (
     parse_air_time,
     parse_run_stamp,
     parse_traffic_time,
+    utc_hour_start,
     utc_iso_text,
+    utc_run_stamp,
 )
 
 __all__ = [
@@ -32,5 +34,7 @@ __all__ = [
     "split_hash",
     "utc_date_key",
     "utc_hour",
+    "utc_hour_start",
     "utc_iso_text",
+    "utc_run_stamp",
 ]

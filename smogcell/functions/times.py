@@ -54,3 +54,13 @@ def utc_iso_text(ts: Column) -> Column:
         F.pmod(second_of_day, F.lit(60)).cast("int"),
     )
     return F.when(ts.isNotNull(), F.concat(F.date_format(day, "yyyy-MM-dd"), F.lit("T"), clock, F.lit("Z")))
+
+
+def utc_run_stamp(ts: Column) -> Column:
+    """An instant as a run stamp ``yyyyMMddTHHmmss`` in UTC, whatever the session time zone."""
+    return F.regexp_replace(utc_iso_text(ts), "[-:Z]", "")
+
+
+def utc_hour_start(ts: Column) -> Column:
+    """The UTC hour that contains an instant, as an instant."""
+    return F.timestamp_seconds(F.floor(F.unix_seconds(ts) / 3600) * 3600)

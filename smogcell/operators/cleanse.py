@@ -139,18 +139,25 @@ def filter_valid_air(df: DataFrame) -> DataFrame:
     return df.filter(valid_air_condition())
 
 
-def key_air(df: DataFrame) -> DataFrame:
-    """Add ``aqi``, the cell key ``station_id`` and the UTC ``date_key`` and ``hour``."""
+def time_key_air(df: DataFrame) -> DataFrame:
+    """Add the UTC ``date_key`` and ``hour`` of the reading time."""
     return df.withColumns(
-        {
-            "aqi": pm25_to_aqi(F.col("value")),
-            "station_id": cell_key(F.col("lat"), F.col("lon")),
-            "hour": utc_hour(F.col("measured_at_utc")),
-            "date_key": utc_date_key(F.col("measured_at_utc")),
-        }
+        {"hour": utc_hour(F.col("measured_at_utc")), "date_key": utc_date_key(F.col("measured_at_utc"))}
     )
 
 
+def index_air(df: DataFrame) -> DataFrame:
+    """Add ``aqi`` and the cell key ``station_id``."""
+    return df.withColumns(
+        {"aqi": pm25_to_aqi(F.col("value")), "station_id": cell_key(F.col("lat"), F.col("lon"))}
+    )
+
+
+def key_air(df: DataFrame) -> DataFrame:
+    """Add ``aqi``, the cell key ``station_id`` and the UTC ``date_key`` and ``hour``."""
+    return df.transform(index_air).transform(time_key_air)
+
+
 def latest_per_sensor_hour(df: DataFrame, provenance: bool = False) -> DataFrame:
     """Keep the latest valid reading of each (location_id, date_key, hour)."""
     return keep_first(df, ("location_id", "date_key", "hour"), keep_order(AIR_KEEP_DESC, AIR_KEEP_ASC), provenance)
@@ -169,9 +176,18 @@ def valid_air(records: DataFrame) -> DataFrame:
 def clean_air(records: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     """Silver air: one latest valid reading per sensor and UTC hour.
 
-    ``keep`` names extra input columns to carry into the result.
+    The index and cell key depend only on the kept row's value and position, so
+    they are derived after deduplication: fewer rows pay for them and they do
+    not travel through the shuffle. ``keep`` names extra input columns to carry
+    into the result.
     """
-    return valid_air(records).transform(latest_per_sensor_hour).select(*SILVER_AIR_COLUMNS, *keep)
+    valid = (
+        records.transform(flatten_readings)
+        .transform(parse_air_times)
+        .transform(filter_valid_air)
+        .transform(time_key_air)
+    )
+    return valid.transform(latest_per_sensor_hour).transform(index_air).select(*SILVER_AIR_COLUMNS, *keep)
 
 
 # ------------------------------------------------------------------------- traffic
@@ -255,8 +271,13 @@ def valid_traffic(segments: DataFrame) -> DataFrame:
 
 
 def clean_traffic(segments: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
-    """Silver traffic from conformed segments: one kept sample per landed cell key and hour."""
-    return valid_traffic(segments).transform(one_per_cell_hour).select(*SILVER_TRAFFIC_COLUMNS, *keep)
+    """Silver traffic from conformed segments: one kept sample per landed cell key and hour.
+
+    The congestion index and rush-hour flag are derived after deduplication,
+    from the kept sample's speeds and hour.
+    """
+    valid = segments.transform(parse_traffic_times).transform(filter_valid_traffic)
+    return valid.transform(one_per_cell_hour).transform(index_traffic).select(*SILVER_TRAFFIC_COLUMNS, *keep)
 
 
 def traffic_segments(traffic_runs: DataFrame, keep: Sequence[str] = ()) -> DataFrame:

@@ -9,8 +9,7 @@ from smogcell.functions import cell_key, parse_air_time, parse_run_stamp
 from smogcell.operators.cleanse import (
     AIR_VALUE_RANGE,
     conform_traffic,
-    index_traffic,
-    key_air,
+    time_key_air,
     latest_per_sensor_hour,
     one_per_cell_hour,
     parse_traffic_times,
@@ -53,7 +52,7 @@ def air_row_fates(records: DataFrame) -> DataFrame:
         "_file", "_row",
     ).withColumn("measured_at_utc", parse_air_time(F.col("utc_text")))
     rows = rows.withColumn("_reason", _air_invalid_reason())
-    valid = rows.filter(F.col("_reason").isNull()).transform(key_air)
+    valid = rows.filter(F.col("_reason").isNull()).transform(time_key_air)
     kept_ids = latest_per_sensor_hour(valid, provenance=True).select("_file", "_row", F.lit(True).alias("_kept"))
     fate = F.coalesce(F.col("_reason"), F.when(F.col("_kept"), F.lit(KEPT)).otherwise(F.lit("superseded")))
     return rows.join(kept_ids, ["_file", "_row"], "left").select(
@@ -105,7 +104,7 @@ def traffic_segment_fates(traffic_runs: DataFrame) -> DataFrame:
         landed, keep=("run_ts", "_file", "_row", "_pos", "landed_captured_at", "landed_current_speed")
     ).transform(parse_traffic_times)
     typed = typed.withColumn("_reason", _traffic_invalid_reason())
-    valid = typed.filter(F.col("_reason").isNull()).transform(index_traffic)
+    valid = typed.filter(F.col("_reason").isNull())
     kept_ids = one_per_cell_hour(valid, provenance=True).select("_file", "_row", "_pos", F.lit(True).alias("_kept"))
     fate = F.coalesce(F.col("_reason"), F.when(F.col("_kept"), F.lit(KEPT)).otherwise(F.lit("superseded")))
     return typed.join(kept_ids, ["_file", "_row", "_pos"], "left").select(

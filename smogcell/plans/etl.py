@@ -13,12 +13,13 @@ from smogcell.operators.cleanse import (
     filter_valid_air,
     filter_valid_traffic,
     flatten_readings,
+    index_air,
     index_traffic,
-    key_air,
     latest_per_sensor_hour,
     one_per_cell_hour,
     parse_air_times,
     parse_traffic_times,
+    time_key_air,
     traffic_segments,
     conform_air,
 )
@@ -70,14 +71,17 @@ def run_etl(spark: SparkSession, air_records: DataFrame, traffic_runs: DataFrame
     air_valid_rows, air_valid = _counted(
         air_in.transform(flatten_readings).transform(parse_air_times).transform(filter_valid_air), "air_valid"
     )
-    silver_air = air_valid_rows.transform(key_air).transform(latest_per_sensor_hour).select(*SILVER_AIR_COLUMNS)
+    silver_air = (
+        air_valid_rows.transform(time_key_air).transform(latest_per_sensor_hour).transform(index_air)
+        .select(*SILVER_AIR_COLUMNS)
+    )
     write_layer(silver_air, paths.silver_air_path)
 
     seg_in, traffic_raw = _counted(traffic_segments(traffic_runs), "traffic_raw")
     seg_valid_rows, traffic_valid = _counted(
         seg_in.transform(parse_traffic_times).transform(filter_valid_traffic), "traffic_valid"
     )
-    silver_traffic = seg_valid_rows.transform(index_traffic).transform(one_per_cell_hour).select(
+    silver_traffic = seg_valid_rows.transform(one_per_cell_hour).transform(index_traffic).select(
         *SILVER_TRAFFIC_COLUMNS
     )
     write_layer(silver_traffic, paths.silver_traffic_path)

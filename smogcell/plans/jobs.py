@@ -12,6 +12,7 @@ from datetime import datetime, timezone
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from smogcell.functions import utc_hour_start, utc_run_stamp
 from smogcell.operators import cleanse, ingest, model as M
 from smogcell.plans import layers
 from smogcell.plans.etl import run_etl
@@ -131,7 +132,7 @@ def land_traffic_flow(spark: SparkSession, folder: str) -> DataFrame:
     if segments.isEmpty():
         raise NoSegmentError("no flow response kept a segment")
     out = fresh_folder(spark, "landing-traffic")
-    run_ts = F.date_format(F.date_trunc("hour", "captured_at"), "yyyyMMdd'T'HHmmss")
+    run_ts = utc_run_stamp(utc_hour_start(F.col("captured_at")))
     docs = segments.withColumn("run_ts", run_ts).withColumn("captured_at", F.date_format(
         "captured_at", "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"))
     landing.write_landing(docs, out, "segments", envelope_cols=("run_ts",))

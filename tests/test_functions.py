@@ -229,3 +229,16 @@ def test_sample_grid_vector(spark):
     assert len(pts) == 36 and len({p["station_id"] for p in pts}) == 12
     assert (min(p["lat"] for p in pts), min(p["lon"] for p in pts)) == (51.5074, -0.1276)
     assert (max(p["lat"] for p in pts), max(p["lon"] for p in pts)) == (51.52, 0.0077)
+
+
+def test_run_stamp_and_hour_start_are_utc(spark):
+    from smogcell.functions import utc_hour_start, utc_run_stamp
+
+    spark.conf.set("spark.sql.session.timeZone", "Asia/Kolkata")
+    try:
+        df = spark.createDataFrame([("2026-03-02T06:51:31.837429+00:00",)], "t string")
+        ts = parse_traffic_time(F.col("t"))
+        row = df.select(utc_run_stamp(ts).alias("a"), utc_run_stamp(utc_hour_start(ts)).alias("b")).first()
+        assert (row["a"], row["b"]) == ("20260302T065131", "20260302T060000")
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
