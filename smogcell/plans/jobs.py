@@ -37,6 +37,7 @@ def _feed(spark: SparkSession, folder: str, name: str) -> DataFrame:
 
 
 def derive_run_windows(spark: SparkSession, folder: str) -> DataFrame:
+    """Each air run's fetch window, seven days up to its run stamp."""
     return ingest.run_windows(_feed(spark, folder, "air_records"))
 
 
@@ -63,6 +64,7 @@ def require_feed_rows(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def enrich_readings_with_locations(spark: SparkSession, folder: str) -> DataFrame:
+    """Air records with city and sensor name from their run's manifest."""
     enriched = ingest.enrich_locations(_feed(spark, folder, "air_records"), _feed(spark, folder, "air_locations"))
     return enriched.select(
         "run_ts", "location_id", "location_name", "city", "parameter", "value", "unit",
@@ -72,26 +74,32 @@ def enrich_readings_with_locations(spark: SparkSession, folder: str) -> DataFram
 
 
 def extract_city_locations(spark: SparkSession, folder: str) -> DataFrame:
+    """Each city's sensors with their latest name and position."""
     return ingest.latest_locations(_feed(spark, folder, "air_locations"))
 
 
 def flatten_measurement_pages(spark: SparkSession, folder: str) -> DataFrame:
+    """One row per result of each fetch's counted pages."""
     return ingest.flatten_pages(_feed(spark, folder, "measurement_pages"))
 
 
 def select_lookback_window(spark: SparkSession, folder: str) -> DataFrame:
+    """PM2.5 records whose reading time lies in the seven days up to their run."""
     return ingest.select_lookback(_feed(spark, folder, "air_records"))
 
 
 def sample_grid_points(spark: SparkSession, folder: str) -> DataFrame:
+    """The grid of sample points of every city box, with cell keys."""
     return ingest.sample_grid(_feed(spark, folder, "city_boxes"))
 
 
 def extract_flow_segments(spark: SparkSession, folder: str) -> DataFrame:
+    """The flow segment of every successful flow API response."""
     return ingest.extract_segments(_feed(spark, folder, "flow_responses"))
 
 
 def stamp_flow_segments(spark: SparkSession, folder: str) -> DataFrame:
+    """Flow segments stamped with one run capture time, its UTC hour and the cell key."""
     seg = ingest.extract_segments(_feed(spark, folder, "flow_responses"))
     stamped = ingest.stamp_segments(seg, F.lit(STAMP_CAPTURED_AT))
     return stamped.select(
@@ -200,14 +208,17 @@ def _train_test(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame]
 
 
 def model_features(spark: SparkSession, folder: str) -> DataFrame:
+    """Model feature rows and label from gold."""
     return M.engineer_features(_gold(spark, folder))
 
 
 def split_train_test(spark: SparkSession, folder: str) -> DataFrame:
+    """The seeded hash split of each feature row."""
     return M.assign_split(M.engineer_features(_gold(spark, folder))).select("station_id", "date_key", "hour", "is_test")
 
 
 def standardize_features(spark: SparkSession, folder: str) -> DataFrame:
+    """Training mean and population deviation of each feature."""
     train, _ = _train_test(spark, folder)
     means, deviations, _ = M.fit_scaler(train)
     return M.scaler_frame(spark, M.FEATURES, means, M.scales_of(deviations))
@@ -219,6 +230,7 @@ def _fitted(spark: SparkSession, folder: str) -> M.LinearModel:
 
 
 def fit_aqi_model(spark: SparkSession, folder: str) -> DataFrame:
+    """OLS parameters of AQI on the scaled traffic features."""
     return _fitted(spark, folder).to_frame(spark)
 
 
@@ -228,18 +240,22 @@ def _scored_test(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def model_metrics(spark: SparkSession, folder: str) -> DataFrame:
+    """Hold-out MAE, RMSE and R^2."""
     return M.regression_metrics(_scored_test(spark, folder))
 
 
 def actual_vs_predicted(spark: SparkSession, folder: str) -> DataFrame:
+    """Hold-out actual and predicted AQI with the shared plot range."""
     return M.actual_vs_predicted(_scored_test(spark, folder))
 
 
 def model_residuals_by_hour(spark: SparkSession, folder: str) -> DataFrame:
+    """Hold-out residuals per UTC hour."""
     return M.residuals_by_hour(_scored_test(spark, folder))
 
 
 def rank_coefficients(spark: SparkSession, folder: str) -> DataFrame:
+    """Model coefficients ranked by magnitude."""
     return M.rank_coefficients(_fitted(spark, folder).to_frame(spark))
 
 

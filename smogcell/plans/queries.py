@@ -84,6 +84,7 @@ def parse_traffic_times(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def flatten_air_readings(spark: SparkSession, folder: str) -> DataFrame:
+    """Air records with reading time text and coordinates lifted to columns."""
     flat = cleanse.flatten_readings(layers.air_records(spark, folder))
     return flat.select(
         "run_ts", "location_id", "location_name", "city", "parameter", "value", "unit",
@@ -92,6 +93,7 @@ def flatten_air_readings(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def filter_valid_air(spark: SparkSession, folder: str) -> DataFrame:
+    """Flattened, strictly parsed air records that are complete and within 0-1000 ug/m3."""
     flat = cleanse.flatten_readings(layers.air_records(spark, folder)).transform(cleanse.parse_air_times)
     return flat.transform(cleanse.filter_valid_air).select(
         "run_ts", "location_id", "location_name", "city", "parameter", "value", "unit",
@@ -100,18 +102,22 @@ def filter_valid_air(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def conform_air_records(spark: SparkSession, folder: str) -> DataFrame:
+    """Air records with the declared record types (location_id as text)."""
     return cleanse.conform_air(layers.air_records(spark, folder).drop("run_ts"))
 
 
 def unnest_traffic_segments(spark: SparkSession, folder: str) -> DataFrame:
+    """One row per landed traffic segment, fields as landed; documents landed twice count twice."""
     return cleanse.unnest_records(layers.traffic_runs(spark, folder), "segments")
 
 
 def conform_traffic_segments(spark: SparkSession, folder: str) -> DataFrame:
+    """Traffic segments with the 11 declared types; road class and polyline dropped."""
     return cleanse.traffic_segments(layers.traffic_runs(spark, folder))
 
 
 def filter_valid_traffic(spark: SparkSession, folder: str) -> DataFrame:
+    """Declared-type segments with parsed capture time that are complete and moving."""
     seg = cleanse.traffic_segments(layers.traffic_runs(spark, folder)).transform(cleanse.parse_traffic_times)
     return seg.transform(cleanse.filter_valid_traffic).select(
         "station_id", "sample_lat", "sample_lon", "hour", "captured_at", "currentSpeed", "freeFlowSpeed"
@@ -119,14 +125,17 @@ def filter_valid_traffic(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def silver_air(spark: SparkSession, folder: str) -> DataFrame:
+    """Silver air: the latest valid reading per sensor and UTC hour."""
     return layers.silver_air(spark, folder)
 
 
 def silver_traffic(spark: SparkSession, folder: str) -> DataFrame:
+    """Silver traffic: one kept moving sample per landed cell key and UTC hour."""
     return layers.silver_traffic(spark, folder)
 
 
 def rekey_traffic_stations(spark: SparkSession, folder: str) -> DataFrame:
+    """Landed traffic cell keys against keys recomputed from the sample points."""
     seg = cleanse.unnest_records(layers.traffic_runs(spark, folder), "segments")
     return quality.rekey_stations(seg)
 
@@ -135,27 +144,33 @@ def rekey_traffic_stations(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def air_cell_hourly(spark: SparkSession, folder: str) -> DataFrame:
+    """Hourly air aggregates per grid cell."""
     return layers.air_cell_hourly(spark, folder)
 
 
 def traffic_cell_hourly(spark: SparkSession, folder: str) -> DataFrame:
+    """Hourly traffic aggregates per landed cell key."""
     return layers.traffic_cell_hourly(spark, folder)
 
 
 def traffic_cell_hourly_all_samples(spark: SparkSession, folder: str) -> DataFrame:
+    """True hourly traffic means over every distinct valid sample of a cell-hour."""
     seg = cleanse.traffic_segments(layers.traffic_runs(spark, folder), keep=("run_ts",))
     return gold_ops.traffic_hourly_all_samples(cleanse.valid_traffic(seg))
 
 
 def gold_hourly(spark: SparkSession, folder: str) -> DataFrame:
+    """Gold: hourly air and traffic aggregates joined per grid cell."""
     return layers.gold(spark, folder)
 
 
 def sensor_latest_reading(spark: SparkSession, folder: str) -> DataFrame:
+    """The latest silver reading of each sensor."""
     return reports.sensor_latest_reading(layers.silver_air(spark, folder))
 
 
 def city_daily_aqi(spark: SparkSession, folder: str) -> DataFrame:
+    """Daily AQI per city from silver sensor-hours."""
     return reports.city_daily_aqi(layers.silver_air(spark, folder))
 
 
@@ -165,10 +180,12 @@ def aqi_band_hours(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def sensor_hour_gaps(spark: SparkSession, folder: str) -> DataFrame:
+    """Per sensor: span of valid hours and the hours without a reading."""
     return reports.sensor_hour_gaps(layers.silver_air(spark, folder))
 
 
 def cell_pairing_coverage(spark: SparkSession, folder: str) -> DataFrame:
+    """Per cell: hours with air data, traffic data and both."""
     return reports.cell_pairing_coverage(
         layers.air_cell_hourly(spark, folder), layers.traffic_cell_hourly(spark, folder)
     )
@@ -178,42 +195,52 @@ def cell_pairing_coverage(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def rush_hour_summary(spark: SparkSession, folder: str) -> DataFrame:
+    """Rush versus non-rush hours: mean AQI (1 decimal) and congestion (3 decimals)."""
     return reports.rush_hour_summary(layers.gold(spark, folder))
 
 
 def hourly_profile(spark: SparkSession, folder: str) -> DataFrame:
+    """Mean AQI and congestion per UTC hour of day."""
     return reports.hourly_profile(layers.gold(spark, folder))
 
 
 def rush_hour_labelled(spark: SparkSession, folder: str) -> DataFrame:
+    """Mean AQI per rush-hour label."""
     return reports.rush_hour_labelled(layers.gold(spark, folder))
 
 
 def worst_hours(spark: SparkSession, folder: str) -> DataFrame:
+    """Hours of day ranked by mean AQI, worst first."""
     return reports.worst_hours(layers.gold(spark, folder))
 
 
 def gold_preview(spark: SparkSession, folder: str) -> DataFrame:
+    """The first 20 gold rows in key order."""
     return reports.preview(layers.gold(spark, folder), 20)
 
 
 def congestion_aqi_points(spark: SparkSession, folder: str) -> DataFrame:
+    """Congestion against AQI for every gold row."""
     return reports.congestion_aqi_points(layers.gold(spark, folder))
 
 
 def describe_gold(spark: SparkSession, folder: str) -> DataFrame:
+    """Summary statistics of the numeric gold columns, exact quartiles."""
     return reports.describe_numeric(layers.gold(spark, folder), exact=True)
 
 
 def describe_gold_approx(spark: SparkSession, folder: str) -> DataFrame:
+    """Summary statistics of the numeric gold columns, sketch-based quartiles."""
     return reports.describe_numeric(layers.gold(spark, folder), exact=False)
 
 
 def gold_correlations(spark: SparkSession, folder: str) -> DataFrame:
+    """Pearson correlations among the main gold measures, all ordered pairs."""
     return reports.correlation_matrix(layers.gold(spark, folder))
 
 
 def cell_rush_hour_gap(spark: SparkSession, folder: str) -> DataFrame:
+    """Per cell: how much worse the air is in rush hours."""
     return reports.cell_rush_hour_gap(layers.gold(spark, folder))
 
 
@@ -221,22 +248,27 @@ def cell_rush_hour_gap(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def rejected_air_rows(spark: SparkSession, folder: str) -> DataFrame:
+    """Every landed air row silver air does not keep, with the reason."""
     return quality.rejected_air_rows(layers.air_records(spark, folder, row_identity=True))
 
 
 def rejected_traffic_segments(spark: SparkSession, folder: str) -> DataFrame:
+    """Every landed traffic segment silver traffic does not keep, with the reason."""
     return quality.rejected_traffic_segments(layers.traffic_runs(spark, folder, row_identity=True))
 
 
 def sensor_quality_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Per landed sensor id: rows kept and rejected per reason."""
     return quality.sensor_quality_report(layers.air_records(spark, folder, row_identity=True))
 
 
 def duplicate_landings(spark: SparkSession, folder: str) -> DataFrame:
+    """Readings landed more than once and whether their copies agree."""
     return quality.duplicate_landings(layers.air_records(spark, folder))
 
 
 def late_landings(spark: SparkSession, folder: str) -> DataFrame:
+    """Air rows whose reading time precedes their run's seven-day window."""
     return quality.late_landings(layers.air_records(spark, folder))
 
 
