@@ -284,3 +284,19 @@ def aqi_band_hours(silver_air: DataFrame) -> DataFrame:
     return silver_air.groupBy("city", "date_key", band.alias("aqi_range")).agg(
         F.count(F.lit(1)).alias("sensor_hours"), F.count_distinct("location_id").alias("sensors")
     )
+
+
+def closure_hours(segments: DataFrame) -> DataFrame:
+    """Per (cell, UTC date): landed hours sampled, and hours with a closed or stopped road.
+
+    Works on declared-type segments with parsed capture times, before
+    validation, because silver traffic drops exactly these samples. Rows without
+    a cell key or a capture date are not counted.
+    """
+    closed = (F.col("roadClosure") == "true") | (F.col("currentSpeed") == 0)
+    keyed = segments.filter(F.col("station_id").isNotNull() & F.col("date_key").isNotNull() & F.col("hour").isNotNull())
+    per_hour = keyed.groupBy("station_id", "date_key", "hour").agg(F.max(closed).alias("_closed"))
+    return per_hour.groupBy("station_id", "date_key").agg(
+        F.count(F.lit(1)).alias("sampled_hours"),
+        F.count(F.when(F.col("_closed"), 1)).alias("closed_hours"),
+    )

@@ -179,6 +179,12 @@ def aqi_band_hours(spark: SparkSession, folder: str) -> DataFrame:
     return reports.aqi_band_hours(layers.silver_air(spark, folder))
 
 
+def closure_hours(spark: SparkSession, folder: str) -> DataFrame:
+    """Per cell and UTC date: sampled hours and hours with a closed or stopped road."""
+    segments = cleanse.traffic_segments(layers.traffic_runs(spark, folder)).transform(cleanse.parse_traffic_times)
+    return reports.closure_hours(segments)
+
+
 def sensor_hour_gaps(spark: SparkSession, folder: str) -> DataFrame:
     """Per sensor: span of valid hours and the hours without a reading."""
     return reports.sensor_hour_gaps(layers.silver_air(spark, folder))

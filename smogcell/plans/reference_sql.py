@@ -92,8 +92,8 @@ silver_air AS (
   QUALIFY row_number() OVER (PARTITION BY location_id, date_key, hour ORDER BY {_AIR_ORDER}) = 1
 )"""
 
-# Traffic segments with declared types, parsed, validated and indexed.
-VALID_TRAFFIC_CTE = f"""
+# Traffic segments with the declared types.
+TRAFFIC_SEG_CTE = f"""
 traffic_seg AS (
   SELECT run_ts, s.station_id AS station_id, s.sample_lat AS sample_lat, s.sample_lon AS sample_lon,
          CAST(s."hour" AS INTEGER) AS hour, s.captured_at AS captured_text,
@@ -102,7 +102,10 @@ traffic_seg AS (
          CAST(s.freeFlowTravelTime AS DOUBLE) AS freeFlowTravelTime, s.confidence AS confidence,
          CAST(s.roadClosure AS VARCHAR) AS roadClosure
   FROM traffic_runs, unnest(segments) AS u(s)
-),
+)"""
+
+# Traffic segments parsed, validated and indexed.
+VALID_TRAFFIC_CTE = f"""{TRAFFIC_SEG_CTE},
 traffic_valid AS (
   SELECT *, {_iso_utc('captured_text')} AS captured_at,
          CAST({_iso_utc('captured_text')} AS DATE) AS date_key,
@@ -276,6 +279,20 @@ AQI_BAND_HOURS_SQL = _with(
        count(*) AS sensor_hours, count(DISTINCT location_id) AS sensors
 FROM silver_air GROUP BY ALL""",
 )
+CLOSURE_HOURS_SQL = _with(
+    TRAFFIC_SEG_CTE,
+    f""", keyed AS (
+  SELECT station_id, CAST({_iso_utc('captured_text')} AS DATE) AS date_key, hour,
+         coalesce(roadClosure = 'true' OR currentSpeed = 0, false) AS closed
+  FROM traffic_seg
+),
+per_hour AS (
+  SELECT station_id, date_key, hour, bool_or(closed) AS closed FROM keyed
+  WHERE station_id IS NOT NULL AND date_key IS NOT NULL AND hour IS NOT NULL GROUP BY ALL
+)
+SELECT station_id, date_key, count(*) AS sampled_hours, count(*) FILTER (WHERE closed) AS closed_hours
+FROM per_hour GROUP BY ALL""",
+)
 SENSOR_LATEST_READING_SQL = _with(
     SILVER_AIR_CTE,
     """SELECT location_id, measured_at_utc, value, aqi, station_id FROM silver_air
@@ -458,6 +475,7 @@ REFERENCE = {
     "cell_rush_hour_gap": CELL_RUSH_HOUR_GAP_SQL,
     "city_daily_aqi": CITY_DAILY_AQI_SQL,
     "aqi_band_hours": AQI_BAND_HOURS_SQL,
+    "closure_hours": CLOSURE_HOURS_SQL,
     "derive_run_windows": DERIVE_RUN_WINDOWS_SQL,
     "select_lookback_window": SELECT_LOOKBACK_WINDOW_SQL,
     "extract_city_locations": EXTRACT_CITY_LOCATIONS_SQL,
