@@ -17,21 +17,20 @@ def ensure_utc(spark: SparkSession) -> None:
 
 
 def shared_root(spark: SparkSession) -> str:
-    """The cluster's shared checkpoint folder, ``spark.checkpoint.dir``.
+    """The cluster's shared checkpoint folder: ``spark.checkpoint.dir`` or the context's.
 
     Jobs write intermediate and output tables under it. Only a local-mode session
-    without the setting gets a fresh folder of its own; a cluster session without
-    it is an error, because a machine-local folder is not visible to executors.
+    without one gets a fresh folder of its own; a cluster session without it is an
+    error, because a machine-local folder is not visible to executors.
     """
-    root = spark.conf.get(CHECKPOINT_CONF, None)
+    sc = spark.sparkContext
+    root = spark.conf.get(CHECKPOINT_CONF, None) or sc.getCheckpointDir()
     if not root:
-        master = spark.sparkContext.master or ""
-        if not master.startswith("local"):
+        if not (sc.master or "").startswith("local"):
             raise RuntimeError(f"set {CHECKPOINT_CONF} to a folder shared by the cluster")
         root = tempfile.mkdtemp(prefix="smogcell-")
-        spark.conf.set(CHECKPOINT_CONF, root)
-    if spark.sparkContext.getCheckpointDir() is None:
-        spark.sparkContext.setCheckpointDir(root)
+    if sc.getCheckpointDir() is None:
+        sc.setCheckpointDir(root)
     return root.rstrip("/")
 
 
