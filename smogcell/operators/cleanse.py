@@ -99,19 +99,21 @@ def conform_air(df: DataFrame) -> DataFrame:
     return conform_schema(df, AIR_RECORD, keep=[c for c in df.columns if c not in names])
 
 
-def flatten_readings(df: DataFrame) -> DataFrame:
+def flatten_readings(df: DataFrame, id_as_text: bool = True) -> DataFrame:
     """Lift ``date.utc`` and the coordinates to top-level columns; ``date.local`` is dropped.
 
-    ``location_id`` becomes decimal text. A null struct gives null fields.
+    ``location_id`` becomes decimal text unless ``id_as_text`` is false (the
+    landed integer then stays, which groups and sorts faster). A null struct
+    gives null fields.
     """
-    return df.withColumns(
-        {
-            "location_id": F.col("location_id").cast("string"),
-            "measured_at_utc_text": F.col("date.utc"),
-            "lat": F.col("coordinates.latitude").cast("double"),
-            "lon": F.col("coordinates.longitude").cast("double"),
-        }
-    ).drop("date", "coordinates")
+    lifted = {
+        "measured_at_utc_text": F.col("date.utc"),
+        "lat": F.col("coordinates.latitude").cast("double"),
+        "lon": F.col("coordinates.longitude").cast("double"),
+    }
+    if id_as_text:
+        lifted = {"location_id": F.col("location_id").cast("string"), **lifted}
+    return df.withColumns(lifted).drop("date", "coordinates")
 
 
 def parse_air_times(df: DataFrame) -> DataFrame:
@@ -182,12 +184,13 @@ def clean_air(records: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     into the result.
     """
     valid = (
-        records.transform(flatten_readings)
+        flatten_readings(records, id_as_text=False)
         .transform(parse_air_times)
         .transform(filter_valid_air)
         .transform(time_key_air)
     )
-    return valid.transform(latest_per_sensor_hour).transform(index_air).select(*SILVER_AIR_COLUMNS, *keep)
+    kept = valid.transform(latest_per_sensor_hour).transform(index_air)
+    return kept.withColumn("location_id", F.col("location_id").cast("string")).select(*SILVER_AIR_COLUMNS, *keep)
 
 
 # ------------------------------------------------------------------------- traffic
