@@ -438,6 +438,76 @@ g AS (
 SELECT *, {_cell('lat', 'lon')} AS station_id FROM g"""
 
 
+PARSE_TRAFFIC_TIMES_SQL = f"""SELECT captured_at, {_iso_utc('captured_at')} AS captured_at_utc
+FROM (SELECT DISTINCT s.captured_at AS captured_at FROM traffic_runs, unnest(segments) AS u(s)
+      WHERE s.captured_at IS NOT NULL)"""
+
+UNNEST_TRAFFIC_SEGMENTS_SQL = """SELECT s.frc AS frc, s.currentSpeed AS currentSpeed, s.freeFlowSpeed AS freeFlowSpeed,
+       s.currentTravelTime AS currentTravelTime, s.freeFlowTravelTime AS freeFlowTravelTime,
+       s.confidence AS confidence, s.roadClosure AS roadClosure, s.coordinates AS coordinates,
+       s.sample_lat AS sample_lat, s.sample_lon AS sample_lon, s.captured_at AS captured_at, s."hour" AS hour,
+       s.station_id AS station_id
+FROM traffic_runs, unnest(segments) AS u(s)"""
+
+CONFORM_TRAFFIC_SEGMENTS_SQL = _with(
+    TRAFFIC_SEG_CTE,
+    """SELECT station_id, sample_lat, sample_lon, hour, captured_text AS captured_at, currentSpeed, freeFlowSpeed,
+       currentTravelTime, freeFlowTravelTime, confidence, roadClosure
+FROM traffic_seg""",
+)
+
+CONFORM_AIR_RECORDS_SQL = """SELECT CAST(location_id AS VARCHAR) AS location_id, location_name, city, parameter, value, unit,
+       "date", coordinates
+FROM air_records"""
+
+MODEL_FEATURES_CTE = f"""{HOURLY_CTE},
+features AS (
+  SELECT station_id, date_key, hour, avg_speed_kmph, avg_congestion_index,
+         CASE WHEN is_rush_hour THEN 1.0e0 ELSE 0.0e0 END AS is_rush_hour,
+         sin(2 * pi() * hour / 24.0e0) AS hour_sin, cos(2 * pi() * hour / 24.0e0) AS hour_cos,
+         avg_aqi AS label
+  FROM gold
+  WHERE avg_aqi IS NOT NULL AND NOT isnan(avg_aqi) AND avg_speed_kmph IS NOT NULL AND NOT isnan(avg_speed_kmph)
+    AND avg_congestion_index IS NOT NULL AND NOT isnan(avg_congestion_index)
+)"""
+
+MODEL_FEATURES_SQL = _with(MODEL_FEATURES_CTE, "SELECT * FROM features")
+
+SPLIT_TRAIN_TEST_SQL = _with(
+    MODEL_FEATURES_CTE,
+    """SELECT station_id, date_key, hour,
+       ('0x' || substr(md5('42|' || station_id || '|' || strftime(date_key, '%Y-%m-%d') || '|' || CAST(hour AS VARCHAR)),
+                        1, 8))::BIGINT < 0.2e0 * 4294967296 AS is_test
+FROM features""",
+)
+
+_FLOW = """WITH ok AS (
+  SELECT requested_at, sample_lat, sample_lon, body FROM flow_responses
+  WHERE status < 400 AND json_valid(body) AND json_type(body, '$.flowSegmentData') = 'OBJECT'
+),
+seg AS (
+  SELECT requested_at, sample_lat, sample_lon, json_extract(body, '$.flowSegmentData') AS f FROM ok
+)"""
+
+EXTRACT_FLOW_SEGMENTS_SQL = _FLOW + """
+SELECT timezone('UTC', requested_at) AS requested_at, sample_lat, sample_lon, f ->> 'frc' AS frc,
+       try_cast(f ->> 'currentSpeed' AS DOUBLE) AS currentSpeed,
+       try_cast(f ->> 'freeFlowSpeed' AS DOUBLE) AS freeFlowSpeed,
+       try_cast(f ->> 'currentTravelTime' AS DOUBLE) AS currentTravelTime,
+       try_cast(f ->> 'freeFlowTravelTime' AS DOUBLE) AS freeFlowTravelTime,
+       try_cast(f ->> 'confidence' AS DOUBLE) AS confidence,
+       try_cast(f ->> 'roadClosure' AS BOOLEAN) AS roadClosure,
+       CAST(json_array_length(f, '$.coordinates.coordinate') AS INTEGER) AS polyline_points
+FROM seg"""
+
+STAMP_FLOW_SEGMENTS_SQL = _FLOW + f"""
+SELECT sample_lat, sample_lon, try_cast(f ->> 'currentSpeed' AS DOUBLE) AS currentSpeed,
+       try_cast(f ->> 'freeFlowSpeed' AS DOUBLE) AS freeFlowSpeed,
+       TIMESTAMP '2026-04-01 08:05:00.123456' AS captured_at, 8 AS hour,
+       {_cell('sample_lat', 'sample_lon')} AS station_id
+FROM seg"""
+
+
 # Query name -> reference SQL, for every query the SQL can state exactly.
 REFERENCE = {
     "cell_keys": CELL_KEYS_SQL,
@@ -481,4 +551,12 @@ REFERENCE = {
     "extract_city_locations": EXTRACT_CITY_LOCATIONS_SQL,
     "enrich_readings_with_locations": ENRICH_READINGS_WITH_LOCATIONS_SQL,
     "sample_grid_points": SAMPLE_GRID_POINTS_SQL,
+    "parse_traffic_times": PARSE_TRAFFIC_TIMES_SQL,
+    "unnest_traffic_segments": UNNEST_TRAFFIC_SEGMENTS_SQL,
+    "conform_traffic_segments": CONFORM_TRAFFIC_SEGMENTS_SQL,
+    "conform_air_records": CONFORM_AIR_RECORDS_SQL,
+    "model_features": MODEL_FEATURES_SQL,
+    "split_train_test": SPLIT_TRAIN_TEST_SQL,
+    "extract_flow_segments": EXTRACT_FLOW_SEGMENTS_SQL,
+    "stamp_flow_segments": STAMP_FLOW_SEGMENTS_SQL,
 }
