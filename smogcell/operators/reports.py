@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from smogcell.schemas import GOLD_KEYS
-from smogcell.session import shared_root
+from smogcell.session import cut_lineage
 
 GOLD_NUMERIC_COLUMNS = (
     "hour", "avg_aqi", "avg_pm25", "max_aqi", "sensor_readings",
@@ -79,9 +79,8 @@ def exact_quantiles(long: DataFrame, probs: Sequence[float] = QUARTILES) -> Data
     ``(column_name, q, value)``.
     """
     spark = long.sparkSession
-    shared_root(spark)
     counts = long.groupBy("column_name", "x").agg(F.count(F.lit(1)).alias("n"))
-    ranged = counts.repartitionByRange("column_name", "x").withColumn("_part", F.spark_partition_id()).checkpoint()
+    ranged = cut_lineage(counts.repartitionByRange("column_name", "x").withColumn("_part", F.spark_partition_id()))
     sizes = ranged.groupBy("_part", "column_name").agg(F.sum("n").alias("n")).collect()
     offsets, totals = [], {}
     for row in sorted(sizes, key=lambda r: (r["column_name"], r["_part"])):
@@ -141,8 +140,7 @@ def describe_numeric(df: DataFrame, cols: Sequence[str] = GOLD_NUMERIC_COLUMNS,
     ]
     if exact:
         # Both the moments and the selection read the stacked values: compute them once.
-        shared_root(df.sparkSession)
-        long = long.checkpoint()
+        long = cut_lineage(long)
         stats = long.groupBy("column_name").agg(*moments)
         quant = exact_quantiles(long).groupBy("column_name").agg(
             *[F.max(F.when(F.col("q") == q, F.col("value"))).alias(f"_q{i}") for i, q in enumerate(QUARTILES)]

@@ -18,7 +18,7 @@ from smogcell.plans import layers
 from smogcell.plans.etl import run_etl
 from smogcell.plans.training import run_training, split_features
 from smogcell.schemas import AIR_ENVELOPE
-from smogcell.session import ensure_utc, fresh_folder, job_folder, shared_root, table_path
+from smogcell.session import cut_lineage, ensure_utc, fresh_folder, job_folder, table_path
 from smogcell.sources import landing
 from smogcell.sources.catalog import register_table
 from smogcell.sources.layers import write_layer
@@ -198,8 +198,7 @@ def _model_rows(spark: SparkSession, folder: str) -> DataFrame:
     Fitting runs several aggregations over the same rows; the checkpoint computes
     gold once and cuts the lineage back to the landed feeds.
     """
-    shared_root(spark)
-    return M.assign_split(M.engineer_features(_gold(spark, folder))).checkpoint()
+    return cut_lineage(M.assign_split(M.engineer_features(_gold(spark, folder))))
 
 
 def _train_test(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame]:
@@ -268,16 +267,14 @@ def model_round_trip(spark: SparkSession, folder: str) -> DataFrame:
 
 def train_aqi_model(spark: SparkSession, folder: str) -> DataFrame:
     """Train, evaluate, save, reload and score a sample; return the reloaded parameters."""
-    shared_root(spark)
-    gold = _gold(spark, folder).checkpoint()
+    gold = cut_lineage(_gold(spark, folder))
     result = run_training(spark, gold, job_folder(spark, "training", folder))
     return M.load_model(spark, result.params_path)
 
 
 def score_gold_batch(spark: SparkSession, folder: str) -> DataFrame:
     """Score every gold row with the model trained on the same gold; write and return the predictions."""
-    shared_root(spark)
-    gold = _gold(spark, folder).checkpoint()
+    gold = cut_lineage(_gold(spark, folder))
     train, _ = split_features(gold)
     model = M.fit_linear_model(train)
     feats = M.feature_columns(F.col("avg_speed_kmph"), F.col("avg_congestion_index"), F.col("is_rush_hour"),

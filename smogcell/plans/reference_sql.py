@@ -508,6 +508,99 @@ SELECT sample_lat, sample_lon, try_cast(f ->> 'currentSpeed' AS DOUBLE) AS curre
 FROM seg"""
 
 
+LANDED_RECORDS_PER_RUN_SQL = """SELECT run_ts, city, count(*) AS records FROM air_records GROUP BY run_ts, city"""
+
+ROW_AUDIT_SQL = _with(
+    HOURLY_CTE,
+    """SELECT 'air' AS feed, 'raw' AS stage, (SELECT count(*) FROM air_records) AS rows
+UNION ALL SELECT 'air', 'valid', (SELECT count(*) FROM air_valid)
+UNION ALL SELECT 'air', 'silver', (SELECT count(*) FROM silver_air)
+UNION ALL SELECT 'air', 'removed', (SELECT count(*) FROM air_records) - (SELECT count(*) FROM silver_air)
+UNION ALL SELECT 'traffic', 'raw', (SELECT count(*) FROM traffic_seg)
+UNION ALL SELECT 'traffic', 'valid', (SELECT count(*) FROM traffic_valid)
+UNION ALL SELECT 'traffic', 'silver', (SELECT count(*) FROM silver_traffic)
+UNION ALL SELECT 'traffic', 'removed', (SELECT count(*) FROM traffic_seg) - (SELECT count(*) FROM silver_traffic)
+UNION ALL SELECT 'gold', 'rows', (SELECT count(*) FROM gold)
+UNION ALL SELECT 'gold', 'columns', 11""",
+)
+
+LAND_TRAFFIC_FLOW_SQL = _FLOW + f"""
+SELECT sample_lat, sample_lon, timezone('UTC', requested_at) AS captured_at,
+       CAST(hour(timezone('UTC', requested_at)) AS INTEGER) AS hour,
+       {_cell('sample_lat', 'sample_lon')} AS station_id, f ->> 'frc' AS frc,
+       try_cast(f ->> 'currentSpeed' AS DOUBLE) AS currentSpeed,
+       try_cast(f ->> 'freeFlowSpeed' AS DOUBLE) AS freeFlowSpeed,
+       try_cast(f ->> 'currentTravelTime' AS DOUBLE) AS currentTravelTime,
+       try_cast(f ->> 'freeFlowTravelTime' AS DOUBLE) AS freeFlowTravelTime,
+       try_cast(f ->> 'confidence' AS DOUBLE) AS confidence,
+       try_cast(f ->> 'roadClosure' AS BOOLEAN) AS roadClosure
+FROM seg"""
+
+COUNTED_PAGES_CTE = """
+pages AS (
+  SELECT run_ts, location_id, page,
+         CASE WHEN json_valid(body) AND json_type(body, '$.results') = 'ARRAY'
+              THEN json_extract(body, '$.results') END AS results
+  FROM measurement_pages
+),
+sized AS (
+  SELECT *, coalesce(json_array_length(results), 0) AS n,
+         page = row_number() OVER (PARTITION BY run_ts, location_id ORDER BY page) AS contiguous
+  FROM pages
+),
+bounded AS (
+  SELECT *, min(page) FILTER (WHERE contiguous AND n < 1000) OVER (PARTITION BY run_ts, location_id) AS last_page
+  FROM sized
+),
+page_results AS (
+  SELECT run_ts, location_id, page, unnest(CAST(results AS JSON[])) AS r
+  FROM bounded WHERE contiguous AND (last_page IS NULL OR page <= last_page) AND results IS NOT NULL
+),
+flat_results AS (
+  SELECT run_ts, location_id, page, r ->> 'location' AS location, r ->> 'parameter' AS parameter,
+         try_cast(r ->> 'value' AS DOUBLE) AS value, r ->> 'unit' AS unit,
+         r -> 'date' ->> 'utc' AS date_utc, r -> 'date' ->> 'local' AS date_local,
+         try_cast(r -> 'coordinates' ->> 'latitude' AS DOUBLE) AS latitude,
+         try_cast(r -> 'coordinates' ->> 'longitude' AS DOUBLE) AS longitude
+  FROM page_results
+)"""
+
+FLATTEN_MEASUREMENT_PAGES_SQL = _with(COUNTED_PAGES_CTE, "SELECT * FROM flat_results")
+
+LAND_AIR_MEASUREMENTS_SQL = _with(
+    COUNTED_PAGES_CTE,
+    """, manifest AS (
+  SELECT run_ts, location_id, min(struct_pack(c := city, n := coalesce(name, CAST(location_id AS VARCHAR)))) AS e
+  FROM air_locations GROUP BY 1, 2
+)
+SELECT f.run_ts, m.e.c AS city, f.location_id, m.e.n AS location_name, parameter, value, unit, date_utc, date_local,
+       latitude, longitude
+FROM flat_results f JOIN manifest m ON f.run_ts = m.run_ts AND f.location_id = m.location_id""",
+)
+
+
+_FEATURE_NAMES = ("avg_speed_kmph", "avg_congestion_index", "is_rush_hour", "hour_sin", "hour_cos")
+
+STANDARDIZE_FEATURES_SQL = _with(
+    MODEL_FEATURES_CTE,
+    """, train AS (
+  SELECT * FROM features
+  WHERE NOT (('0x' || substr(md5('42|' || station_id || '|' || strftime(date_key, '%Y-%m-%d') || '|'
+                                 || CAST(hour AS VARCHAR)), 1, 8))::BIGINT < 0.2e0 * 4294967296)
+)
+"""
+    + "\nUNION ALL\n".join(
+        f"SELECT {i + 1} AS position, '{f}' AS feature, avg({f}) AS mean, "
+        f"CASE WHEN stddev_pop({f}) = 0 THEN 1.0e0 ELSE stddev_pop({f}) END AS scale FROM train"
+        for i, f in enumerate(_FEATURE_NAMES)
+    ),
+)
+
+REQUIRE_FEED_ROWS_SQL = """SELECT 'locations' AS feed, count(*) AS rows, count(*) > 0 AS ok FROM air_locations
+UNION ALL
+SELECT 'segments', coalesce(sum(len(segments)), 0), coalesce(sum(len(segments)), 0) > 0 FROM traffic_runs"""
+
+
 # Query name -> reference SQL, for every query the SQL can state exactly.
 REFERENCE = {
     "cell_keys": CELL_KEYS_SQL,
@@ -559,4 +652,14 @@ REFERENCE = {
     "split_train_test": SPLIT_TRAIN_TEST_SQL,
     "extract_flow_segments": EXTRACT_FLOW_SEGMENTS_SQL,
     "stamp_flow_segments": STAMP_FLOW_SEGMENTS_SQL,
+    "write_landing_envelopes": LANDED_RECORDS_PER_RUN_SQL,
+    "read_landing_json": CONFORM_AIR_RECORDS_SQL,
+    "row_audit": ROW_AUDIT_SQL,
+    "land_traffic_flow": LAND_TRAFFIC_FLOW_SQL,
+    "flatten_measurement_pages": FLATTEN_MEASUREMENT_PAGES_SQL,
+    "land_air_measurements": LAND_AIR_MEASUREMENTS_SQL,
+    "etl_air_traffic_gold": GOLD_HOURLY_SQL,
+    "register_gold_table": GOLD_HOURLY_SQL,
+    "standardize_features": STANDARDIZE_FEATURES_SQL,
+    "require_feed_rows": REQUIRE_FEED_ROWS_SQL,
 }

@@ -54,3 +54,14 @@ def job_folder(spark: SparkSession, job: str, source: str) -> str:
 
     digest = hashlib.sha1(source.encode("utf-8")).hexdigest()[:16]
     return f"{shared_root(spark)}/smogcell/{job}/{digest}"
+
+
+def cut_lineage(df):
+    """Reliably checkpoint ``df`` into the shared folder and read it back from there.
+
+    The eager checkpoint runs the plan once and writes its rows as files; the
+    result's lineage starts at those files, so later jobs neither recompute the
+    plan nor depend on any executor that has since been lost.
+    """
+    shared_root(df.sparkSession)
+    return df.checkpoint(eager=True)
