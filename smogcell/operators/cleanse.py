@@ -1,8 +1,8 @@
 """Cleansing of the two feeds into silver air and silver traffic.
 
-Air:     flatten -> parse time -> validate -> AQI, cell and time keys -> latest per sensor-hour.
-Traffic: unnest -> declared types -> parse time -> validate -> congestion, rush hour ->
-         one sample per cell-hour.
+Air:     flatten -> parse time -> validate -> UTC keys -> latest per sensor-hour -> AQI, cell key.
+Traffic: unnest -> declared types -> parse time -> validate -> one sample per cell-hour ->
+         congestion index, rush-hour flag.
 
 Operators keep columns they do not know about (for example ``run_ts`` or a row
 identity), so that quarantine and audit views can follow a record through.
@@ -51,6 +51,8 @@ TRAFFIC_KEEP_DESC = ("captured_at", "sample_lat", "sample_lon", "currentSpeed",
 def keep_order(descending: Sequence[str], ascending: Sequence[str] = ()) -> list[Column]:
     """Sort order: columns in ``descending`` greatest first, then ``ascending`` smallest first; nulls last."""
     return [F.col(c).desc_nulls_last() for c in descending] + [F.col(c).asc_nulls_last() for c in ascending]
+
+
 # Final tie-breakers among otherwise equal rows, when the columns are present:
 # the earliest run, then the landed row identity.
 PROVENANCE_ORDER = ("run_ts", "_file", "_row", "_pos")

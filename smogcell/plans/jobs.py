@@ -41,8 +41,8 @@ def derive_run_windows(spark: SparkSession, folder: str) -> DataFrame:
     return ingest.run_windows(_feed(spark, folder, "air_records"))
 
 
-class EmptyFeedError(RuntimeError):
-    """A feed that must not be empty has no rows."""
+# Raised, naming the feed, when a run's manifest or traffic segments are empty.
+EmptyFeedError = ingest.EmptyInputError
 
 
 def require_feed_rows(spark: SparkSession, folder: str) -> DataFrame:
@@ -56,7 +56,7 @@ def require_feed_rows(spark: SparkSession, folder: str) -> DataFrame:
     )
     for feed, n in (("locations", locations), ("segments", segments)):
         if n == 0:
-            raise EmptyFeedError(f"feed '{feed}' is empty")
+            raise EmptyFeedError(f"feed '{feed}' has no rows")
     return spark.createDataFrame(
         [("locations", locations, locations > 0), ("segments", segments, segments > 0)],
         "feed string, rows bigint, ok boolean",
