@@ -12,7 +12,6 @@ from datetime import datetime, timezone
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from smogcell.functions import utc_hour_start, utc_run_stamp
 from smogcell.operators import cleanse, ingest, model as M
 from smogcell.plans import layers
 from smogcell.plans.etl import run_etl
@@ -132,18 +131,11 @@ class NoSegmentError(RuntimeError):
 
 
 def land_traffic_flow(spark: SparkSession, folder: str) -> DataFrame:
-    """Land kept flow responses as run-stamped traffic documents; return the segments.
-
-    A run is the hour of the requests; its stamp is that hour as ``yyyyMMddTHHmmss``.
-    """
+    """Land kept flow responses as run-stamped traffic documents; return the segments."""
     segments = ingest.land_traffic(_feed(spark, folder, "flow_responses"))
     if segments.isEmpty():
         raise NoSegmentError("no flow response kept a segment")
-    out = fresh_folder(spark, "landing-traffic")
-    run_ts = utc_run_stamp(utc_hour_start(F.col("captured_at")))
-    docs = segments.withColumn("run_ts", run_ts).withColumn("captured_at", F.date_format(
-        "captured_at", "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"))
-    landing.write_landing(docs, out, "segments", envelope_cols=("run_ts",))
+    landing.write_traffic_documents(segments, fresh_folder(spark, "landing-traffic"))
     return segments
 
 

@@ -137,3 +137,48 @@ def test_register_points_an_existing_name_at_new_gold(spark, scratch):
     second = os.path.join(tempfile.mkdtemp(dir=scratch), "gold")
     write_layer(gold, second)
     assert _multiset(register_table(spark, second, database="test_db", table="gold_moved")) == _multiset(gold)
+
+
+def _copy_feeds(spark, scratch, overrides):
+    """A folder with the sf0.001 feeds, some replaced by the given DataFrames."""
+    out = tempfile.mkdtemp(dir=scratch)
+    for name in ("air_records", "air_locations", "traffic_runs", "flow_responses", "measurement_pages",
+                 "city_boxes"):
+        df = overrides.get(name) or spark.read.parquet(os.path.join(folder("sf0.001"), f"{name}.parquet"))
+        df.write.parquet(os.path.join(out, f"{name}.parquet"))
+    return out
+
+
+def test_land_air_fails_without_any_manifest(spark, scratch):
+    import pytest
+
+    empty = spark.read.parquet(os.path.join(folder("sf0.001"), "air_locations.parquet")).limit(0)
+    path = _copy_feeds(spark, scratch, {"air_locations": empty})
+    with pytest.raises(jobs.NoManifestError):
+        jobs.land_air_measurements(spark, path)
+
+
+def test_land_traffic_fails_when_no_segment_is_kept(spark, scratch):
+    import pytest
+
+    responses = spark.read.parquet(os.path.join(folder("sf0.001"), "flow_responses.parquet"))
+    path = _copy_feeds(spark, scratch, {"flow_responses": responses.filter(F.col("status") >= 400)})
+    with pytest.raises(jobs.NoSegmentError):
+        jobs.land_traffic_flow(spark, path)
+
+
+def test_landed_traffic_documents_read_back(spark, scratch):
+    from smogcell.operators import ingest
+    from smogcell.schemas import TRAFFIC_ENVELOPE
+
+    out = tempfile.mkdtemp(dir=scratch)
+    responses = spark.read.parquet(os.path.join(folder("sf0.001"), "flow_responses.parquet"))
+    segments = ingest.land_traffic(responses)
+    landing.write_traffic_documents(segments, out)
+    back = cleanse.conform_traffic(cleanse.unnest_records(landing.read_landing(spark, out, TRAFFIC_ENVELOPE),
+                                                          "segments"))
+    expected = cleanse.conform_traffic(segments.withColumn("captured_at", F.date_format(
+        "captured_at", "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX")))
+    assert _multiset(back) == _multiset(expected)
+    # Silver traffic can be built from the landed documents.
+    assert cleanse.clean_traffic(back).count() > 0
