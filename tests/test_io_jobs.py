@@ -178,7 +178,7 @@ def test_landed_traffic_documents_read_back(spark, scratch):
     back = cleanse.conform_traffic(cleanse.unnest_records(landing.read_landing(spark, out, TRAFFIC_ENVELOPE),
                                                           "segments"))
     expected = cleanse.conform_traffic(segments.withColumn("captured_at", F.date_format(
-        "captured_at", "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX")))
+        "captured_at", "yyyy-MM-dd'T'HH:mm:ss.SSSSSSxxx")))
     assert _multiset(back) == _multiset(expected)
     # Silver traffic can be built from the landed documents.
     assert cleanse.clean_traffic(back).count() > 0
