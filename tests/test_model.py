@@ -119,3 +119,34 @@ def test_rank_coefficients_orders_by_magnitude(spark):
     ranked = [(r["feature"], r["rank"]) for r in M.rank_coefficients(model.to_frame(spark)).orderBy("rank").collect()]
     assert ranked == [("avg_congestion_index", 1), ("is_rush_hour", 2), ("avg_speed_kmph", 3), ("hour_sin", 4),
                       ("hour_cos", 5)]
+
+
+def test_gold_model_matches_numpy_and_metrics(spark):
+    from conftest import folder
+    from smogcell.plans import jobs
+
+    path = folder("sf0.001")
+    rows = jobs.split_train_test(spark, path).join(jobs.model_features(spark, path),
+                                                   ["station_id", "date_key", "hour"]).toPandas()
+    train, test = rows[~rows.is_test], rows[rows.is_test]
+    x = train[list(M.FEATURES)].to_numpy()
+    mean, dev = x.mean(axis=0), x.std(axis=0)
+    scale = np.where(dev == 0, 1.0, dev)
+    z = (x - mean) / scale
+    active = dev > 0
+    design = np.column_stack([np.ones(len(z)), z[:, active]])
+    sol, *_ = np.linalg.lstsq(design, train["label"].to_numpy(), rcond=None)
+    coef = np.zeros(len(M.FEATURES))
+    coef[active] = sol[1:]
+    params = jobs.fit_aqi_model(spark, path).orderBy("position").toPandas()
+    assert np.allclose(params["mean"], mean) and np.allclose(params["scale"], scale)
+    assert np.allclose(params["coefficient"], coef, atol=1e-7) and np.allclose(params["intercept"], sol[0])
+
+    pred = sol[0] + ((test[list(M.FEATURES)].to_numpy() - mean) / scale) @ coef
+    err = test["label"].to_numpy() - pred
+    metrics = jobs.model_metrics(spark, path).first()
+    assert metrics["n"] == len(test)
+    assert math.isclose(metrics["mae"], np.abs(err).mean(), rel_tol=1e-9)
+    assert math.isclose(metrics["rmse"], math.sqrt((err ** 2).mean()), rel_tol=1e-9)
+    ss_tot = ((test["label"] - test["label"].mean()) ** 2).sum()
+    assert math.isclose(metrics["r2"], 1 - (err ** 2).sum() / ss_tot, rel_tol=1e-9)
