@@ -150,3 +150,24 @@ def test_gold_model_matches_numpy_and_metrics(spark):
     assert math.isclose(metrics["rmse"], math.sqrt((err ** 2).mean()), rel_tol=1e-9)
     ss_tot = ((test["label"] - test["label"].mean()) ** 2).sum()
     assert math.isclose(metrics["r2"], 1 - (err ** 2).sum() / ss_tot, rel_tol=1e-9)
+
+
+def test_training_job_saves_reloads_and_scores(spark, scratch):
+    from conftest import folder
+    from smogcell.plans import layers
+    from smogcell.plans.training import run_training
+
+    result = run_training(spark, layers.gold(spark, folder("sf0.001")), f"{scratch}/training")
+    assert result.sample_prediction == result.reloaded_prediction and math.isfinite(result.sample_prediction)
+    metrics = spark.read.parquet(result.metrics_path).first()
+    assert metrics["n"] > 0 and metrics["rmse"] >= metrics["mae"] >= 0
+    assert len(M.load_model(spark, result.params_path).collect()) == len(M.FEATURES)
+
+
+def test_training_job_fails_clearly_without_rows(spark, scratch):
+    from conftest import folder
+    from smogcell.plans import layers
+    from smogcell.plans.training import run_training
+
+    with pytest.raises(M.EmptyTrainingSetError, match="empty"):
+        run_training(spark, layers.gold(spark, folder("sf0.001")).limit(0), f"{scratch}/training-empty")
