@@ -43,3 +43,12 @@ def test_projection_is_pruned_at_the_scan(spark):
     df = queries.pm25_to_aqi(spark, folder("sf0.001"))
     text = df._jdf.queryExecution().sparkPlan().toString()
     assert "ReadSchema: struct<value:double>" in text
+
+
+def test_command_line_knows_every_named_query():
+    from smogcell.__main__ import named_queries
+
+    names = named_queries()
+    for expected in ("silver_air", "gold_hourly", "etl_air_traffic_gold", "fit_aqi_model", "closure_hours"):
+        assert expected in names
+    assert len(names) == 69
