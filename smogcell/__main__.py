@@ -43,6 +43,7 @@ def main(argv: list[str] | None = None) -> int:
     etl.add_argument("feeds")
     etl.add_argument("out")
     etl.add_argument("--register", action="store_true", help="register gold as air_quality_db.aqi_traffic_hourly")
+    etl.add_argument("--partition-by-date", action="store_true", help="store the layers partitioned by date_key")
     train = sub.add_parser("train", help="train, evaluate and save the AQI model from written gold")
     train.add_argument("gold")
     train.add_argument("out")
@@ -63,9 +64,9 @@ def main(argv: list[str] | None = None) -> int:
     ensure_utc(spark)
     if args.command == "etl":
         result = run_etl(spark, layers.air_records(spark, args.feeds), layers.traffic_runs(spark, args.feeds),
-                         args.out)
+                         args.out, partition_by_date=args.partition_by_date)
         if args.register:
-            register_table(spark, result.gold_path)
+            register_table(spark, result.gold_path, partitioned=result.partitioned)
         result.audit(spark).show(truncate=False)
     elif args.command == "train":
         result = run_training(spark, spark.read.parquet(args.gold), args.out)

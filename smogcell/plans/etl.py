@@ -37,9 +37,10 @@ class EtlResult:
     silver_traffic_path: str
     gold_path: str
     audit_path: str
+    partitioned: bool = False
 
     def gold(self, spark: SparkSession) -> DataFrame:
-        return read_layer(spark, self.gold_path)
+        return read_layer(spark, self.gold_path).select(*[f.name for f in GOLD.fields])
 
     def audit(self, spark: SparkSession) -> DataFrame:
         return read_layer(spark, self.audit_path)
@@ -50,7 +51,13 @@ def _counted(df: DataFrame, name: str) -> tuple[DataFrame, Observation]:
     return df.observe(obs, F.count(F.lit(1)).alias("rows")), obs
 
 
-def run_etl(spark: SparkSession, air_records: DataFrame, traffic_runs: DataFrame, out_folder: str) -> EtlResult:
+def run_etl(
+    spark: SparkSession,
+    air_records: DataFrame,
+    traffic_runs: DataFrame,
+    out_folder: str,
+    partition_by_date: bool = False,
+) -> EtlResult:
     """Clean both feeds, write silver air and silver traffic, then build and write gold.
 
     ``air_records`` holds landed air records and ``traffic_runs`` landed traffic
@@ -58,14 +65,18 @@ def run_etl(spark: SparkSession, air_records: DataFrame, traffic_runs: DataFrame
     types. Each silver layer is computed and written once; gold is built from the
     written silver, so the landing layer is scanned once per feed. Row counts are
     taken with observations during the writes, without extra jobs, and written
-    as the audit table. Outputs are replaced in full.
+    as the audit table. Outputs are replaced in full. With ``partition_by_date``
+    the three layers are stored partitioned by ``date_key``, so readers of a date
+    range prune whole folders (register gold with ``partitioned=True`` then).
     """
     paths = EtlResult(
         table_path(out_folder, "silver_air"),
         table_path(out_folder, "silver_traffic"),
         table_path(out_folder, "gold"),
         table_path(out_folder, "row_audit"),
+        partition_by_date,
     )
+    parts = ("date_key",) if partition_by_date else ()
 
     air_in, air_raw = _counted(conform_air(air_records), "air_raw")
     air_valid_rows, air_valid = _counted(
@@ -75,7 +86,7 @@ def run_etl(spark: SparkSession, air_records: DataFrame, traffic_runs: DataFrame
         air_valid_rows.transform(time_key_air).transform(latest_per_sensor_hour).transform(index_air)
         .select(*SILVER_AIR_COLUMNS)
     )
-    write_layer(silver_air, paths.silver_air_path)
+    write_layer(silver_air, paths.silver_air_path, parts)
 
     seg_in, traffic_raw = _counted(traffic_segments(traffic_runs), "traffic_raw")
     seg_valid_rows, traffic_valid = _counted(
@@ -84,12 +95,12 @@ def run_etl(spark: SparkSession, air_records: DataFrame, traffic_runs: DataFrame
     silver_traffic = seg_valid_rows.transform(one_per_cell_hour).transform(index_traffic).select(
         *SILVER_TRAFFIC_COLUMNS
     )
-    write_layer(silver_traffic, paths.silver_traffic_path)
+    write_layer(silver_traffic, paths.silver_traffic_path, parts)
 
     silver_air_rows, air_silver = _counted(read_layer(spark, paths.silver_air_path), "air_silver")
     silver_traffic_rows, traffic_silver = _counted(read_layer(spark, paths.silver_traffic_path), "traffic_silver")
     gold, gold_rows = _counted(build_gold(silver_air_rows, silver_traffic_rows), "gold_rows")
-    write_layer(gold, paths.gold_path)
+    write_layer(gold, paths.gold_path, parts)
 
     def n(obs: Observation) -> int:
         return int(obs.get.get("rows", 0))

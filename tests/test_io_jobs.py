@@ -182,3 +182,15 @@ def test_landed_traffic_documents_read_back(spark, scratch):
     assert _multiset(back) == _multiset(expected)
     # Silver traffic can be built from the landed documents.
     assert cleanse.clean_traffic(back).count() > 0
+
+
+def test_etl_partitioned_by_date_registers_every_partition(spark, scratch):
+    path = folder("sf0.001")
+    out = tempfile.mkdtemp(dir=scratch)
+    result = run_etl(spark, layers.air_records(spark, path), layers.traffic_runs(spark, path), out,
+                     partition_by_date=True)
+    assert any(name.startswith("date_key=") for name in os.listdir(result.gold_path))
+    expected = _multiset(layers.gold(spark, path))
+    assert _multiset(result.gold(spark)) == expected
+    table = register_table(spark, result.gold_path, database="test_db", table="gold_by_date", partitioned=True)
+    assert _multiset(table) == expected
