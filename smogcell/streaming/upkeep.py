@@ -30,13 +30,21 @@ def prepare_state(spark: SparkSession, state: GoldState, air_schema: T.StructTyp
         initialize(spark, state, spark.createDataFrame([], air_schema), spark.createDataFrame([], traffic_schema))
 
 
+def _file_stream(spark: SparkSession, schema: T.StructType, source: str, max_files: int | None) -> DataFrame:
+    """A Parquet file stream; ``max_files`` bounds the files taken into one micro-batch."""
+    reader = spark.readStream.schema(schema)
+    if max_files:
+        reader = reader.option("maxFilesPerTrigger", max_files)
+    return reader.parquet(source)
+
+
 def start_air_silver(
     spark: SparkSession, source: str, air_schema: T.StructType, traffic_schema: T.StructType,
-    state: GoldState, checkpoint: str, trigger: dict | None = None,
+    state: GoldState, checkpoint: str, trigger: dict | None = None, max_files: int | None = None,
 ) -> StreamingQuery:
     """Stream landed air records (Parquet files under ``source``) into silver air."""
     prepare_state(spark, state, air_schema, traffic_schema)
-    stream = spark.readStream.schema(air_schema).parquet(source)
+    stream = _file_stream(spark, air_schema, source, max_files)
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
         merge(batch.sparkSession, state, air_rows=batch, by_run=False)
@@ -46,11 +54,11 @@ def start_air_silver(
 
 def start_traffic_silver(
     spark: SparkSession, source: str, air_schema: T.StructType, traffic_schema: T.StructType,
-    state: GoldState, checkpoint: str, trigger: dict | None = None,
+    state: GoldState, checkpoint: str, trigger: dict | None = None, max_files: int | None = None,
 ) -> StreamingQuery:
     """Stream landed traffic documents (Parquet files under ``source``) into silver traffic."""
     prepare_state(spark, state, air_schema, traffic_schema)
-    stream = spark.readStream.schema(traffic_schema).parquet(source)
+    stream = _file_stream(spark, traffic_schema, source, max_files)
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
         merge(batch.sparkSession, state, traffic_docs=batch, by_run=False)
@@ -67,6 +75,7 @@ def start_gold(
     state: GoldState,
     checkpoint: str,
     trigger: dict | None = None,
+    max_files: int | None = None,
 ) -> StreamingQuery:
     """Stream both feeds into one query that keeps silver and gold current.
 
@@ -74,8 +83,8 @@ def start_gold(
     feeds at once and gold is never updated by two writers.
     """
     prepare_state(spark, state, air_schema, traffic_schema)
-    air = spark.readStream.schema(air_schema).parquet(air_source)
-    traffic = spark.readStream.schema(traffic_schema).parquet(traffic_source)
+    air = _file_stream(spark, air_schema, air_source, max_files)
+    traffic = _file_stream(spark, traffic_schema, traffic_source, max_files)
     both = air.select(
         F.struct(*air.columns).alias("air"), F.lit(None).cast(traffic_schema).alias("traffic")
     ).unionByName(
