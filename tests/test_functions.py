@@ -120,6 +120,7 @@ def test_traffic_validity_bounds(spark):
 
 
 def _air(spark, rows):
+    # Made-up readings for the test.
     data = [
         (str(loc), None, "London", "pm25", v, "ug/m3", (f"2024-01-01T{t}:00Z", None), (lat, lon))
         for loc, t, v, lat, lon in rows
@@ -128,6 +129,7 @@ def _air(spark, rows):
 
 
 def _traffic(spark, rows):
+    # Made-up road samples for the test.
     data = [
         (key, lat, lon, 8, f"2024-01-01T{t}:00.000000+00:00", s, f, None, None, None, "false")
         for key, lat, lon, t, s, f in rows
@@ -210,6 +212,7 @@ def test_flatten_pages_stops_after_short_page(spark):
     def page(n):
         return '{"results": [' + ",".join('{"value": %d}' % i for i in range(n)) + "]}"
 
+    # Made-up API pages for the test, including non-JSON error text.
     # Page size 2: sizes [2, 2, 1, 2] give 5 rows; [2, 0, 2] give 2 rows; a gap stops counting.
     rows = [("r1", 1, 1, page(2)), ("r1", 1, 2, page(2)), ("r1", 1, 3, page(1)), ("r1", 1, 4, page(2)),
             ("r1", 2, 1, page(2)), ("r1", 2, 2, page(0)), ("r1", 2, 3, page(2)),

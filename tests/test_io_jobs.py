@@ -60,6 +60,7 @@ def test_landing_a_new_run_leaves_earlier_files(spark, scratch):
 
 def test_empty_arrays_read_as_no_rows(spark, scratch):
     out = tempfile.mkdtemp(dir=scratch)
+    # A made-up landing document for the test.
     with open(os.path.join(out, "doc.json"), "w") as fh:
         fh.write('{"run_ts": "20240101T000000", "hour": 0, "segments": []}')
     docs = landing.read_landing(spark, out, TRAFFIC_ENVELOPE)
@@ -68,6 +69,7 @@ def test_empty_arrays_read_as_no_rows(spark, scratch):
 
 def test_location_id_integer_reads_as_text(spark, scratch):
     out = tempfile.mkdtemp(dir=scratch)
+    # A made-up landing document for the test.
     with open(os.path.join(out, "doc.json"), "w") as fh:
         fh.write('{"run_ts": "20240101T000000", "city": "X", "measurements": [{"location_id": 2950000001}]}')
     rows = cleanse.unnest_records(landing.read_landing(spark, out, AIR_ENVELOPE), "measurements").collect()

@@ -13,6 +13,7 @@ from smogcell.operators import model as M
 
 
 def _rows(n=400, seed=7, constant_rush=False):
+    # Made-up hourly traffic rows for the test.
     rng = random.Random(seed)
     out = []
     for i in range(n):
