@@ -21,6 +21,8 @@ from smogcell.functions import (
 )
 from smogcell.operators import cleanse, gold as gold_ops, quality, reports
 from smogcell.plans import layers
+from smogcell.session import job_folder, table_path
+from smogcell.sources.layers import read_layer, write_layer
 
 # --------------------------------------------------------------- column rules
 
@@ -124,14 +126,21 @@ def filter_valid_traffic(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def _published(spark: SparkSession, df: DataFrame, layer: str, table: str, folder: str) -> DataFrame:
+    """Write ``df`` as ``table`` in the layer's folder for ``folder``, replacing it; return the written rows."""
+    path = table_path(job_folder(spark, layer, folder), table)
+    write_layer(df, path)
+    return read_layer(spark, path)
+
+
 def silver_air(spark: SparkSession, folder: str) -> DataFrame:
-    """Silver air: the latest valid reading per sensor and UTC hour."""
-    return layers.silver_air(spark, folder)
+    """Silver air: the latest valid reading per sensor and UTC hour, written as Parquet."""
+    return _published(spark, layers.silver_air(spark, folder), "silver", "silver_air", folder)
 
 
 def silver_traffic(spark: SparkSession, folder: str) -> DataFrame:
-    """Silver traffic: one kept moving sample per landed cell key and UTC hour."""
-    return layers.silver_traffic(spark, folder)
+    """Silver traffic: one kept moving sample per landed cell key and UTC hour, written as Parquet."""
+    return _published(spark, layers.silver_traffic(spark, folder), "silver", "silver_traffic", folder)
 
 
 def rekey_traffic_stations(spark: SparkSession, folder: str) -> DataFrame:
@@ -160,8 +169,8 @@ def traffic_cell_hourly_all_samples(spark: SparkSession, folder: str) -> DataFra
 
 
 def gold_hourly(spark: SparkSession, folder: str) -> DataFrame:
-    """Gold: hourly air and traffic aggregates joined per grid cell."""
-    return layers.gold(spark, folder)
+    """Gold: hourly air and traffic aggregates joined per grid cell, written as Parquet."""
+    return _published(spark, layers.gold(spark, folder), "gold", "gold", folder)
 
 
 def sensor_latest_reading(spark: SparkSession, folder: str) -> DataFrame:
@@ -254,13 +263,15 @@ def cell_rush_hour_gap(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def rejected_air_rows(spark: SparkSession, folder: str) -> DataFrame:
-    """Every landed air row silver air does not keep, with the reason."""
-    return quality.rejected_air_rows(layers.air_records(spark, folder, row_identity=True))
+    """Every landed air row silver air does not keep, with the reason; written beside silver air."""
+    rejected = quality.rejected_air_rows(layers.air_records(spark, folder, row_identity=True))
+    return _published(spark, rejected, "silver", "rejected_air_rows", folder)
 
 
 def rejected_traffic_segments(spark: SparkSession, folder: str) -> DataFrame:
-    """Every landed traffic segment silver traffic does not keep, with the reason."""
-    return quality.rejected_traffic_segments(layers.traffic_runs(spark, folder, row_identity=True))
+    """Every landed traffic segment silver traffic does not keep, with the reason; written beside silver traffic."""
+    rejected = quality.rejected_traffic_segments(layers.traffic_runs(spark, folder, row_identity=True))
+    return _published(spark, rejected, "silver", "rejected_traffic_segments", folder)
 
 
 def sensor_quality_report(spark: SparkSession, folder: str) -> DataFrame:

@@ -27,7 +27,9 @@ def test_no_python_evaluation(spark, name):
 
 
 def test_dedup_reduces_before_the_shuffle(spark):
-    df = queries.silver_air(spark, folder("sf0.001"))
+    from smogcell.plans import layers
+
+    df = layers.silver_air(spark, folder("sf0.001"))
     df._jdf.queryExecution().executedPlan()
     text = df._jdf.queryExecution().sparkPlan().toString()
     assert "WindowGroupLimit" in text and "Partial" in text
