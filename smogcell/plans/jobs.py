@@ -174,7 +174,8 @@ def etl_air_traffic_gold(spark: SparkSession, folder: str) -> DataFrame:
 def register_gold_table(spark: SparkSession, folder: str) -> DataFrame:
     """Run the ETL, register gold as ``air_quality_db.aqi_traffic_hourly`` and read it through SQL."""
     result = _etl(spark, folder)
-    return register_table(spark, result.gold_path)
+    warehouse = f"{job_folder(spark, 'warehouse', 'catalog')}/air_quality_db.db"
+    return register_table(spark, result.gold_path, database_location=warehouse)
 
 
 # ------------------------------------------------------------------------ model

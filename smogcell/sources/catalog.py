@@ -25,18 +25,23 @@ def register_table(
     database: str = DEFAULT_DATABASE,
     table: str = DEFAULT_TABLE,
     partitioned: bool = False,
+    database_location: str | None = None,
 ) -> DataFrame:
     """Create the database and the external gold table over ``path`` if missing.
 
     Registering twice neither fails nor changes the table. A table that already
     exists over another folder is pointed at ``path``, so the name always answers
     with the gold just written. When gold is stored partitioned by ``date_key``,
-    every partition folder is recovered so that SQL sees all rows. Returns the
-    table as read through SQL.
+    every partition folder is recovered so that SQL sees all rows.
+    ``database_location`` places a newly created database's folder (default: the
+    session's warehouse). Returns the table as read through SQL.
     """
     db, tbl = _check_name(database), _check_name(table)
     location = path.replace("'", "\\'")
-    spark.sql(f"CREATE DATABASE IF NOT EXISTS {db}")
+    where = ""
+    if database_location:
+        where = " LOCATION '" + database_location.replace("'", "\\'") + "'"
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS {db}{where}")
     partition_clause = "PARTITIONED BY (date_key)" if partitioned else ""
     spark.sql(
         f"CREATE TABLE IF NOT EXISTS {db}.{tbl} ({GOLD_DDL}) USING parquet "
