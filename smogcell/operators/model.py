@@ -227,3 +227,99 @@ def save_model(model: LinearModel, spark: SparkSession, path: str) -> None:
 def load_model(spark: SparkSession, path: str) -> DataFrame:
     """Read a saved parameter table back, in feature order."""
     return spark.read.schema(MODEL_PARAMETERS).parquet(path).orderBy("position")
+
+
+def _solve_group(features: Sequence[str], group: str):
+    """A grouped-map function solving one group's normal equations (one summary row in, k rows out)."""
+    k = len(features)
+
+    def solve(summary):
+        import pandas as pd
+
+        row = summary.iloc[0]
+        n = int(row["_n"])
+        means = [row[f"_m{i}"] for i in range(k)]
+        devs = [row[f"_s{i}"] for i in range(k)]
+        active = [i for i in range(k) if devs[i] and devs[i] > 0]
+        names = [-1, *active]
+        xtx = np.zeros((len(names), len(names)))
+        xty = np.zeros(len(names))
+        for a, ia in enumerate(names):
+            for b, ib in enumerate(names):
+                lo, hi = sorted((ia, ib))
+                xtx[a, b] = row[f"_xx_{lo}_{hi}"]
+            xty[a] = row[f"_xy_{ia}"]
+        solution, *_ = np.linalg.lstsq(xtx, xty, rcond=None)
+        coefficients = [0.0] * k
+        for pos, i in enumerate(active):
+            coefficients[i] = float(solution[pos + 1])
+        return pd.DataFrame({
+            group: [row[group]] * k,
+            "position": list(range(1, k + 1)),
+            "feature": list(features),
+            "mean": [float(m) for m in means],
+            "scale": [float(d) if d and d > 0 else 1.0 for d in devs],
+            "coefficient": coefficients,
+            "intercept": [float(solution[0])] * k,
+            "train_rows": [n] * k,
+        })
+
+    return solve
+
+
+def fit_by_group(train: DataFrame, group: str, features: Sequence[str] = FEATURES, label: str = LABEL) -> DataFrame:
+    """Ordinary least squares per value of ``group``, each on its own standardised features.
+
+    Two grouped aggregations produce, per group, the scaler statistics and the
+    normal-equation sums of the standardised features; a grouped map then solves
+    each group's small system with NumPy. No data row leaves Spark, and a group
+    with many rows is reduced by partial aggregation before any shuffle. Returns
+    one row per (group, feature): mean, scale, coefficient, intercept, train_rows.
+    """
+    features = tuple(features)
+    k = len(features)
+    stats = train.groupBy(group).agg(
+        F.count(F.lit(1)).alias("_n"),
+        *[F.avg(f).alias(f"_m{i}") for i, f in enumerate(features)],
+        *[F.stddev_pop(f).alias(f"_s{i}") for i, f in enumerate(features)],
+    )
+    scaled = train.join(stats, group)
+    z = {
+        -1: F.lit(1.0),
+        **{
+            i: (F.col(f) - F.col(f"_m{i}"))
+            / F.when(F.col(f"_s{i}") > 0, F.col(f"_s{i}")).otherwise(F.lit(1.0))
+            for i, f in enumerate(features)
+        },
+    }
+    keys = [-1, *range(k)]
+    sums = []
+    for a in keys:
+        for b in keys:
+            if a <= b:
+                sums.append(F.sum(z[a] * z[b]).alias(f"_xx_{a}_{b}"))
+        sums.append(F.sum(z[a] * F.col(label)).alias(f"_xy_{a}"))
+    moments = [F.first("_n").alias("_n"), *[F.first(f"_m{i}").alias(f"_m{i}") for i in range(k)],
+               *[F.first(f"_s{i}").alias(f"_s{i}") for i in range(k)]]
+    summary = scaled.groupBy(group).agg(*moments, *sums)
+    schema = (
+        f"{group} string, position int, feature string, mean double, scale double, coefficient double, "
+        "intercept double, train_rows bigint"
+    )
+    return summary.groupBy(group).applyInPandas(_solve_group(features, group), schema)
+
+
+def score_by_group(df: DataFrame, params: DataFrame, group: str, features: Sequence[str] = FEATURES,
+                   output: str = "prediction") -> DataFrame:
+    """Add each row's prediction from its group's parameters (rows of groups without a model get null)."""
+    wide = params.groupBy(group).agg(
+        F.first("intercept").alias("_b0"),
+        *[F.max(F.when(F.col("feature") == f, F.struct("mean", "scale", "coefficient"))).alias(f"_p{i}")
+          for i, f in enumerate(features)],
+    )
+    joined = df.join(wide, group, "left")
+    expr = F.col("_b0")
+    for i, f in enumerate(features):
+        p = F.col(f"_p{i}")
+        expr = expr + p["coefficient"] * ((F.col(f) - p["mean"]) / p["scale"])
+    return joined.withColumn(output, expr).drop("_b0", *[f"_p{i}" for i in range(len(features))])

@@ -298,3 +298,12 @@ def closure_hours(segments: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("sampled_hours"),
         F.count(F.when(F.col("_closed"), 1)).alias("closed_hours"),
     )
+
+
+def cell_cities(silver_air: DataFrame) -> DataFrame:
+    """The city of each grid cell: the one with the most sensor-hours there, ties to the smaller name."""
+    counts = silver_air.filter(F.col("city").isNotNull()).groupBy("station_id", "city").agg(
+        F.count(F.lit(1)).alias("_n")
+    )
+    order = Window.partitionBy("station_id").orderBy(F.col("_n").desc(), F.col("city").asc())
+    return counts.withColumn("_r", F.row_number().over(order)).filter("_r = 1").select("station_id", "city")

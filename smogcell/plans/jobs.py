@@ -12,7 +12,7 @@ from datetime import datetime, timezone
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from smogcell.operators import cleanse, ingest, model as M
+from smogcell.operators import cleanse, ingest, model as M, reports
 from smogcell.plans import layers
 from smogcell.plans.etl import run_etl
 from smogcell.plans.training import run_training, split_features
@@ -278,6 +278,34 @@ def score_gold_batch(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
+def model_by_city(spark: SparkSession, folder: str) -> DataFrame:
+    """The AQI model fitted per city (a cell belongs to its main city), with hold-out error per city."""
+    gold = _gold(spark, folder)
+    cities = reports.cell_cities(layers.silver_air(spark, folder))
+    rows = cut_lineage(M.assign_split(M.engineer_features(gold)).join(cities, "station_id"))
+    train, test = rows.filter(~F.col("is_test")), rows.filter(F.col("is_test"))
+    params = cut_lineage(M.fit_by_group(train, "city"))
+    scored = M.score_by_group(test, params, "city")
+    err = F.col(M.LABEL) - F.col("prediction")
+    metrics = scored.groupBy("city").agg(
+        F.count(F.lit(1)).alias("test_rows"),
+        F.avg(F.abs(err)).alias("mae"),
+        F.sqrt(F.avg(err * err)).alias("rmse"),
+        F.sum(err * err).alias("_ss_res"),
+        (F.var_pop(M.LABEL) * F.count(F.lit(1))).alias("_ss_tot"),
+    ).select("city", "test_rows", "mae", "rmse",
+             F.when(F.col("_ss_tot") > 0, 1 - F.col("_ss_res") / F.col("_ss_tot")).alias("r2"))
+    wide = params.groupBy("city").agg(
+        F.first("train_rows").alias("train_rows"),
+        F.first("intercept").alias("intercept"),
+        *[F.max(F.when(F.col("feature") == f, F.col("coefficient"))).alias(f"coef_{f}") for f in M.FEATURES],
+    )
+    return wide.join(metrics, "city", "left").select(
+        "city", "train_rows", "intercept", *[f"coef_{f}" for f in M.FEATURES],
+        F.coalesce("test_rows", F.lit(0)).alias("test_rows"), "mae", "rmse", "r2",
+    )
+
+
 def score_traffic_samples(spark: SparkSession, folder: str) -> DataFrame:
     """Predicted hourly AQI for every silver traffic sample, also in cells without sensors."""
     model = _fitted(spark, folder)

@@ -172,3 +172,32 @@ def test_training_job_fails_clearly_without_rows(spark, scratch):
 
     with pytest.raises(M.EmptyTrainingSetError, match="empty"):
         run_training(spark, layers.gold(spark, folder("sf0.001")).limit(0), f"{scratch}/training-empty")
+
+
+def test_model_by_city_matches_numpy_per_city(spark):
+    from conftest import folder
+    from smogcell.operators import reports
+    from smogcell.plans import jobs, layers
+
+    path = folder("sf0.01")
+    cities = reports.cell_cities(layers.silver_air(spark, path))
+    rows = M.assign_split(M.engineer_features(layers.gold(spark, path))).join(cities, "station_id").toPandas()
+    got = {r["city"]: r for r in jobs.model_by_city(spark, path).collect()}
+    assert set(got) == set(rows[~rows.is_test].city)
+    for city, part in rows.groupby("city"):
+        train, test = part[~part.is_test], part[part.is_test]
+        if train.empty:
+            continue
+        x = train[list(M.FEATURES)].to_numpy()
+        mean, dev = x.mean(axis=0), x.std(axis=0)
+        active = dev > 0
+        z = (x[:, active] - mean[active]) / dev[active]
+        sol, *_ = np.linalg.lstsq(np.column_stack([np.ones(len(z)), z]), train["label"].to_numpy(), rcond=None)
+        row = got[city]
+        assert row["train_rows"] == len(train) and row["test_rows"] == len(test)
+        assert math.isclose(row["intercept"], sol[0], rel_tol=1e-6, abs_tol=1e-6)
+        if len(test):
+            xt = test[list(M.FEATURES)].to_numpy()
+            pred = sol[0] + ((xt[:, active] - mean[active]) / dev[active]) @ sol[1:]
+            rmse = math.sqrt(((test["label"].to_numpy() - pred) ** 2).mean())
+            assert math.isclose(row["rmse"], rmse, rel_tol=1e-4, abs_tol=1e-4)
