@@ -12,6 +12,7 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 
 import numpy as np
+import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -233,9 +234,7 @@ def _solve_group(features: Sequence[str], group: str):
     """A grouped-map function solving one group's normal equations (one summary row in, k rows out)."""
     k = len(features)
 
-    def solve(summary):
-        import pandas as pd
-
+    def solve(summary: pd.DataFrame) -> pd.DataFrame:
         row = summary.iloc[0]
         n = int(row["_n"])
         means = [row[f"_m{i}"] for i in range(k)]
