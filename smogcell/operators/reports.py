@@ -307,3 +307,23 @@ def cell_cities(silver_air: DataFrame) -> DataFrame:
     )
     order = Window.partitionBy("station_id").orderBy(F.col("_n").desc(), F.col("city").asc())
     return counts.withColumn("_r", F.row_number().over(order)).filter("_r = 1").select("station_id", "city")
+
+
+def sensor_offsets(silver_air: DataFrame) -> DataFrame:
+    """Per sensor: how far its PM2.5 sits from the other sensors of its cell in the same hours.
+
+    Each cell-hour is summed once (a partial aggregate), joined back to its
+    sensor-hours, and a sensor's offset in an hour is its value minus the mean of
+    the other sensors there. Hours where a sensor is alone, and the ``''`` cell of
+    readings without coordinates, do not count. ``shared_hours`` is the number of
+    hours compared and ``mean_offset`` / ``mean_abs_offset`` average over them.
+    """
+    located = silver_air.filter(F.col("station_id") != "")
+    cells = located.groupBy(*GOLD_KEYS).agg(F.sum("value").alias("_sum"), F.count(F.lit(1)).alias("_n"))
+    shared = located.join(cells.filter(F.col("_n") > 1), list(GOLD_KEYS))
+    offset = F.col("value") - (F.col("_sum") - F.col("value")) / (F.col("_n") - 1)
+    return shared.groupBy("location_id").agg(
+        F.count(F.lit(1)).alias("shared_hours"),
+        F.avg(offset).alias("mean_offset"),
+        F.avg(F.abs(offset)).alias("mean_abs_offset"),
+    )

@@ -194,6 +194,11 @@ def closure_hours(spark: SparkSession, folder: str) -> DataFrame:
     return reports.closure_hours(segments)
 
 
+def sensor_offsets(spark: SparkSession, folder: str) -> DataFrame:
+    """Per sensor: mean PM2.5 offset from the other sensors of its cell in the same hours."""
+    return reports.sensor_offsets(layers.silver_air(spark, folder))
+
+
 def sensor_hour_gaps(spark: SparkSession, folder: str) -> DataFrame:
     """Per sensor: span of valid hours and the hours without a reading."""
     return reports.sensor_hour_gaps(layers.silver_air(spark, folder))

@@ -293,6 +293,17 @@ per_hour AS (
 SELECT station_id, date_key, count(*) AS sampled_hours, count(*) FILTER (WHERE closed) AS closed_hours
 FROM per_hour GROUP BY ALL""",
 )
+SENSOR_OFFSETS_SQL = _with(
+    SILVER_AIR_CTE,
+    """, located AS (SELECT * FROM silver_air WHERE station_id <> ''),
+cells AS (SELECT station_id, date_key, hour, sum(value) AS s, count(*) AS n FROM located GROUP BY ALL),
+shared AS (
+  SELECT l.location_id, l.value - (c.s - l.value) / (c.n - 1) AS d
+  FROM located l JOIN cells c USING (station_id, date_key, hour) WHERE c.n > 1
+)
+SELECT location_id, count(*) AS shared_hours, avg(d) AS mean_offset, avg(abs(d)) AS mean_abs_offset
+FROM shared GROUP BY location_id""",
+)
 SENSOR_LATEST_READING_SQL = _with(
     SILVER_AIR_CTE,
     """SELECT location_id, measured_at_utc, value, aqi, station_id FROM silver_air
@@ -639,6 +650,7 @@ REFERENCE = {
     "city_daily_aqi": CITY_DAILY_AQI_SQL,
     "aqi_band_hours": AQI_BAND_HOURS_SQL,
     "closure_hours": CLOSURE_HOURS_SQL,
+    "sensor_offsets": SENSOR_OFFSETS_SQL,
     "derive_run_windows": DERIVE_RUN_WINDOWS_SQL,
     "select_lookback_window": SELECT_LOOKBACK_WINDOW_SQL,
     "extract_city_locations": EXTRACT_CITY_LOCATIONS_SQL,
