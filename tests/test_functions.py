@@ -245,3 +245,22 @@ def test_run_stamp_and_hour_start_are_utc(spark):
         assert (row["a"], row["b"]) == ("20260302T065131", "20260302T060000")
     finally:
         spark.conf.set("spark.sql.session.timeZone", "UTC")
+
+
+def test_sensor_offsets_against_hand_values(spark):
+    from smogcell.operators.reports import sensor_offsets
+
+    # Made-up silver rows for the test: three sensors share one cell-hour, one is alone,
+    # and one reading has no coordinates (cell '').
+    rows = [
+        ("a", "51.5_-0.1", dt.date(2024, 1, 1), 8, 10.0),
+        ("b", "51.5_-0.1", dt.date(2024, 1, 1), 8, 20.0),
+        ("c", "51.5_-0.1", dt.date(2024, 1, 1), 8, 30.0),
+        ("a", "51.5_-0.1", dt.date(2024, 1, 1), 9, 50.0),
+        ("d", "", dt.date(2024, 1, 1), 8, 99.0),
+        ("e", "", dt.date(2024, 1, 1), 8, 1.0),
+    ]
+    df = spark.createDataFrame(rows, "location_id string, station_id string, date_key date, hour int, value double")
+    got = {r["location_id"]: (r["shared_hours"], r["mean_offset"], r["mean_abs_offset"])
+           for r in sensor_offsets(df).collect()}
+    assert got == {"a": (1, -15.0, 15.0), "b": (1, 0.0, 0.0), "c": (1, 15.0, 15.0)}
