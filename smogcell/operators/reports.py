@@ -327,3 +327,22 @@ def sensor_offsets(silver_air: DataFrame) -> DataFrame:
         F.avg(offset).alias("mean_offset"),
         F.avg(F.abs(offset)).alias("mean_abs_offset"),
     )
+
+
+def gold_daily_rollup(gold: DataFrame) -> DataFrame:
+    """Per cell and UTC date: gold hours, daily AQI and traffic measures, and the rush split.
+
+    Means are unweighted over the day's gold hours; ``max_aqi`` is the day's
+    largest reading AQI and ``sensor_readings`` the day's sensor-hours.
+    """
+    rush = F.col("is_rush_hour")
+    return gold.groupBy("station_id", "date_key").agg(
+        F.count(F.lit(1)).alias("hours"),
+        F.avg("avg_aqi").alias("mean_aqi"),
+        F.max("max_aqi").alias("max_aqi"),
+        F.sum("sensor_readings").alias("sensor_readings"),
+        F.avg("avg_speed_kmph").alias("mean_speed_kmph"),
+        F.avg("avg_congestion_index").alias("mean_congestion_index"),
+        F.avg(F.when(rush, F.col("avg_aqi"))).alias("rush_mean_aqi"),
+        F.avg(F.when(~rush, F.col("avg_aqi"))).alias("non_rush_mean_aqi"),
+    )

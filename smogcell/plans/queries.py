@@ -259,6 +259,11 @@ def gold_correlations(spark: SparkSession, folder: str) -> DataFrame:
     return reports.correlation_matrix(layers.gold(spark, folder))
 
 
+def gold_daily_rollup(spark: SparkSession, folder: str) -> DataFrame:
+    """Per cell and UTC date: daily gold measures with the rush and non-rush split."""
+    return reports.gold_daily_rollup(layers.gold(spark, folder))
+
+
 def cell_rush_hour_gap(spark: SparkSession, folder: str) -> DataFrame:
     """Per cell: how much worse the air is in rush hours."""
     return reports.cell_rush_hour_gap(layers.gold(spark, folder))

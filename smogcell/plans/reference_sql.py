@@ -193,6 +193,15 @@ CONGESTION_AQI_POINTS_SQL = _with(
     HOURLY_CTE,
     "SELECT station_id, date_key, hour, avg_congestion_index, avg_aqi, is_rush_hour FROM gold",
 )
+GOLD_DAILY_ROLLUP_SQL = _with(
+    HOURLY_CTE,
+    """SELECT station_id, date_key, count(*) AS hours, avg(avg_aqi) AS mean_aqi, max(max_aqi) AS max_aqi,
+       sum(sensor_readings) AS sensor_readings, avg(avg_speed_kmph) AS mean_speed_kmph,
+       avg(avg_congestion_index) AS mean_congestion_index,
+       avg(avg_aqi) FILTER (WHERE is_rush_hour) AS rush_mean_aqi,
+       avg(avg_aqi) FILTER (WHERE NOT is_rush_hour) AS non_rush_mean_aqi
+FROM gold GROUP BY station_id, date_key""",
+)
 CELL_RUSH_HOUR_GAP_SQL = _with(
     HOURLY_CTE,
     """, per_cell AS (
@@ -651,6 +660,7 @@ REFERENCE = {
     "aqi_band_hours": AQI_BAND_HOURS_SQL,
     "closure_hours": CLOSURE_HOURS_SQL,
     "sensor_offsets": SENSOR_OFFSETS_SQL,
+    "gold_daily_rollup": GOLD_DAILY_ROLLUP_SQL,
     "derive_run_windows": DERIVE_RUN_WINDOWS_SQL,
     "select_lookback_window": SELECT_LOOKBACK_WINDOW_SQL,
     "extract_city_locations": EXTRACT_CITY_LOCATIONS_SQL,

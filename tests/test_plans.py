@@ -53,4 +53,4 @@ def test_command_line_knows_every_named_query():
     names = named_queries()
     for expected in ("silver_air", "gold_hourly", "etl_air_traffic_gold", "fit_aqi_model", "closure_hours"):
         assert expected in names
-    assert len(names) == 71
+    assert len(names) == 72
