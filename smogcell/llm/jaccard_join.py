@@ -2,11 +2,13 @@
 
 Prefix filtering finds candidates: order every set's n-grams the same way, rarest
 first; two sets that are similar enough then share an n-gram among the first few of
-each. On top of that the join uses two relations between sets:
+each. On top of that the join uses three relations between sets:
 
 * **Index skipping.** The list of sets behind one n-gram is split into blocks, by the
   sets' size class and by the position at which the n-gram stands in each. Block pairs
   that cannot hold a similar pair are never looked at.
+* **Bounds from prefixes.** What two prefixes share, and how much of each set lies beyond
+  them, bounds what the sets can share. Whole sets are only sent where that is enough.
 * **Answer skipping.** Lists that describe the same bunch of similar sets are merged
   under one leading set. Inside a bunch the n-grams common to all members are counted
   once; what two members share is that count plus what their few other n-grams share.
@@ -30,8 +32,8 @@ from smogcell.llm.components import connected_components, local_components
 from smogcell.llm.hashing import Words, mix, rolling, sorted_groups, word_blocks
 from smogcell.session import cut_lineage, table_path
 
-#: The counters: 2^20 of them, shipped between tasks in parts of 2^16.
-COUNTERS, PART = 1 << 20, 1 << 16
+#: The counters: 2^22 of them, shipped between tasks in parts of 2^18. One task counts up to 255.
+COUNTERS, PART = 1 << 22, 1 << 18
 #: N-grams and sets that are compared at a time; larger bunches are split and their parts paired.
 BUNCH_NGRAMS, BUNCH_SETS = 1 << 19, 1000
 
@@ -60,17 +62,17 @@ def _ngram_commonness(docs: DataFrame, size: int) -> np.ndarray:
         for batch in batches:
             for words in word_blocks(batch.column(0), fold_case=True):
                 held = np.concatenate([np.empty(0, np.uint64), *ngram_sets(words, size)])
-                counts += np.bincount((held >> np.uint64(44)).view(np.int64), minlength=COUNTERS).astype(np.uint32)
+                counts += np.bincount((held >> np.uint64(42)).view(np.int64), minlength=COUNTERS).astype(np.uint32)
         if counts.any():
-            parts = [x.tobytes() for x in counts.reshape(-1, PART)]
+            parts = [x.tobytes() for x in np.minimum(counts, 255).astype(np.uint8).reshape(-1, PART)]
             yield pa.RecordBatch.from_arrays([pa.array(range(len(parts)), pa.int32()), pa.array(parts)], ["part", "counts"])
 
     def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         totals = {}
         for batch in batches:
             for part, counts in zip(batch.column(0).to_pylist(), batch.column(1), strict=True):
-                more = np.frombuffer(counts.as_buffer(), np.uint32)
-                totals[part] = totals.get(part, 0) + more.astype(np.float64)
+                more = np.frombuffer(counts.as_buffer(), np.uint8)
+                totals[part] = totals.get(part, 0) + more.astype(np.float32)
         grades = [np.minimum(255, 6 * np.log2(1 + x)).astype(np.uint8).tobytes() for x in totals.values()]
         yield pa.RecordBatch.from_arrays([pa.array(list(totals), pa.int32()), pa.array(grades, pa.binary())], ["part", "grades"])
 
@@ -96,7 +98,7 @@ def _signatures(docs: DataFrame, size: int, percent: int) -> DataFrame:
                     key, prefix = _set_key(grams), None
                     if n and key not in seen:  # equal sets have equal prefixes: one is enough
                         seen.add(key)
-                        ranked = grades[(grams >> np.uint64(44)).view(np.int64)].astype(np.uint64) << np.uint64(56) | grams >> np.uint64(8)
+                        ranked = grades[(grams >> np.uint64(42)).view(np.int64)].astype(np.uint64) << np.uint64(56) | grams >> np.uint64(8)
                         length = n + (-percent * n) // 100 + 1
                         prefix = np.sort(np.partition(ranked, length - 1)[:length]).view(np.int64)
                     keys.append(key)
@@ -127,8 +129,25 @@ def _bunches(signatures: DataFrame, percent: int) -> DataFrame:
     return (blocks.withColumns({"leader": F.min("key").over(of_block), "most": F.max("key").over(of_block),
                                 "fronts": F.max("front").over(of_block)})
             .where("leader < most and fronts")
-            .groupBy("leader", "block", "key").agg(F.max("n").alias("n"))
-            .select(F.xxhash64("leader", "block").alias("leader"), "key", "n"))
+            .groupBy("leader", "key").agg(F.max("n").alias("n")))
+
+
+def _possible(sizes: np.ndarray, lengths: np.ndarray, prefixes: np.ndarray, percent: int) -> np.ndarray:
+    """Like `_connect`, for pairs that may be similar by what their prefixes say."""
+    distinct, column = np.unique(prefixes, return_inverse=True)
+    owner, last = np.repeat(np.arange(len(sizes)), lengths), column[np.cumsum(lengths) - 1]
+    shared, within = (np.zeros((len(sizes), len(sizes)), np.float32) for _ in range(2))
+    for low in range(0, len(distinct), 4096):
+        here = (column >= low) & (column < low + 4096)
+        held = np.zeros((len(sizes), min(4096, len(distinct) - low)), np.float32)
+        held[owner[here], column[here] - low] = 1
+        shared += held @ held.T
+        # How much of each set stands up to the end of the other's prefix.
+        upto = np.concatenate([np.zeros((len(sizes), 1), np.float32), np.cumsum(held, axis=1)], axis=1)
+        within += upto[:, np.clip(last - low + 1, 0, held.shape[1])]
+    rest = sizes[:, None] - within
+    return local_components(len(sizes), *np.nonzero(
+        (100 + percent) * (shared + np.minimum(rest, rest.T)) >= percent * np.add.outer(sizes, sizes)))
 
 
 def _connect(sizes: np.ndarray, grams: np.ndarray, percent: int) -> np.ndarray:
@@ -155,7 +174,19 @@ def _links(bunches: DataFrame, signatures: DataFrame, docs: DataFrame, size: int
     members = (bunches.join(parts, "leader").withColumn("part", F.pmod(F.xxhash64("key"), "parts"))
                .withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), F.col("parts") - 1)))
                .select("key", F.xxhash64("leader", F.least("part", "other"), F.greatest("part", "other")).alias("bunch")))
-    wanted = members.groupBy("key").agg(F.collect_set("bunch").alias("bunches"))
+    prefixes = signatures.where("prefix is not null").groupBy("key").agg(F.max("n").alias("n"), F.max("prefix").alias("prefix"))
+
+    def narrow(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for bunch, rows in sorted_groups(batches):
+            prefix = rows.column(3).combine_chunks()
+            roots = _possible(rows.column(2).to_numpy(), prefix.value_lengths().to_numpy(), prefix.flatten().to_numpy().view(np.uint64), percent)
+            some = np.bincount(roots, minlength=len(roots))[roots] > 1
+            if some.any():
+                part = mix(np.uint64(int(bunch) % (1 << 64)) + roots[some].astype(np.uint64)).view(np.int64)
+                yield pa.RecordBatch.from_arrays([pa.array(rows.column(1).to_numpy()[some]), pa.array(part)], ["key", "bunch"])
+
+    wanted = (members.join(prefixes, "key").select("bunch", "key", "n", "prefix").repartition("bunch").sortWithinPartitions("bunch")
+              .mapInArrow(narrow, "key long, bunch long").groupBy("key").agg(F.collect_set("bunch").alias("bunches")))
     holders = signatures.groupBy("key").agg(F.min("doc").alias("doc")).join(wanted, "key")
     texts = docs.join(holders, "doc").select("key", "text", "bunches")
 
