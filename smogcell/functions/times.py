@@ -15,8 +15,10 @@ from smogcell.functions.keys import SECONDS_PER_DAY
 AIR_TIME_PATTERN = "yyyy-MM-dd'T'HH:mm:ss'Z'"
 # Run stamp of a landing run, read as UTC: yyyyMMddTHHmmss.
 RUN_STAMP_PATTERN = "yyyyMMdd'T'HHmmss"
-_AIR_TIME_REGEX = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}Z$"
-_RUN_STAMP_REGEX = r"^[0-9]{8}T[0-9]{6}$"
+_AIR_TIME_REGEX = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}Z\z"
+_RUN_STAMP_REGEX = r"^[0-9]{8}T[0-9]{6}\z"
+# A full date, alone or with a time of day and an offset; region names and bare times are no instants.
+_ISO_REGEX = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}([T ][0-9]{2}:[0-9]{2}(:[0-9]{2}([.][0-9]+)?)?(Z|[+-][0-9]{2}(:?[0-9]{2})?)?)?\z"
 
 
 def parse_air_time(text: Column) -> Column:
@@ -31,7 +33,7 @@ def parse_air_time(text: Column) -> Column:
 
 def parse_traffic_time(text: Column) -> Column:
     """General ISO-8601 parse with offset applied and microseconds kept; junk gives null."""
-    return F.try_to_timestamp(text)
+    return F.when(text.rlike(_ISO_REGEX), F.try_to_timestamp(text))
 
 
 def parse_run_stamp(run_ts: Column) -> Column:

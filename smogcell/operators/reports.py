@@ -314,11 +314,11 @@ def sensor_offsets(silver_air: DataFrame) -> DataFrame:
 
     Each cell-hour is summed once (a partial aggregate), joined back to its
     sensor-hours, and a sensor's offset in an hour is its value minus the mean of
-    the other sensors there. Hours where a sensor is alone, and the ``''`` cell of
-    readings without coordinates, do not count. ``shared_hours`` is the number of
+    the other sensors there. Hours where a sensor is alone, and readings that lack
+    a coordinate (their key is no ``lat_lon`` pair), do not count. ``shared_hours`` is the number of
     hours compared and ``mean_offset`` / ``mean_abs_offset`` average over them.
     """
-    located = silver_air.filter(F.col("station_id") != "")
+    located = silver_air.filter(F.col("station_id").contains("_"))
     cells = located.groupBy(*GOLD_KEYS).agg(F.sum("value").alias("_sum"), F.count(F.lit(1)).alias("_n"))
     shared = located.join(cells.filter(F.col("_n") > 1), list(GOLD_KEYS))
     offset = F.col("value") - (F.col("_sum") - F.col("value")) / (F.col("_n") - 1)

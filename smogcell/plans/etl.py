@@ -63,8 +63,8 @@ def run_etl(
     ``air_records`` holds landed air records and ``traffic_runs`` landed traffic
     documents (envelope with a ``segments`` array). Records take the declared
     types. Each silver layer is computed and written once; gold is built from the
-    written silver, so the landing layer is scanned once per feed. Row counts are
-    taken with observations during the writes, without extra jobs, and written
+    written silver, so the landing layer is scanned once per feed. Rows in
+    and valid are counted by observations during the writes, and written
     as the audit table. Outputs are replaced in full. With ``partition_by_date``
     the three layers are stored partitioned by ``date_key``, so readers of a date
     range prune whole folders (register gold with ``partitioned=True`` then).
@@ -97,24 +97,28 @@ def run_etl(
     )
     write_layer(silver_traffic, paths.silver_traffic_path, parts)
 
-    silver_air_rows, air_silver = _counted(read_layer(spark, paths.silver_air_path), "air_silver")
-    silver_traffic_rows, traffic_silver = _counted(read_layer(spark, paths.silver_traffic_path), "traffic_silver")
-    gold, gold_rows = _counted(build_gold(silver_air_rows, silver_traffic_rows), "gold_rows")
-    write_layer(gold, paths.gold_path, parts)
+    silver_air_rows, silver_traffic_rows = (read_layer(spark, p) for p in (paths.silver_air_path, paths.silver_traffic_path))
+    write_layer(build_gold(silver_air_rows, silver_traffic_rows), paths.gold_path, parts)
+    # Written layers are counted from their file footers.
+    air_silver, traffic_silver = silver_air_rows.count(), silver_traffic_rows.count()
+    gold_rows = read_layer(spark, paths.gold_path).count()
 
     def n(obs: Observation) -> int:
-        return int(obs.get.get("rows", 0))
+        try:
+            return int(obs.get.get("rows", 0))
+        except AssertionError:  # Spark left the counted step out, because nothing can come through it
+            return 0
 
     audit = [
         ("air", "raw", n(air_raw)),
         ("air", "valid", n(air_valid)),
-        ("air", "silver", n(air_silver)),
-        ("air", "removed", n(air_raw) - n(air_silver)),
+        ("air", "silver", air_silver),
+        ("air", "removed", n(air_raw) - air_silver),
         ("traffic", "raw", n(traffic_raw)),
         ("traffic", "valid", n(traffic_valid)),
-        ("traffic", "silver", n(traffic_silver)),
-        ("traffic", "removed", n(traffic_raw) - n(traffic_silver)),
-        ("gold", "rows", n(gold_rows)),
+        ("traffic", "silver", traffic_silver),
+        ("traffic", "removed", n(traffic_raw) - traffic_silver),
+        ("gold", "rows", gold_rows),
         ("gold", "columns", GOLD_COLUMN_COUNT),
     ]
     write_layer(

@@ -304,7 +304,7 @@ FROM per_hour GROUP BY ALL""",
 )
 SENSOR_OFFSETS_SQL = _with(
     SILVER_AIR_CTE,
-    """, located AS (SELECT * FROM silver_air WHERE station_id <> ''),
+    """, located AS (SELECT * FROM silver_air WHERE contains(station_id, '_')),
 cells AS (SELECT station_id, date_key, hour, sum(value) AS s, count(*) AS n FROM located GROUP BY ALL),
 shared AS (
   SELECT l.location_id, l.value - (c.s - l.value) / (c.n - 1) AS d
