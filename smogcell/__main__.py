@@ -1,12 +1,16 @@
 """Command line for the batch jobs, for ``spark-submit`` or ``python -m smogcell``.
 
-    python -m smogcell etl      FEEDS OUT [--register]
+    python -m smogcell etl      FEEDS OUT [--landed] [--register]
+    python -m smogcell report   GOLD OUT
     python -m smogcell train    GOLD OUT
+    python -m smogcell score    PARAMETERS TRAFFIC OUT
     python -m smogcell refresh  FEEDS STATE [--init]
     python -m smogcell query    NAME FEEDS OUT
 
 FEEDS is a folder of landed feed tables (``air_records.parquet``,
-``traffic_runs.parquet``, ...). Outputs are Parquet under OUT or STATE.
+``traffic_runs.parquet``, ...); with ``--landed``, its folders ``air`` and ``traffic``
+hold landed JSON documents. GOLD and TRAFFIC are written gold and silver traffic,
+PARAMETERS a saved model. Outputs are Parquet under OUT or STATE.
 """
 
 from __future__ import annotations
@@ -17,10 +21,12 @@ import sys
 
 from pyspark.sql import SparkSession
 
+from smogcell.operators.model import LinearModel, load_model
+from smogcell.operators.reports import named_values
 from smogcell.plans import jobs, layers, queries
-from smogcell.plans.etl import run_etl
+from smogcell.plans.etl import landed_feeds, run_etl
 from smogcell.plans.incremental import GoldState, initialize, merge
-from smogcell.plans.training import run_training
+from smogcell.plans.training import run_training, score_traffic
 from smogcell.session import ensure_utc
 from smogcell.sources.catalog import register_table
 
@@ -44,6 +50,14 @@ def main(argv: list[str] | None = None) -> int:
     etl.add_argument("out")
     etl.add_argument("--register", action="store_true", help="register gold as air_quality_db.aqi_traffic_hourly")
     etl.add_argument("--partition-by-date", action="store_true", help="store the layers partitioned by date_key")
+    etl.add_argument("--landed", action="store_true", help="read landed JSON documents instead of feed tables")
+    report = sub.add_parser("report", help="write all reports over written gold as one table")
+    report.add_argument("gold")
+    report.add_argument("out")
+    score = sub.add_parser("score", help="predict the AQI of written silver traffic with a saved model")
+    score.add_argument("parameters")
+    score.add_argument("traffic")
+    score.add_argument("out")
     train = sub.add_parser("train", help="train, evaluate and save the AQI model from written gold")
     train.add_argument("gold")
     train.add_argument("out")
@@ -63,11 +77,19 @@ def main(argv: list[str] | None = None) -> int:
     spark = SparkSession.builder.appName(f"smogcell-{args.command}").getOrCreate()
     ensure_utc(spark)
     if args.command == "etl":
-        result = run_etl(spark, layers.air_records(spark, args.feeds), layers.traffic_runs(spark, args.feeds),
-                         args.out, partition_by_date=args.partition_by_date)
+        if args.landed:
+            air, traffic = landed_feeds(spark, f"{args.feeds}/air", f"{args.feeds}/traffic")
+        else:
+            air, traffic = layers.air_records(spark, args.feeds), layers.traffic_runs(spark, args.feeds)
+        result = run_etl(spark, air, traffic, args.out, partition_by_date=args.partition_by_date)
         if args.register:
             register_table(spark, result.gold_path, partitioned=result.partitioned)
         result.audit(spark).show(truncate=False)
+    elif args.command == "report":
+        named_values(spark.read.parquet(args.gold)).write.mode("overwrite").parquet(args.out)
+    elif args.command == "score":
+        model = LinearModel.from_frame(load_model(spark, args.parameters))
+        score_traffic(spark.read.parquet(args.traffic), model).write.mode("overwrite").parquet(args.out)
     elif args.command == "train":
         result = run_training(spark, spark.read.parquet(args.gold), args.out)
         print(f"parameters: {result.params_path}\nmetrics: {result.metrics_path}")

@@ -23,6 +23,14 @@ def cell_key(lat: Column, lon: Column, digits: int = 2) -> Column:
     )
 
 
+def cell_position(station_id: Column) -> tuple[Column, Column]:
+    """Latitude and longitude of a cell key in whole hundredths of a degree; null unless it holds two numbers."""
+    number = r"-?[0-9]{1,9}(\.[0-9]{1,9})?"
+    parts = F.when(station_id.rlike(rf"\A{number}_{number}\z"), F.split(station_id, "_"))
+    latitude, longitude = (F.round(parts[i].cast("double") * 100).cast("long") for i in range(2))
+    return latitude, longitude
+
+
 def utc_date_key(ts: Column) -> Column:
     """UTC calendar date of an instant, independent of the session time zone."""
     return F.date_from_unix_date(F.floor(F.unix_seconds(ts) / SECONDS_PER_DAY).cast("int"))

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from smogcell.functions.keys import cell_position
 from smogcell.schemas import GOLD, GOLD_KEYS
 
 
@@ -60,3 +61,22 @@ def join_hourly(air: DataFrame, traffic: DataFrame) -> DataFrame:
 def build_gold(silver_air: DataFrame, silver_traffic: DataFrame) -> DataFrame:
     """The 11-column gold table from the two silver layers."""
     return join_hourly(air_hourly(silver_air), traffic_hourly(silver_traffic))
+
+
+def neighbour_pairs(traffic_hours: DataFrame, air_hours: DataFrame) -> DataFrame:
+    """Each cell-hour of traffic with the air of the up to eight cells around it in the same hour.
+
+    ``lat_step`` and ``lon_step`` say where the air cell lies, in hundredths of a degree.
+    Every traffic cell-hour asks for its eight neighbours by position, so the join is on
+    equal keys; keys without two numbers (the hot ``''`` among them) leave before it.
+    """
+    steps = [F.struct(F.lit(i).alias("lat_step"), F.lit(j).alias("lon_step"))
+             for i in (-1, 0, 1) for j in (-1, 0, 1) if (i, j) != (0, 0)]
+    lat, lon = cell_position(F.col("station_id"))
+    asked = traffic_hours.withColumns({"_lat": lat, "_lon": lon}).filter("_lat is not null").select("*", F.inline(F.array(*steps)))
+    asked = asked.withColumns({"_lat": F.col("_lat") + F.col("lat_step"), "_lon": F.col("_lon") + F.col("lon_step")})
+    air = air_hours.withColumns({"_lat": lat, "_lon": lon}).filter("_lat is not null").withColumnRenamed("station_id", "neighbour_id")
+    return asked.join(air, ["date_key", "hour", "_lat", "_lon"]).select(
+        *GOLD_KEYS, "neighbour_id", "lat_step", "lon_step", "avg_speed_kmph", "avg_congestion_index", "is_rush_hour",
+        "avg_aqi", "avg_pm25", "sensor_readings",
+    )

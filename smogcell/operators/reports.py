@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -190,6 +191,25 @@ def correlation_matrix(df: DataFrame, cols: Sequence[str] = CORRELATION_COLUMNS)
     return stats.select(F.inline(F.array(*entries)))
 
 
+def named_values(gold: DataFrame) -> DataFrame:
+    """All reports over gold in one long table: ``report``, ``item`` (which row of it), ``measure`` and ``value``."""
+    hour, flag = F.col("hour"), F.col("is_rush_hour")
+    parts = (
+        ("rush_hour_summary", rush_hour_summary(gold), flag, ("mean_aqi", "mean_congestion")),
+        ("worst_hours", worst_hours(gold), hour, ("avg_aqi", "rank")),
+        ("hourly_profile", hourly_profile(gold), hour, ("avg_aqi", "avg_congestion_index")),
+        ("rush_hour_labelled", rush_hour_labelled(gold), F.col("label"), ("mean_aqi",)),
+        ("gold_correlations", correlation_matrix(gold), F.concat_ws("|", "x", "y"), ("r",)),
+        ("describe_gold", describe_numeric(gold), F.col("column_name"),
+         ("count", "mean", "std", "min", "q25", "q50", "q75", "max")),
+    )
+    return reduce(DataFrame.unionByName, [
+        report.select(F.lit(name).alias("report"), item.cast("string").alias("item"), F.inline(F.array(*[
+            F.struct(F.lit(m).alias("measure"), F.col(m).cast("double").alias("value")) for m in measures])))
+        for name, report, item, measures in parts
+    ])
+
+
 def cell_rush_hour_gap(gold: DataFrame) -> DataFrame:
     """Per cell: gold hours and mean AQI in and outside rush hours, and their difference."""
     rush, calm = F.col("is_rush_hour"), ~F.col("is_rush_hour")
@@ -224,11 +244,6 @@ def sensor_latest_reading(silver_air: DataFrame) -> DataFrame:
     return latest.select("location_id", "r.measured_at_utc", "r.value", "r.aqi", "r.station_id")
 
 
-def hour_start(date_key: Column, hour: Column) -> Column:
-    """The UTC instant at the start of ``hour`` on ``date_key``."""
-    return F.timestamp_seconds(F.unix_date(date_key).cast("bigint") * 86400 + hour.cast("bigint") * 3600)
-
-
 def sensor_hour_gaps(silver_air: DataFrame) -> DataFrame:
     """Per sensor: first and last valid hour, hours with a reading and whole hours without one."""
     slot = F.unix_date("date_key").cast("bigint") * 24 + F.col("hour").cast("bigint")

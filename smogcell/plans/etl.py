@@ -21,11 +21,13 @@ from smogcell.operators.cleanse import (
     parse_traffic_times,
     time_key_air,
     traffic_segments,
+    unnest_records,
     conform_air,
 )
 from smogcell.operators.gold import build_gold
-from smogcell.schemas import GOLD
+from smogcell.schemas import AIR_ENVELOPE, GOLD, TRAFFIC_ENVELOPE
 from smogcell.session import table_path
+from smogcell.sources.landing import read_landing
 from smogcell.sources.layers import read_layer, write_layer
 
 GOLD_COLUMN_COUNT = len(GOLD.fields)
@@ -46,6 +48,12 @@ class EtlResult:
         return read_layer(spark, self.audit_path)
 
 
+def landed_feeds(spark: SparkSession, air_path: str, traffic_path: str) -> tuple[DataFrame, DataFrame]:
+    """Air records and traffic documents of every run landed as JSON, as :func:`run_etl` takes them."""
+    air = unnest_records(read_landing(spark, air_path, AIR_ENVELOPE), "measurements", keep=("run_ts",))
+    return air, read_landing(spark, traffic_path, TRAFFIC_ENVELOPE)
+
+
 def _counted(df: DataFrame, name: str) -> tuple[DataFrame, Observation]:
     obs = Observation(name)
     return df.observe(obs, F.count(F.lit(1)).alias("rows")), obs

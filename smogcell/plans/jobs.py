@@ -14,18 +14,21 @@ from pyspark.sql import functions as F
 
 from smogcell.operators import cleanse, ingest, model as M, reports
 from smogcell.plans import layers
-from smogcell.plans.etl import run_etl
-from smogcell.plans.training import run_training, split_features
+from smogcell.plans.etl import EtlResult, landed_feeds, run_etl
+from smogcell.plans.training import run_training, score_traffic, split_features
 from smogcell.schemas import AIR_ENVELOPE
 from smogcell.session import cut_lineage, ensure_utc, fresh_folder, job_folder, table_path
 from smogcell.sources import landing
 from smogcell.sources.catalog import register_table
-from smogcell.sources.layers import write_layer
+from smogcell.sources.layers import publish
 from smogcell.sources.tables import read_feed
 
 # The single capture instant used to stamp one traffic sampling run.
 STAMP_CAPTURED_AT = datetime(2026, 4, 1, 8, 5, 0, 123456, tzinfo=timezone.utc)
 
+# Days of the newest gold that the model for new traffic does not see.
+HOLD_BACK_DAYS = 7
+
 
 def _feed(spark: SparkSession, folder: str, name: str) -> DataFrame:
     ensure_utc(spark)
@@ -106,55 +109,70 @@ def stamp_flow_segments(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-class NoManifestError(RuntimeError):
-    """Air pages cannot be landed without any sensor manifest row."""
+def _require_feed(df: DataFrame, name: str) -> None:
+    if df.isEmpty():
+        raise EmptyFeedError(f"feed '{name}' has no rows")
+
+
+def land_sensor_manifests(spark: SparkSession, folder: str) -> DataFrame:
+    """Land each run's sensor manifest as documents per city and run; return the sensors of all landed documents."""
+    manifests = _feed(spark, folder, "air_locations")
+    _require_feed(manifests, "locations")
+    fields = ("location_id", "name", "coordinates", "timezone_offset", "is_mobile")
+    docs = landing.land_runs(manifests, job_folder(spark, "landing-manifests", folder), "locations", ("run_ts", "city"),
+                             record_fields=fields)
+    return cleanse.unnest_records(docs, "locations", keep=("run_ts", "city")).select(
+        "run_ts", "city", "location_id", "name", F.col("coordinates.latitude").alias("latitude"),
+        F.col("coordinates.longitude").alias("longitude"), "timezone_offset", "is_mobile",
+    )
+
+
+def _landing_of(spark: SparkSession, folder: str, feed: str) -> str:
+    """The landing folder to which every run of a fetched feed is added."""
+    return job_folder(spark, f"landing-{feed}", folder)
 
 
 def land_air_measurements(spark: SparkSession, folder: str) -> DataFrame:
-    """Land air records from fetched pages and manifests as run-stamped documents; return the records."""
+    """Land air records from fetched pages and manifests as run-stamped documents; return all landed records."""
     manifests = _feed(spark, folder, "air_locations")
-    if manifests.isEmpty():
-        raise NoManifestError("no sensor manifest row: nothing to enrich air pages with")
-    records = ingest.land_air(_feed(spark, folder, "measurement_pages"), manifests)
-    out = fresh_folder(spark, "landing-air")
-    envelope = records.select(
+    _require_feed(manifests, "locations")
+    records = ingest.land_air(_feed(spark, folder, "measurement_pages"), manifests).select(
         "run_ts", "city", "location_id", "location_name", "parameter", "value", "unit",
         F.struct(F.col("date_utc").alias("utc"), F.col("date_local").alias("local")).alias("date"),
         F.struct("latitude", "longitude").alias("coordinates"),
     )
-    landing.write_landing(envelope, out, "measurements", envelope_cols=("run_ts", "city"))
-    return records
-
-
-class NoSegmentError(RuntimeError):
-    """A traffic run kept no flow segment."""
+    docs = landing.land_runs(records, _landing_of(spark, folder, "air"), "measurements", ("run_ts", "city"))
+    return cleanse.unnest_records(docs, "measurements", keep=("run_ts",)).select(
+        "run_ts", "city", "location_id", "location_name", "parameter", "value", "unit",
+        F.col("date.utc").alias("date_utc"), F.col("date.local").alias("date_local"),
+        F.col("coordinates.latitude").alias("latitude"), F.col("coordinates.longitude").alias("longitude"),
+    )
 
 
 def land_traffic_flow(spark: SparkSession, folder: str) -> DataFrame:
-    """Land kept flow responses as run-stamped traffic documents; return the segments."""
+    """Land kept flow responses as run-stamped traffic documents; return all landed segments."""
     segments = ingest.land_traffic(_feed(spark, folder, "flow_responses"))
-    if segments.isEmpty():
-        raise NoSegmentError("no flow response kept a segment")
-    landing.write_traffic_documents(segments, fresh_folder(spark, "landing-traffic"))
-    return segments
+    _require_feed(segments, "segments")
+    docs = landing.land_runs(landing.stamp_traffic_runs(segments), _landing_of(spark, folder, "traffic"), "segments")
+    landed = cleanse.unnest_records(docs, "segments")
+    return landed.withColumn("captured_at", F.col("captured_at").cast("timestamp")).select(*segments.columns)
+
+
+def _landed_air_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Documents of all air records, landed on the first call and read with the declared record types."""
+    out = job_folder(spark, "landing-records", folder)
+    landing.land_runs(_feed(spark, folder, "air_records"), out, "measurements", ("run_ts", "city"))
+    return landing.read_landing(spark, out, AIR_ENVELOPE)
 
 
 def write_landing_envelopes(spark: SparkSession, folder: str) -> DataFrame:
     """Land air records as run-stamped documents and count the records read back per run and city."""
-    records = _feed(spark, folder, "air_records")
-    out = fresh_folder(spark, "landing-envelopes")
-    landing.write_landing(records, out, "measurements", envelope_cols=("run_ts", "city"))
-    docs = landing.read_landing(spark, out, AIR_ENVELOPE)
-    return landing.landed_counts(docs, "measurements", ("run_ts", "city"))
+    return landing.landed_counts(_landed_air_documents(spark, folder), "measurements", ("run_ts", "city"))
 
 
 def read_landing_json(spark: SparkSession, folder: str) -> DataFrame:
     """Land air records as JSON documents, then read every document back with the declared schema."""
-    records = _feed(spark, folder, "air_records")
-    out = fresh_folder(spark, "landing-read")
-    landing.write_landing(records, out, "measurements", envelope_cols=("run_ts", "city"))
-    docs = landing.read_landing(spark, out, AIR_ENVELOPE)
-    return cleanse.unnest_records(docs, "measurements")
+    return cleanse.unnest_records(_landed_air_documents(spark, folder), "measurements")
 
 
 # ----------------------------------------------------------------- ETL, catalog
@@ -173,11 +191,29 @@ def etl_air_traffic_gold(spark: SparkSession, folder: str) -> DataFrame:
 
 def register_gold_table(spark: SparkSession, folder: str) -> DataFrame:
     """Run the ETL, register gold as ``air_quality_db.aqi_traffic_hourly`` and read it through SQL."""
-    result = _etl(spark, folder)
+    return _registered(spark, _etl(spark, folder))
+
+
+def _registered(spark: SparkSession, result: EtlResult) -> DataFrame:
     warehouse = f"{job_folder(spark, 'warehouse', 'catalog')}/air_quality_db.db"
     return register_table(spark, result.gold_path, database_location=warehouse)
 
 
+def run_api_to_gold(spark: SparkSession, folder: str) -> DataFrame:
+    """The whole run: land fetched air and traffic bodies, clean what all runs landed, register and return gold."""
+    land_sensor_manifests(spark, folder)
+    land_air_measurements(spark, folder)
+    land_traffic_flow(spark, folder)
+    air, traffic = landed_feeds(spark, _landing_of(spark, folder, "air"), _landing_of(spark, folder, "traffic"))
+    return _registered(spark, run_etl(spark, air, traffic, job_folder(spark, "api-to-gold", folder)))
+
+
+def report_written_gold(spark: SparkSession, folder: str) -> DataFrame:
+    """Write gold once, then all its reports from the stored table, as one table of named values."""
+    gold = publish(_gold(spark, folder), f"{job_folder(spark, 'gold', folder)}/gold")
+    return publish(reports.named_values(gold), f"{job_folder(spark, 'reports', folder)}/gold_reports")
+
+
 # ------------------------------------------------------------------------ model
 
 
@@ -273,9 +309,19 @@ def score_gold_batch(spark: SparkSession, folder: str) -> DataFrame:
     feats = M.feature_columns(F.col("avg_speed_kmph"), F.col("avg_congestion_index"), F.col("is_rush_hour"),
                               F.col("hour"))
     scored = gold.select("station_id", "date_key", "hour", "avg_aqi", model.prediction(feats).alias("predicted_aqi"))
-    path = table_path(job_folder(spark, "scoring", folder), "gold_predictions")
-    write_layer(scored, path)
-    return spark.read.parquet(path)
+    return publish(scored, f"{job_folder(spark, 'scoring', folder)}/gold_predictions")
+
+
+def score_new_traffic(spark: SparkSession, folder: str) -> DataFrame:
+    """Predict the newest week's air from its traffic, with a saved model that only older gold has trained."""
+    gold = cut_lineage(_gold(spark, folder))
+    cutoff = F.lit(gold.agg(F.date_sub(F.max("date_key"), HOLD_BACK_DAYS)).first()[0]).cast("date")
+    trained = run_training(spark, gold.filter(F.col("date_key") <= cutoff), job_folder(spark, "training-older", folder))
+    recent = layers.silver_traffic(spark, folder).filter(F.col("date_key") > cutoff)
+    predicted = score_traffic(recent, M.LinearModel.from_frame(M.load_model(spark, trained.params_path)))
+    actual = gold.select("station_id", "date_key", "hour", F.col("avg_aqi").alias("actual_aqi"))
+    return publish(predicted.join(actual, ["station_id", "date_key", "hour"], "left"),
+                   f"{job_folder(spark, 'scoring', folder)}/new_traffic_predictions")
 
 
 def model_by_city(spark: SparkSession, folder: str) -> DataFrame:
@@ -309,6 +355,4 @@ def model_by_city(spark: SparkSession, folder: str) -> DataFrame:
 def score_traffic_samples(spark: SparkSession, folder: str) -> DataFrame:
     """Predicted hourly AQI for every silver traffic sample, also in cells without sensors."""
     model = _fitted(spark, folder)
-    silver = layers.silver_traffic(spark, folder)
-    feats = M.feature_columns(F.col("currentSpeed"), F.col("congestion_index"), F.col("is_rush_hour"), F.col("hour"))
-    return silver.select("station_id", "date_key", "hour", model.prediction(feats).alias("predicted_aqi"))
+    return score_traffic(layers.silver_traffic(spark, folder), model)

@@ -21,8 +21,8 @@ from smogcell.functions import (
 )
 from smogcell.operators import cleanse, gold as gold_ops, quality, reports
 from smogcell.plans import layers
-from smogcell.session import job_folder, table_path
-from smogcell.sources.layers import read_layer, write_layer
+from smogcell.session import job_folder
+from smogcell.sources.layers import publish
 
 # --------------------------------------------------------------- column rules
 
@@ -128,9 +128,7 @@ def filter_valid_traffic(spark: SparkSession, folder: str) -> DataFrame:
 
 def _published(spark: SparkSession, df: DataFrame, layer: str, table: str, folder: str) -> DataFrame:
     """Write ``df`` as ``table`` in the layer's folder for ``folder``, replacing it; return the written rows."""
-    path = table_path(job_folder(spark, layer, folder), table)
-    write_layer(df, path)
-    return read_layer(spark, path)
+    return publish(df, f"{job_folder(spark, layer, folder)}/{table}")
 
 
 def silver_air(spark: SparkSession, folder: str) -> DataFrame:
@@ -168,6 +166,11 @@ def traffic_cell_hourly_all_samples(spark: SparkSession, folder: str) -> DataFra
     return gold_ops.traffic_hourly_all_samples(cleanse.valid_traffic(seg))
 
 
+def cell_neighbour_pairs(spark: SparkSession, folder: str) -> DataFrame:
+    """Traffic of each cell-hour beside the air of the adjacent cells: how far do congestion effects spread?"""
+    return gold_ops.neighbour_pairs(layers.traffic_cell_hourly(spark, folder), layers.air_cell_hourly(spark, folder))
+
+
 def gold_hourly(spark: SparkSession, folder: str) -> DataFrame:
     """Gold: hourly air and traffic aggregates joined per grid cell, written as Parquet."""
     return _published(spark, layers.gold(spark, folder), "gold", "gold", folder)

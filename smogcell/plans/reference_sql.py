@@ -157,6 +157,26 @@ AIR_CELL_HOURLY_SQL = _with(HOURLY_CTE, "SELECT * FROM air_hourly")
 TRAFFIC_CELL_HOURLY_SQL = _with(HOURLY_CTE, "SELECT * FROM traffic_hourly")
 GOLD_HOURLY_SQL = _with(HOURLY_CTE, "SELECT * FROM gold")
 
+_POSITION = r"regexp_full_match(station_id, '-?[0-9]+(\.[0-9]+)?_-?[0-9]+(\.[0-9]+)?')"
+CELL_NEIGHBOUR_PAIRS_SQL = _with(
+    HOURLY_CTE,
+    f"""
+, t AS (SELECT *, round(100 * TRY_CAST(split_part(station_id, '_', 1) AS DOUBLE)) AS lat,
+               round(100 * TRY_CAST(split_part(station_id, '_', 2) AS DOUBLE)) AS lon
+        FROM traffic_hourly WHERE {_POSITION}),
+a AS (SELECT *, round(100 * TRY_CAST(split_part(station_id, '_', 1) AS DOUBLE)) AS lat,
+             round(100 * TRY_CAST(split_part(station_id, '_', 2) AS DOUBLE)) AS lon
+      FROM air_hourly WHERE {_POSITION})
+SELECT t.station_id, t.date_key, t.hour, a.station_id AS neighbour_id, CAST(a.lat - t.lat AS INTEGER) AS lat_step,
+       CAST(a.lon - t.lon AS INTEGER) AS lon_step, avg_speed_kmph, avg_congestion_index, is_rush_hour,
+       avg_aqi, avg_pm25, sensor_readings
+FROM t JOIN a ON t.date_key = a.date_key AND t.hour = a.hour
+WHERE abs(a.lat - t.lat) <= 1 AND abs(a.lon - t.lon) <= 1 AND (a.lat <> t.lat OR a.lon <> t.lon)""",
+)
+LAND_SENSOR_MANIFESTS_SQL = """SELECT run_ts, city, location_id, name, coordinates.latitude AS latitude,
+       coordinates.longitude AS longitude, timezone_offset, is_mobile
+FROM air_locations"""
+
 TRAFFIC_CELL_HOURLY_ALL_SAMPLES_SQL = _with(
     VALID_TRAFFIC_CTE,
     """
@@ -623,6 +643,8 @@ SELECT 'segments', coalesce(sum(len(segments)), 0), coalesce(sum(len(segments)),
 
 # Query name -> reference SQL, for every query the SQL can state exactly.
 REFERENCE = {
+    "cell_neighbour_pairs": CELL_NEIGHBOUR_PAIRS_SQL,
+    "land_sensor_manifests": LAND_SENSOR_MANIFESTS_SQL,
     "cell_keys": CELL_KEYS_SQL,
     "time_keys": TIME_KEYS_SQL,
     "congestion_index": CONGESTION_INDEX_SQL,

@@ -31,10 +31,10 @@ def split_features(gold: DataFrame) -> tuple[DataFrame, DataFrame]:
     return rows.filter(~F.col("is_test")), rows.filter(F.col("is_test"))
 
 
-def fit_on_gold(gold: DataFrame) -> M.LinearModel:
-    """Fit the AQI model on gold's training rows."""
-    train, _ = split_features(gold)
-    return M.fit_linear_model(train)
+def score_traffic(silver_traffic: DataFrame, model: M.LinearModel) -> DataFrame:
+    """Predicted AQI of every silver traffic sample, also in cells without sensors."""
+    feats = M.feature_columns(F.col("currentSpeed"), F.col("congestion_index"), F.col("is_rush_hour"), F.col("hour"))
+    return silver_traffic.select("station_id", "date_key", "hour", model.prediction(feats).alias("predicted_aqi"))
 
 
 def score_sample(spark: SparkSession, model: M.LinearModel, sample: dict = SAMPLE_INPUT) -> float:

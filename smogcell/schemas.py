@@ -91,7 +91,6 @@ SILVER_TRAFFIC = T.StructType(
         T.StructField("is_rush_hour", T.BooleanType()),
     ]
 )
-SILVER_AIR_KEYS = ("location_id", "date_key", "hour")
 
 GOLD = T.StructType(
     [

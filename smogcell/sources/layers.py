@@ -5,6 +5,9 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from smogcell.session import path_exists
 
 
 def write_layer(df: DataFrame, path: str, partition_by: Sequence[str] = ()) -> None:
@@ -23,3 +26,26 @@ def write_layer(df: DataFrame, path: str, partition_by: Sequence[str] = ()) -> N
 def read_layer(spark: SparkSession, path: str) -> DataFrame:
     """Load a written layer lazily (column pruning and filters reach the scan)."""
     return spark.read.parquet(path)
+
+
+def publish(df: DataFrame, path: str) -> DataFrame:
+    """Write ``df`` as the new version of the table under ``path`` and return the written rows.
+
+    Two versions take turns, and a small pointer table names the current one. Whoever
+    still reads the previous version can finish; the next call but one replaces it.
+    """
+    spark = df.sparkSession
+    version = "b" if _current_version(spark, path) == "a" else "a"
+    write_layer(df, f"{path}/{version}")
+    write_layer(spark.range(1).select(F.lit(version).alias("version")), f"{path}/current")
+    return read_layer(spark, f"{path}/{version}")
+
+
+def read_published(spark: SparkSession, path: str) -> DataFrame:
+    """The current version of a table written by :func:`publish`."""
+    return read_layer(spark, f"{path}/{_current_version(spark, path)}")
+
+
+def _current_version(spark: SparkSession, path: str) -> str | None:
+    pointer = f"{path}/current"
+    return spark.read.parquet(pointer).first()["version"] if path_exists(spark, f"{pointer}/_SUCCESS") else None

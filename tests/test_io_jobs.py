@@ -156,7 +156,7 @@ def test_land_air_fails_without_any_manifest(spark, scratch):
 
     empty = spark.read.parquet(os.path.join(folder("sf0.001"), "air_locations.parquet")).limit(0)
     path = _copy_feeds(spark, scratch, {"air_locations": empty})
-    with pytest.raises(jobs.NoManifestError):
+    with pytest.raises(jobs.EmptyFeedError, match="locations"):
         jobs.land_air_measurements(spark, path)
 
 
@@ -165,7 +165,7 @@ def test_land_traffic_fails_when_no_segment_is_kept(spark, scratch):
 
     responses = spark.read.parquet(os.path.join(folder("sf0.001"), "flow_responses.parquet"))
     path = _copy_feeds(spark, scratch, {"flow_responses": responses.filter(F.col("status") >= 400)})
-    with pytest.raises(jobs.NoSegmentError):
+    with pytest.raises(jobs.EmptyFeedError, match="segments"):
         jobs.land_traffic_flow(spark, path)
 
 
@@ -176,7 +176,7 @@ def test_landed_traffic_documents_read_back(spark, scratch):
     out = tempfile.mkdtemp(dir=scratch)
     responses = spark.read.parquet(os.path.join(folder("sf0.001"), "flow_responses.parquet"))
     segments = ingest.land_traffic(responses)
-    landing.write_traffic_documents(segments, out)
+    landing.land_runs(landing.stamp_traffic_runs(segments), out, "segments")
     back = cleanse.conform_traffic(cleanse.unnest_records(landing.read_landing(spark, out, TRAFFIC_ENVELOPE),
                                                           "segments"))
     expected = cleanse.conform_traffic(segments.withColumn("captured_at", F.date_format(
