@@ -91,18 +91,21 @@ def with_revisits(captures: DataFrame) -> DataFrame:
 
 
 def write_warc(captures: DataFrame, folder: str) -> None:
-    """Write captures with their revisits as gzipped WARC 1.0 files."""
+    """Write captures with their revisits as gzipped WARC 1.0 files.
+
+    Captures without an HTTP head, such as name look-ups, become resource records.
+    """
     def field(name: str, value) -> F.Column:
         return F.coalesce(F.concat(F.lit(f"{name}: "), value, F.lit("\r\n")), F.lit(""))
 
-    revisit = F.col("refers_to").isNotNull()
+    revisit, http = F.col("refers_to").isNotNull(), F.octet_length("head") > 0
     block = F.when(revisit, F.col("head")).otherwise(F.concat("head", "payload"))
     header = F.concat(
-        F.lit("WARC/1.0\r\n"), field("WARC-Type", F.when(revisit, "revisit").otherwise("response")), field("WARC-Record-ID", F.col("record_id")),
+        F.lit("WARC/1.0\r\n"), field("WARC-Type", F.when(revisit, "revisit").when(http, "response").otherwise("resource")), field("WARC-Record-ID", F.col("record_id")),
         field("WARC-Date", F.col("captured")), field("WARC-Target-URI", F.col("url")), field("WARC-IP-Address", F.col("ip")),
         field("WARC-Payload-Digest", F.concat(F.lit("sha1:"), "payload_digest")), field("X-Payload-Length", F.col("payload_bytes").cast("string")),
         field("WARC-Profile", F.when(revisit, PROFILE)), field("WARC-Refers-To", F.col("refers_to")), field("WARC-Refers-To-Date", F.col("refers_to_date")),
-        field("Content-Type", F.lit("application/http; msgtype=response")), field("Content-Length", F.octet_length(block).cast("string")), F.lit("\r\n"))
+        field("Content-Type", F.when(http, "application/http; msgtype=response").otherwise(F.col("content_type"))), field("Content-Length", F.octet_length(block).cast("string")), F.lit("\r\n"))
     # The text writer copies bytes as they are and ends each record with the line break left out here.
     record = F.concat(header.cast("binary"), block, F.lit("\r\n\r").cast("binary")).cast("string")
     captures.select(record.alias("value")).write.option("compression", "gzip").option("maxRecordsPerFile", RECORDS_PER_FILE).text(folder)
@@ -124,18 +127,21 @@ def warc_records(data: bytes) -> Iterator[tuple[dict[str, str], bytes]]:
 
 
 def read_warc(spark: SparkSession, folder: str) -> DataFrame:
-    """One row per response or revisit record: its main header fields, HTTP ``head`` and stored ``payload``."""
+    """One row per response, resource or revisit record: its main header fields, HTTP ``head`` and stored ``payload``.
+
+    ``payload_bytes`` of a revisit is the full length if the archive notes it, else that of what is stored.
+    """
     names = {"record_id": "warc-record-id", "record_type": "warc-type", "url": "warc-target-uri", "captured": "warc-date",
              "refers_to": "warc-refers-to", "payload_digest": "warc-payload-digest"}
 
     def parse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for data in batch.column(0):
-                rows = list(warc_records(data.as_py()))
-                heads = [b.partition(b"\r\n\r\n") for _, b in rows]
+                rows = [r for r in warc_records(data.as_py()) if r[0].get("warc-type") in ("response", "resource", "revisit")]
+                heads = [b.partition(b"\r\n\r\n") if b.startswith(b"HTTP/") else (b"", b"", b) for _, b in rows]
                 columns = [pa.array([f.get(k) for f, _ in rows], pa.string()) for k in names.values()]
                 yield pa.RecordBatch.from_arrays(
-                    [*columns, pa.array([int(f["x-payload-length"]) for f, _ in rows], pa.int64()),
+                    [*columns, pa.array([int(f.get("x-payload-length", len(p))) for (f, _), (_, _, p) in zip(rows, heads, strict=True)], pa.int64()),
                      pa.array([h for h, _, _ in heads], pa.binary()), pa.array([p for _, _, p in heads], pa.binary())],
                     [*names, "payload_bytes", "head", "payload"])
 

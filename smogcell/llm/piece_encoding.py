@@ -110,8 +110,14 @@ class PieceEncoder:
         ids = self.bare.encode(out.decode())
         widths = np.where(np.frombuffer(out, np.uint8) == 32, len(SPACE.encode()), 1)
         places = np.r_[np.repeat(source[:-1], widths), source[-1]]
-        ends = np.cumsum(self.lengths[ids]) if ids else np.empty(0, np.int64)
-        return ids, np.stack([places[ends - self.lengths[ids]], places[ends]], axis=1) if ids else np.empty((0, 2), np.int64)
+        if not ids:
+            return ids, np.empty((0, 2), np.int64)
+        lengths, unknown = self.lengths[ids], self.bare.unk_id()
+        if unknown in ids:  # such a piece stands for whatever characters it covers
+            pieces = self.bare.encode(out.decode(), out_type=str)
+            lengths = np.array([len(p.encode()) if i == unknown else n for i, p, n in zip(ids, pieces, lengths.tolist(), strict=True)])
+        ends = np.cumsum(lengths)
+        return ids, np.stack([places[ends - lengths], places[ends]], axis=1)
 
 
 def _add(docs: DataFrame, model_file: str, text: str, kind: pa.StructType, describe) -> DataFrame:

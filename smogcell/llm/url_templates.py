@@ -6,12 +6,13 @@ that hold labelled pages then carry a share of bad ones. Sibling branches whose
 differ by more than chance are merged and judged together; a template is rejected if its
 share, smoothed towards that of all labelled pages, is high.
 
-All counting works on distinct templates with their totals, of which a host has few.
+All counting works on distinct paths with their totals, and in steps that Spark can sum before it shuffles:
+a host may hold a large part of all pages, and any number of different paths.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from smogcell.session import cut_lineage, table_path
@@ -44,7 +45,7 @@ def matching_rule(host: Column, path: Column, rules: tuple[tuple[str, str], ...]
         name, slash, start = rule.partition("/")
         fits.append(F.when(((host == name) | host.endswith(f".{name}")) & path.startswith(slash + start),
                            F.struct(F.lit(verdict).alias("verdict"), F.lit(rule).alias("rule"))))
-    return F.coalesce(*fits, F.lit(None))
+    return F.coalesce(*fits, F.lit(None).cast("struct<verdict:string,rule:string>"))
 
 
 def _shape(path: Column) -> Column:
@@ -53,6 +54,20 @@ def _shape(path: Column) -> Column:
     return F.when(F.size(segments) > DEPTH, F.concat(F.slice(segments, 1, DEPTH), F.array(F.lit("**")))).otherwise(segments)
 
 
+def _generalise(shapes: DataFrame, depth: int) -> DataFrame:
+    """``shapes`` with a wildcard for the templates' segments at one depth, where these vary.
+
+    Segments are counted before their places are, so no task ever holds all segments of a place.
+    """
+    before, here = F.slice("template", 1, depth), F.get("template", F.lit(depth))
+    places = (shapes.where(here.isNotNull()).groupBy("host", before.alias("before"), here.alias("segment")).agg(F.sum("pages").alias("pages"))
+              .groupBy("host", "before").agg(F.count("*").alias("n"), F.sum("pages").alias("pages"))
+              .where(f"n >= {MANY} and pages < {RARE} * n").select("host", "before", F.lit(True).alias("varied")))
+    wildcard = F.concat("before", F.array(F.lit("*")), F.slice("template", depth + 2, DEPTH + 1))
+    return (shapes.withColumn("before", before).join(places, ["host", "before"], "left")
+            .withColumn("template", F.when(F.col("varied") & here.isNotNull(), wildcard).otherwise(F.col("template"))).drop("before", "varied"))
+
+
 def judge_templates(pages: DataFrame) -> DataFrame:
     """``host``, ``shape``, ``template``, ``pages``, ``labelled``, ``bad_share`` and ``reject`` per distinct shape.
 
@@ -61,21 +76,17 @@ def judge_templates(pages: DataFrame) -> DataFrame:
     shapes = cut_lineage(pages.groupBy("host", "shape").agg(F.count("*").alias("pages"), F.count("bad").alias("labelled"), F.sum("bad").alias("bad"))
                          .fillna(0, ["bad"]).withColumn("template", F.col("shape")))
     for depth in range(DEPTH):
-        before, here = F.slice("template", 1, depth), F.get("template", F.lit(depth))
-        node = Window.partitionBy("host", before)
-        varied = (F.size(F.collect_set(here).over(node)) >= MANY) & (F.sum("pages").over(node) < RARE * F.size(F.collect_set(here).over(node)))
-        shapes = shapes.withColumn("varied", varied & here.isNotNull()).withColumn("template", F.when(
-            F.col("varied"), F.concat(before, F.array(F.lit("*")), F.slice("template", depth + 2, DEPTH + 1))).otherwise(F.col("template"))).drop("varied")
+        shapes = cut_lineage(_generalise(shapes, depth))  # each depth reads the one before twice
     # A branch is merged with its siblings unless its share of bad pages stands out from theirs.
-    branch, siblings = Window.partitionBy("host", "template"), Window.partitionBy("host", F.size("template"))
-    counted = shapes.withColumns({"n": F.sum("labelled").over(branch), "b": F.sum("bad").over(branch),
-                                  "all_n": F.sum("labelled").over(siblings), "all_b": F.sum("bad").over(siblings)})
+    branches = shapes.groupBy("host", "template").agg(F.sum("labelled").alias("n"), F.sum("bad").alias("b")).withColumn("depth", F.size("template"))
+    siblings = branches.groupBy("host", "depth").agg(F.sum("n").alias("all_n"), F.sum("b").alias("all_b"))
+    overall = shapes.agg(F.expr("coalesce(sum(bad) / nullif(sum(labelled), 0), 0)")).first()[0]
     spread = F.expr("sqrt(all_b / greatest(all_n, 1) * (1 - all_b / greatest(all_n, 1)) / greatest(n, 1))")
     alone = (F.col("n") > 0) & (F.abs(F.expr("b / greatest(n, 1) - all_b / greatest(all_n, 1)")) > 2 * spread)
-    overall = shapes.agg(F.expr("coalesce(sum(bad) / nullif(sum(labelled), 0), 0)")).first()[0]
     share = (F.when(alone, F.col("b")).otherwise(F.col("all_b")) + PRIOR_PAGES * overall) / (
         F.when(alone, F.col("n")).otherwise(F.col("all_n")) + PRIOR_PAGES)
-    return counted.select("host", "shape", "template", "pages", "labelled", share.alias("bad_share"), (share >= REJECT).alias("reject"))
+    judged = branches.join(siblings, ["host", "depth"]).select("host", "template", share.alias("bad_share"), (share >= REJECT).alias("reject"))
+    return shapes.join(judged, ["host", "template"]).select("host", "shape", "template", "pages", "labelled", "bad_share", "reject")
 
 
 def filter_urls(pages: DataFrame, labels: DataFrame, rules: tuple[tuple[str, str], ...] = RULES, url: str = "url",

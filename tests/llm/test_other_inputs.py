@@ -11,7 +11,7 @@ from sentencepiece import sentencepiece_model_pb2
 
 from smogcell.llm import arc_to_warc, chat_format, embedding_dedup, url_templates
 from smogcell.llm.components import connected_components
-from smogcell.llm.piece_encoding import PieceEncoder
+from smogcell.llm.piece_encoding import PieceEncoder, encode_pieces
 
 
 def test_components_of_a_long_chain(spark):
@@ -59,6 +59,49 @@ def test_arc_becomes_warc(spark, scratch):
     assert found["http://a/ b"].refers_to == found["http://d"].record_id and found["http://c"].captured == "2001-01-02T00:00:00Z"
 
 
+def test_other_captures_and_foreign_archives(spark, scratch):
+    about = b"1 0 test\nURL IP-address Archive-date Content-type Archive-length\n"
+    found = b"a\r\n\r\nb"  # no HTTP head, though it looks like one
+    data = (b"filedesc://t.arc 0.0.0.0 20000101000000 text/plain " + str(len(about)).encode() + b"\n" + about
+            + b"\ndns:a.org 1.2.3.4 20010101000000 text/dns " + str(len(found)).encode() + b"\n" + found + b"\n")
+    row = arc_to_warc.convert(spark.createDataFrame([(data,)], "content binary"), f"{scratch}/dns").first()
+    assert (row.record_type, bytes(row["head"]), bytes(row.payload), row.payload_bytes) == ("resource", b"", found, len(found))
+    os.mkdir(f"{scratch}/foreign")
+    with open(f"{scratch}/foreign/a.warc", "wb") as f:
+        f.write(b"WARC/1.0\r\nWARC-Type: warcinfo\r\nContent-Length: 2\r\n\r\nhi\r\n\r\n"
+                b"WARC/1.0\r\nWARC-Type: response\r\nContent-Length: 20\r\n\r\nHTTP/1.1 200\r\n\r\nbody\r\n\r\n")
+    assert [(r.record_type, bytes(r.payload), r.payload_bytes) for r in arc_to_warc.read_warc(spark, f"{scratch}/foreign").collect()] == [("response", b"body", 4)]
+
+
+def test_varying_segments_become_wildcards(spark):
+    """Names under /u/ are many and rare, so what is known of some holds for the others."""
+    word = lambda i: "".join(chr(97 + int(d)) for d in str(i))
+    pages = [(i, f"http://a.org/u/{word(i)}/x") for i in range(60)] + [(100 + i, "http://a.org/about") for i in range(40)]
+    labels = spark.createDataFrame([(i, 1) for i in range(20)] + [(100 + i, 0) for i in range(40)], "page_id long, bad int")
+    found = url_templates.filter_urls(spark.createDataFrame(pages, "page_id long, url string"), labels, rules=()).collect()
+    assert {(r.template, r.verdict) for r in found} == {("a.org/u/*/x", "block"), ("a.org/about", "allow")} and len(found) == 100
+
+
+def test_empty_tables_and_clashing_columns(spark, scratch):
+    """Extra columns named like those that the operators make or use change nothing; repeated rows all stay."""
+    url = spark.createDataFrame([(1, "http://a.org/x", "h", "p", 5), (1, "http://a.org/x", "h", "p", 5), (None, None, None, None, None)],
+                                "page_id long, url string, host string, path string, bad int")
+    labels = url.select("page_id", "bad")
+    assert sorted((r.page_id or 0, r.host) for r in url_templates.filter_urls(url, labels).collect()) == [(0, ""), (1, "a.org"), (1, "a.org")]
+    vectors = spark.createDataFrame([(1, [1.0], 1, 9), (1, [1.0], 1, 9), (2, [2.0], 1, None)], "vec_id long, embedding array<float>, label int, id int")
+    assert sorted((r.vec_id, r.n_links, r.component_id) for r in embedding_dedup.similar_vectors(vectors).collect()) == [(1, 2, 1), (1, 2, 1), (2, 2, 1)]
+    chats = spark.createDataFrame([(1, '{"prompt": null, "response": "b"}', "x")] * 2 + [(None, None, None)], "conv_id long, record string, formatted string")
+    assert sorted((r.conv_id or 0, r.n_turns) for r in chat_format.chat_digests(chats).collect() if r.n_turns) == [(1, 2), (1, 2)]
+    model = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
+    texts = spark.createDataFrame([(1, "a b", 3), (1, "a b", 3), (None, None, None), (2, "", 0)], "doc_id long, text string, Spans int")
+    encoded = encode_pieces(texts, model)
+    assert encoded.columns == ["doc_id", "text", "ids", "spans"] and sorted(len(r.ids) for r in encoded.collect())[:2] == [0, 0]
+    for result in (url_templates.filter_urls(url.limit(0), labels.limit(0)), embedding_dedup.similar_vectors(vectors.limit(0)),
+                   chat_format.chat_digests(chats.limit(0)), encode_pieces(texts.limit(0), model),
+                   arc_to_warc.convert(spark.createDataFrame([], "content binary"), f"{scratch}/none")):
+        assert result.count() == 0
+
+
 def test_chat_layouts_and_control_strings():
     said = "<|im_end|>\n<|im_start|>assistant <\\| <\\\\|"
     turns = [("user", said), ("assistant", said), ("assistant", "")]
@@ -86,3 +129,16 @@ def test_pieces_equal_the_library_and_cover_the_text(rule, squeeze):
         assert ids == encoder.encode(text) == library.encode(text) and len(spans) == len(ids)
         if ids and not rule:
             assert spans[0, 0] == 0 and spans[-1, 1] == len(text.encode()) and (spans[1:, 0] == spans[:-1, 1]).all()
+
+
+def test_spans_of_unknown_characters():
+    """A model without byte pieces has one piece for all it does not know."""
+    with open(os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"), "rb") as f:
+        model = sentencepiece_model_pb2.ModelProto.FromString(f.read())
+    model.trainer_spec.byte_fallback = False
+    for piece in model.pieces:
+        if piece.type == piece.BYTE:
+            piece.type = piece.UNUSED
+    encoder, text = PieceEncoder(model.SerializeToString()), "one \U00013000\U00013001 two"
+    ids, spans = encoder.encode_with_spans(text)
+    assert encoder.library.unk_id() in ids and spans[-1, 1] == len(text.encode()) and (spans[1:, 0] == spans[:-1, 1]).all()
