@@ -240,18 +240,12 @@ def _solve_group(features: Sequence[str], group: str):
         means = [row[f"_m{i}"] for i in range(k)]
         devs = [row[f"_s{i}"] for i in range(k)]
         active = [i for i in range(k) if devs[i] and devs[i] > 0]
-        names = [-1, *active]
-        xtx = np.zeros((len(names), len(names)))
-        xty = np.zeros(len(names))
-        for a, ia in enumerate(names):
-            for b, ib in enumerate(names):
-                lo, hi = sorted((ia, ib))
-                xtx[a, b] = row[f"_xx_{lo}_{hi}"]
-            xty[a] = row[f"_xy_{ia}"]
-        solution, *_ = np.linalg.lstsq(xtx, xty, rcond=None)
+        products = np.array([[row[f"_xx_{min(a, b)}_{max(a, b)}"] / (devs[a] * devs[b]) for b in active] for a in active])
         coefficients = [0.0] * k
-        for pos, i in enumerate(active):
-            coefficients[i] = float(solution[pos + 1])
+        if active:
+            solution, *_ = np.linalg.lstsq(products, np.array([row[f"_xy_{a}"] / devs[a] for a in active]), rcond=None)
+            for i, value in zip(active, solution, strict=True):
+                coefficients[i] = float(value)
         return pd.DataFrame({
             group: [row[group]] * k,
             "position": list(range(1, k + 1)),
@@ -259,7 +253,7 @@ def _solve_group(features: Sequence[str], group: str):
             "mean": [float(m) for m in means],
             "scale": [float(d) if d and d > 0 else 1.0 for d in devs],
             "coefficient": coefficients,
-            "intercept": [float(solution[0])] * k,
+            "intercept": [float(row["_label"])] * k,
             "train_rows": [n] * k,
         })
 
@@ -269,38 +263,21 @@ def _solve_group(features: Sequence[str], group: str):
 def fit_by_group(train: DataFrame, group: str, features: Sequence[str] = FEATURES, label: str = LABEL) -> DataFrame:
     """Ordinary least squares per value of ``group``, each on its own standardised features.
 
-    Two grouped aggregations produce, per group, the scaler statistics and the
-    normal-equation sums of the standardised features; a grouped map then solves
-    each group's small system with NumPy. No data row leaves Spark, and a group
+    One grouped aggregation gives each group's means, deviations and mean centred products;
+    a grouped map then scales these and solves each group's small system with NumPy. As the
+    scaled features have mean 0, the intercept is the mean label. No data row leaves Spark, and a group
     with many rows is reduced by partial aggregation before any shuffle. Returns
     one row per (group, feature): mean, scale, coefficient, intercept, train_rows.
     """
     features = tuple(features)
     k = len(features)
-    stats = train.groupBy(group).agg(
-        F.count(F.lit(1)).alias("_n"),
+    summary = train.groupBy(group).agg(
+        F.count(F.lit(1)).alias("_n"), F.avg(label).alias("_label"),
         *[F.avg(f).alias(f"_m{i}") for i, f in enumerate(features)],
         *[F.stddev_pop(f).alias(f"_s{i}") for i, f in enumerate(features)],
+        *[F.covar_pop(features[a], features[b]).alias(f"_xx_{a}_{b}") for a in range(k) for b in range(a, k)],
+        *[F.covar_pop(f, label).alias(f"_xy_{i}") for i, f in enumerate(features)],
     )
-    scaled = train.join(stats, group)
-    z = {
-        -1: F.lit(1.0),
-        **{
-            i: (F.col(f) - F.col(f"_m{i}"))
-            / F.when(F.col(f"_s{i}") > 0, F.col(f"_s{i}")).otherwise(F.lit(1.0))
-            for i, f in enumerate(features)
-        },
-    }
-    keys = [-1, *range(k)]
-    sums = []
-    for a in keys:
-        for b in keys:
-            if a <= b:
-                sums.append(F.sum(z[a] * z[b]).alias(f"_xx_{a}_{b}"))
-        sums.append(F.sum(z[a] * F.col(label)).alias(f"_xy_{a}"))
-    moments = [F.first("_n").alias("_n"), *[F.first(f"_m{i}").alias(f"_m{i}") for i in range(k)],
-               *[F.first(f"_s{i}").alias(f"_s{i}") for i in range(k)]]
-    summary = scaled.groupBy(group).agg(*moments, *sums)
     schema = (
         f"{group} string, position int, feature string, mean double, scale double, coefficient double, "
         "intercept double, train_rows bigint"

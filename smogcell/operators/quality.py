@@ -19,6 +19,8 @@ from smogcell.operators.cleanse import (
 AIR_REASONS = ("missing_value", "bad_time", "missing_location", "out_of_range", "superseded")
 TRAFFIC_REASONS = ("missing_station", "missing_speed", "missing_hour", "not_moving", "superseded")
 KEPT = "kept"
+#: Which landed row this is: its Parquet file and its place there.
+IDENTITY = ("_file", "_row")
 LOOKBACK_DAYS = 7
 
 
@@ -33,14 +35,8 @@ def _air_invalid_reason() -> Column:
     )
 
 
-def air_row_fates(records: DataFrame) -> DataFrame:
-    """Every landed air row with its ``fate``: ``kept`` or the first rejection reason.
-
-    ``records`` must carry the row identity ``_file``/``_row``. Of rows equal in
-    every silver column, the one of the earliest run is the kept one. Valid rows
-    not kept are ``superseded``; every row is matched to the kept rows by a join
-    on the unique row identity, so a hot sensor-hour never lands in one task.
-    """
+def _judged_air(records: DataFrame) -> DataFrame:
+    """Landed air rows with ``reason``: why they are invalid, null if they are not."""
     rows = records.select(
         "run_ts",
         F.col("location_id").alias("landed_location_id"),
@@ -49,33 +45,49 @@ def air_row_fates(records: DataFrame) -> DataFrame:
         F.col("date.utc").alias("utc_text"),
         F.col("coordinates.latitude").cast("double").alias("lat"),
         F.col("coordinates.longitude").cast("double").alias("lon"),
-        "_file", "_row",
+        *[c for c in IDENTITY if c in records.columns],
     ).withColumn("measured_at_utc", parse_air_time(F.col("utc_text")))
-    rows = rows.withColumn("_reason", _air_invalid_reason())
-    valid = rows.filter(F.col("_reason").isNull()).transform(time_key_air)
-    kept_ids = latest_per_sensor_hour(valid, provenance=True).select("_file", "_row", F.lit(True).alias("_kept"))
-    fate = F.coalesce(F.col("_reason"), F.when(F.col("_kept"), F.lit(KEPT)).otherwise(F.lit("superseded")))
-    return rows.join(kept_ids, ["_file", "_row"], "left").select(
-        "run_ts", "landed_location_id", "utc_text", "value", fate.alias("fate")
-    )
+    return rows.withColumn("reason", _air_invalid_reason())
+
+
+def _with_superseded(judged: DataFrame, kept: DataFrame, identity: list[str]) -> DataFrame:
+    """The invalid rows, and the valid ones that are not among ``kept``.
+
+    Invalid rows come straight from the filter. Valid rows are matched with the kept
+    ones by their identity, so no task ever holds a whole sensor-hour or cell-hour.
+    """
+    superseded = judged.filter(F.col("reason").isNull()).join(kept.select(*identity), identity, "left_anti")
+    return judged.filter(F.col("reason").isNotNull()).unionByName(superseded.withColumn("reason", F.lit("superseded")))
 
 
 def rejected_air_rows(records: DataFrame) -> DataFrame:
-    """Every landed air row that silver air does not keep, with the first reason that applies."""
-    fates = air_row_fates(records)
-    return fates.filter(F.col("fate") != KEPT).select(
-        "run_ts", F.col("landed_location_id").alias("location_id"), "utc_text", "value",
-        F.col("fate").alias("reason"),
-    )
+    """Every landed air row that silver air does not keep, with the first reason that applies.
+
+    ``records`` must carry the row identity ``_file``/``_row``. Of rows equal in
+    every silver column, the one of the earliest run is the kept one.
+    """
+    judged = _judged_air(records)
+    valid = judged.filter(F.col("reason").isNull()).transform(time_key_air)
+    rejected = _with_superseded(judged, latest_per_sensor_hour(valid, provenance=True), list(IDENTITY))
+    return rejected.select("run_ts", F.col("landed_location_id").alias("location_id"), "utc_text", "value", "reason")
 
 
 def sensor_quality_report(records: DataFrame) -> DataFrame:
-    """Per landed location_id (null included): rows landed, kept, and rejected per reason."""
-    fates = air_row_fates(records)
-    counts = [F.count(F.when(F.col("fate") == r, 1)).alias(r) for r in (KEPT, *AIR_REASONS)]
-    return fates.groupBy(F.col("landed_location_id").alias("location_id")).agg(
-        F.count(F.lit(1)).alias("raw"), *counts
-    ).select("location_id", "raw", *[F.col(c).cast("bigint") for c in (KEPT, *AIR_REASONS)])
+    """Per landed location_id (null included): rows landed, kept, and rejected per reason.
+
+    Silver keeps one row per sensor-hour, so kept rows are counted as distinct hours and
+    all other valid rows are superseded.
+    """
+    judged = _judged_air(records)
+    reasons = [r for r in AIR_REASONS if r != "superseded"]
+    landed = judged.groupBy(F.col("landed_location_id").alias("location_id")).agg(
+        F.count(F.lit(1)).alias("raw"), F.count_if(F.col("reason").isNull()).alias("valid"),
+        *[F.count_if(F.coalesce(F.col("reason") == r, F.lit(False))).alias(r) for r in reasons])
+    hours = judged.filter(F.col("reason").isNull()).transform(time_key_air).select("landed_location_id", "date_key", "hour").distinct()
+    silver = hours.groupBy(F.col("landed_location_id").alias("location_id")).agg(F.count(F.lit(1)).alias("silver"))
+    kept = F.coalesce("silver", F.lit(0))
+    return landed.join(silver, "location_id", "left").select(
+        "location_id", "raw", kept.alias(KEPT), *reasons, (F.col("valid") - kept).alias("superseded"))
 
 
 def _traffic_invalid_reason() -> Column:
@@ -87,45 +99,42 @@ def _traffic_invalid_reason() -> Column:
     )
 
 
-def traffic_segment_fates(traffic_runs: DataFrame) -> DataFrame:
-    """Every landed traffic segment with its ``fate``: ``kept`` or the first rejection reason.
+def rejected_traffic_segments(traffic_runs: DataFrame) -> DataFrame:
+    """Every landed segment that silver traffic does not keep, with the first reason that applies.
 
     ``traffic_runs`` must carry ``_file``/``_row``; the element position completes
     the identity. Of identical segments, the one from the earliest run is kept.
     """
-    seg = unnest_with_position(traffic_runs, "segments", keep=("run_ts", "_file", "_row"))
+    identity = [*IDENTITY, "_pos"]
+    seg = unnest_with_position(traffic_runs, "segments", keep=("run_ts", *IDENTITY))
     landed = seg.select(
-        "run_ts", "_file", "_row", "_pos",
+        "run_ts", *identity,
         F.col("captured_at").alias("landed_captured_at"),
         F.col("currentSpeed").alias("landed_current_speed"),
-        *[c for c in seg.columns if c not in ("run_ts", "_file", "_row", "_pos")],
+        *[c for c in seg.columns if c not in ("run_ts", *identity)],
     )
-    typed = conform_traffic(
-        landed, keep=("run_ts", "_file", "_row", "_pos", "landed_captured_at", "landed_current_speed")
-    ).transform(parse_traffic_times)
-    typed = typed.withColumn("_reason", _traffic_invalid_reason())
-    valid = typed.filter(F.col("_reason").isNull())
-    kept_ids = one_per_cell_hour(valid, provenance=True).select("_file", "_row", "_pos", F.lit(True).alias("_kept"))
-    fate = F.coalesce(F.col("_reason"), F.when(F.col("_kept"), F.lit(KEPT)).otherwise(F.lit("superseded")))
-    return typed.join(kept_ids, ["_file", "_row", "_pos"], "left").select(
+    judged = conform_traffic(
+        landed, keep=("run_ts", *identity, "landed_captured_at", "landed_current_speed")
+    ).transform(parse_traffic_times).withColumn("reason", _traffic_invalid_reason())
+    kept = one_per_cell_hour(judged.filter(F.col("reason").isNull()), provenance=True)
+    return _with_superseded(judged, kept, identity).select(
         "run_ts", "sample_lat", "sample_lon", F.col("landed_captured_at").alias("captured_at"), "station_id",
-        F.col("landed_current_speed").alias("currentSpeed"), fate.alias("fate"),
+        F.col("landed_current_speed").alias("currentSpeed"), "reason",
     )
 
 
-def rejected_traffic_segments(traffic_runs: DataFrame) -> DataFrame:
-    """Every landed segment that silver traffic does not keep, with the first reason that applies."""
-    fates = traffic_segment_fates(traffic_runs)
-    return fates.filter(F.col("fate") != KEPT).withColumnRenamed("fate", "reason")
-
-
 def duplicate_landings(records: DataFrame) -> DataFrame:
-    """Readings (location_id, exact time text) landed more than once, and whether copies agree."""
+    """Readings (location_id, exact time text) landed more than once, and whether copies agree.
+
+    The sets of runs and values of one reading are small, and collecting them shuffles each row
+    once; distinct counts would shuffle it three times. Adding 0
+    makes -0 and 0 one value, and as text all NaN are one.
+    """
     keyed = records.filter(F.col("location_id").isNotNull() & F.col("date.utc").isNotNull())
     groups = keyed.groupBy("location_id", F.col("date.utc").alias("utc_text")).agg(
         F.count(F.lit(1)).alias("copies"),
-        F.count_distinct("run_ts").alias("runs"),
-        F.count_distinct("value").alias("distinct_values"),
+        F.size(F.collect_set("run_ts")).cast("long").alias("runs"),
+        F.size(F.collect_set((F.col("value") + 0.0).cast("string"))).cast("long").alias("distinct_values"),
     )
     return groups.filter(F.col("copies") > 1)
 

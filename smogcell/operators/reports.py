@@ -69,19 +69,36 @@ def _long_numeric(df: DataFrame, cols: Sequence[str]) -> DataFrame:
     return df.select(F.inline(pairs)).filter(F.col("x").isNotNull())
 
 
-def exact_quantiles(long: DataFrame, probs: Sequence[float] = QUARTILES) -> DataFrame:
-    """Exact quantiles of ``x`` per ``column_name``, interpolated at rank ``(n-1)*q``.
+def value_counts(long: DataFrame) -> DataFrame:
+    """Distinct values per column and how often each occurs (``n``), range-partitioned.
 
-    Distributed selection instead of one task holding a column's values:
-    distinct values with their multiplicities are range-partitioned (and
-    checkpointed, which cuts the lineage and keeps the partitions stable); the
+    Checkpointed, which cuts the lineage and keeps the partitions (``_part``) stable.
+    """
+    counts = long.groupBy("column_name", "x").agg(F.count(F.lit(1)).alias("n"))
+    return cut_lineage(counts.repartitionByRange("column_name", "x").withColumn("_part", F.spark_partition_id()))
+
+
+def counted_moments(ranged: DataFrame) -> DataFrame:
+    """Count, mean, sample deviation, minimum and maximum per column, from its `value_counts`."""
+    n = F.sum("n")
+    first = ranged.groupBy("column_name").agg(
+        n.alias("count"), F.when(F.min("x") == F.max("x"), F.min("x")).otherwise(F.sum(F.col("x") * F.col("n")) / n).alias("mean"),
+        F.min("x").alias("min"), F.max("x").alias("max"))
+    squares = ranged.join(F.broadcast(first.select("column_name", "mean")), "column_name").groupBy("column_name").agg(
+        F.sum(F.col("n") * F.pow(F.col("x") - F.col("mean"), 2)).alias("_squares"))
+    return first.join(squares, "column_name").withColumn(
+        "std", F.when(F.col("count") >= 2, F.sqrt(F.col("_squares") / (F.col("count") - 1)))).drop("_squares")
+
+
+def exact_quantiles(ranged: DataFrame, probs: Sequence[float] = QUARTILES) -> DataFrame:
+    """Exact quantiles of ``x`` per ``column_name``, interpolated at rank ``(n-1)*q``, from `value_counts`.
+
+    Distributed selection instead of one task holding a column's values: the
     driver gets only one count per partition and column, turns them into rank
     offsets, and each range partition numbers its own values. Returns
     ``(column_name, q, value)``.
     """
-    spark = long.sparkSession
-    counts = long.groupBy("column_name", "x").agg(F.count(F.lit(1)).alias("n"))
-    ranged = cut_lineage(counts.repartitionByRange("column_name", "x").withColumn("_part", F.spark_partition_id()))
+    spark = ranged.sparkSession
     sizes = ranged.groupBy("_part", "column_name").agg(F.sum("n").alias("n")).collect()
     offsets, totals = [], {}
     for row in sorted(sizes, key=lambda r: (r["column_name"], r["_part"])):
@@ -132,25 +149,19 @@ def describe_numeric(df: DataFrame, cols: Sequence[str] = GOLD_NUMERIC_COLUMNS,
     gets its row, with count 0.
     """
     long = _long_numeric(df, cols)
-    moments = [
-        F.count("x").alias("count"),
-        F.avg("x").alias("mean"),
-        F.stddev_samp("x").alias("std"),
-        F.min("x").alias("min"),
-        F.max("x").alias("max"),
-    ]
     if exact:
-        # Both the moments and the selection read the stacked values: compute them once.
-        long = cut_lineage(long)
-        stats = long.groupBy("column_name").agg(*moments)
-        quant = exact_quantiles(long).groupBy("column_name").agg(
+        # Moments and quartiles share one table of distinct values, so ``df`` is computed once.
+        ranged = value_counts(long)
+        stats = counted_moments(ranged)
+        quant = exact_quantiles(ranged).groupBy("column_name").agg(
             *[F.max(F.when(F.col("q") == q, F.col("value"))).alias(f"_q{i}") for i, q in enumerate(QUARTILES)]
         )
         stats = stats.join(quant, "column_name", "left")
     else:
         levels = F.array(*[F.lit(q) for q in QUARTILES])
         stats = long.groupBy("column_name").agg(
-            *moments, F.percentile_approx("x", levels, accuracy).alias("_q")
+            F.count("x").alias("count"), F.avg("x").alias("mean"), F.stddev_samp("x").alias("std"),
+            F.min("x").alias("min"), F.max("x").alias("max"), F.percentile_approx("x", levels, accuracy).alias("_q")
         ).select("*", *[F.col("_q")[i].alias(f"_q{i}") for i in range(len(QUARTILES))])
     names = df.sparkSession.createDataFrame([(c,) for c in cols], "column_name string")
     return names.join(F.broadcast(stats), "column_name", "left").select(
@@ -166,7 +177,7 @@ def describe_numeric(df: DataFrame, cols: Sequence[str] = GOLD_NUMERIC_COLUMNS,
     )
 
 
-def _pair_correlation(x: Column, y: Column) -> Column:
+def pair_correlation(x: Column, y: Column) -> Column:
     """Pearson r over rows where both are present; null when undefined."""
     both = x.isNotNull() & y.isNotNull() & ~F.isnan(x) & ~F.isnan(y)
     xs, ys = F.when(both, x), F.when(both, y)
@@ -182,7 +193,7 @@ def correlation_matrix(df: DataFrame, cols: Sequence[str] = CORRELATION_COLUMNS)
     """
     casted = {c: F.col(c).cast("double") for c in cols}
     pairs = [(a, b) for i, a in enumerate(cols) for b in cols[i:]]
-    stats = df.agg(*[_pair_correlation(casted[a], casted[b]).alias(f"p{i}") for i, (a, b) in enumerate(pairs)])
+    stats = df.agg(*[pair_correlation(casted[a], casted[b]).alias(f"p{i}") for i, (a, b) in enumerate(pairs)])
     entries = []
     for i, (a, b) in enumerate(pairs):
         entries.append(F.struct(F.lit(a).alias("x"), F.lit(b).alias("y"), F.col(f"p{i}").alias("r")))

@@ -6,7 +6,9 @@ Each function takes ``(spark, folder)``, reads the feeds it needs from
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from smogcell.functions import (
@@ -19,10 +21,12 @@ from smogcell.functions import (
     utc_date_key,
     utc_hour,
 )
-from smogcell.operators import cleanse, gold as gold_ops, quality, reports
+from smogcell.operators import cleanse, gold as gold_ops, quality, reports, timing
 from smogcell.plans import layers
+from smogcell.schemas import GOLD, GOLD_KEYS
 from smogcell.session import job_folder
 from smogcell.sources.layers import publish
+from smogcell.sources.tables import read_feed
 
 # --------------------------------------------------------------- column rules
 
@@ -289,7 +293,7 @@ def rejected_traffic_segments(spark: SparkSession, folder: str) -> DataFrame:
 
 def sensor_quality_report(spark: SparkSession, folder: str) -> DataFrame:
     """Per landed sensor id: rows kept and rejected per reason."""
-    return quality.sensor_quality_report(layers.air_records(spark, folder, row_identity=True))
+    return quality.sensor_quality_report(layers.air_records(spark, folder))
 
 
 def duplicate_landings(spark: SparkSession, folder: str) -> DataFrame:
@@ -303,35 +307,44 @@ def late_landings(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def row_audit(spark: SparkSession, folder: str) -> DataFrame:
-    """Rows at each ETL stage per feed, as one lazy union of counts."""
-    records = layers.air_records(spark, folder)
-    flat = records.transform(cleanse.flatten_readings).transform(cleanse.parse_air_times)
-    segments = cleanse.traffic_segments(layers.traffic_runs(spark, folder))
-    valid_seg = segments.transform(cleanse.parse_traffic_times).transform(cleanse.filter_valid_traffic)
-    silver_a = layers.silver_air(spark, folder)
-    silver_t = layers.silver_traffic(spark, folder)
-
-    def count(df: DataFrame, feed: str, stage: str) -> DataFrame:
-        return df.agg(F.count(F.lit(1)).alias("rows")).select(
-            F.lit(feed).alias("feed"), F.lit(stage).alias("stage"), "rows"
-        )
-
-    raw_a, silver_ac = count(records, "air", "raw"), count(silver_a, "air", "silver")
-    raw_t, silver_tc = count(segments, "traffic", "raw"), count(silver_t, "traffic", "silver")
-
-    def removed(raw: DataFrame, silver: DataFrame, feed: str) -> DataFrame:
-        return raw.alias("r").join(silver.alias("s"), "feed").select(
-            F.lit(feed).alias("feed"), F.lit("removed").alias("stage"), (F.col("r.rows") - F.col("s.rows")).alias("rows")
-        )
-
-    parts = [
-        raw_a, count(flat.transform(cleanse.filter_valid_air), "air", "valid"), silver_ac,
-        removed(raw_a, silver_ac, "air"),
-        raw_t, count(valid_seg, "traffic", "valid"), silver_tc, removed(raw_t, silver_tc, "traffic"),
-        count(layers.gold(spark, folder), "gold", "rows"),
-        spark.createDataFrame([("gold", "columns", 11)], "feed string, stage string, rows bigint"),
-    ]
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out.select("feed", "stage", F.col("rows").cast("bigint"))
+    """Rows at each ETL stage per feed.
+
+    One pass counts a feed's landed and valid rows. Silver and gold rows are sums over the
+    hourly aggregates of both feeds, which are joined once.
+    """
+    flat = layers.air_records(spark, folder).transform(cleanse.flatten_readings).transform(cleanse.parse_air_times)
+    segments = cleanse.traffic_segments(layers.traffic_runs(spark, folder)).transform(cleanse.parse_traffic_times)
+
+    def stages(*counts: tuple[str, str, str]) -> Column:
+        return F.inline(F.array(*[F.struct(F.lit(feed).alias("feed"), F.lit(stage).alias("stage"), F.expr(rows).alias("rows"))
+                                  for feed, stage, rows in counts]))
+
+    def landed(rows: DataFrame, valid: Column, feed: str) -> DataFrame:
+        counted = rows.agg(F.count(F.lit(1)).alias("raw"), F.count_if(F.coalesce(valid, F.lit(False))).alias("valid"))
+        return counted.select(stages((feed, "raw", "raw"), (feed, "valid", "valid"), (feed, "removed", "raw")))
+
+    hours = layers.air_cell_hourly(spark, folder).join(layers.traffic_cell_hourly(spark, folder), list(GOLD_KEYS), "full")
+    kept = hours.agg(F.coalesce(F.sum("sensor_readings"), F.lit(0)).alias("air"), F.coalesce(F.sum("traffic_samples"), F.lit(0)).alias("traffic"),
+                     F.count_if(F.col("sensor_readings").isNotNull() & F.col("traffic_samples").isNotNull()).alias("gold"))
+    parts = (landed(flat, cleanse.valid_air_condition(), "air"), landed(segments, cleanse.valid_traffic_condition(), "traffic"),
+             kept.select(stages(("air", "silver", "air"), ("air", "removed", "-air"), ("traffic", "silver", "traffic"),
+                                ("traffic", "removed", "-traffic"), ("gold", "rows", "gold"), ("gold", "columns", f"{len(GOLD.fields)}L"))))
+    return reduce(DataFrame.union, parts).groupBy("feed", "stage").agg(F.sum("rows").alias("rows"))
+
+
+# -------------------------------------------------------------- air over time
+
+
+def city_local_hours(spark: SparkSession, folder: str) -> DataFrame:
+    """Air and traffic by local hour of day in each monitored city: rush hours follow local time."""
+    return timing.city_local_hours(layers.silver_air(spark, folder), layers.silver_traffic(spark, folder), read_feed(spark, folder, "city_boxes"))
+
+
+def congestion_lag_effect(spark: SparkSession, folder: str) -> DataFrame:
+    """How long after congestion the air of a cell gets worse: correlations at delays of 0 to 12 hours."""
+    return timing.congestion_lag_effect(layers.air_cell_hourly(spark, folder), layers.traffic_cell_hourly(spark, folder))
+
+
+def polluted_spells(spark: SparkSession, folder: str) -> DataFrame:
+    """Every spell of consecutive hours with bad air in a cell, its peak, and the traffic during it."""
+    return timing.polluted_spells(layers.air_cell_hourly(spark, folder), layers.traffic_cell_hourly(spark, folder))

@@ -641,8 +641,58 @@ UNION ALL
 SELECT 'segments', coalesce(sum(len(segments)), 0), coalesce(sum(len(segments)), 0) > 0 FROM traffic_runs"""
 
 
+_OFFSET_MINUTES = """CASE WHEN utc_offset[1] = '-' THEN -1 ELSE 1 END
+  * (CAST(utc_offset[2:3] AS INTEGER) * 60 + CAST(utc_offset[5:6] AS INTEGER))"""
+CITY_LOCAL_HOURS_SQL = _with(
+    f"""{HOURLY_CTE},
+boxes AS (
+  SELECT box_id, city, {_OFFSET_MINUTES} AS minutes,
+         {", ".join(f"CAST(trim(split_part(bbox, ',', {i})) AS DOUBLE) AS {c}" for i, c in enumerate(("west", "south", "east", "north"), 1))}
+  FROM city_boxes
+),
+measured AS (
+  SELECT lat, lon, measured_at_utc AS t, aqi, NULL AS congestion, 1 AS air FROM silver_air
+  UNION ALL SELECT sample_lat, sample_lon, captured_at, NULL, congestion_index, 0 FROM silver_traffic WHERE captured_at IS NOT NULL
+),
+placed AS (
+  SELECT box_id, city, CAST(hour(t + to_minutes(minutes)) AS INTEGER) AS local_hour, aqi, congestion, air
+  FROM measured JOIN boxes ON lat BETWEEN south AND north AND lon BETWEEN west AND east
+)""",
+    f"""SELECT box_id, city, local_hour, {_rush('local_hour')} AS is_rush_hour, avg(aqi) AS mean_aqi, sum(air) AS sensor_hours,
+       avg(congestion) AS mean_congestion, sum(1 - air) AS traffic_samples
+FROM placed GROUP BY ALL""",
+)
+CONGESTION_LAG_EFFECT_SQL = _with(
+    f"""{HOURLY_CTE},
+pairs AS (
+  SELECT k AS lag_hours, t.avg_congestion_index AS x, a.avg_aqi AS y
+  FROM traffic_hourly t, range(13) AS lags(k), air_hourly a
+  WHERE a.station_id = t.station_id AND a.date_key + to_hours(a.hour) = t.date_key + to_hours(t.hour) + to_hours(k)
+)""",
+    """SELECT CAST(k AS INTEGER) AS lag_hours, count(x) AS pairs,
+       CASE WHEN count(x) >= 2 AND stddev_samp(x) > 0 AND stddev_samp(y) > 0
+            THEN covar_samp(x, y) / (stddev_samp(x) * stddev_samp(y)) END AS r
+FROM range(13) AS lags(k) LEFT JOIN pairs ON k = lag_hours GROUP BY k""",
+)
+POLLUTED_SPELLS_SQL = _with(
+    f"""{HOURLY_CTE},
+bad AS (
+  SELECT *, date_key + to_hours(hour) AS t FROM air_hourly WHERE {_POSITION} AND round(avg_aqi, 6) > 100
+),
+numbered AS (
+  SELECT *, t - to_hours(CAST(row_number() OVER (PARTITION BY station_id ORDER BY t) AS INTEGER)) AS spell FROM bad
+)""",
+    """SELECT n.station_id, min(t) AS first_hour, max(t) AS last_hour, count(*) AS hours, avg(avg_aqi) AS mean_aqi,
+       max(max_aqi) AS peak_aqi, count(h.station_id) AS traffic_hours, avg(h.avg_congestion_index) AS mean_congestion
+FROM numbered n LEFT JOIN traffic_hourly h ON n.station_id = h.station_id AND n.date_key = h.date_key AND n.hour = h.hour
+GROUP BY n.station_id, spell""",
+)
+
 # Query name -> reference SQL, for every query the SQL can state exactly.
 REFERENCE = {
+    "city_local_hours": CITY_LOCAL_HOURS_SQL,
+    "congestion_lag_effect": CONGESTION_LAG_EFFECT_SQL,
+    "polluted_spells": POLLUTED_SPELLS_SQL,
     "cell_neighbour_pairs": CELL_NEIGHBOUR_PAIRS_SQL,
     "land_sensor_manifests": LAND_SENSOR_MANIFESTS_SQL,
     "cell_keys": CELL_KEYS_SQL,

@@ -37,6 +37,10 @@ def _norm(v):
     return v
 
 
+def _same(a, b):
+    return _norm(a) == _norm(b) or (isinstance(a, float) and isinstance(b, float) and math.isclose(a, b, rel_tol=FLOAT_TOLERANCE))
+
+
 def normalise_rows(rows, columns):
     return Counter(tuple(_norm(r[c]) for c in columns) for r in rows)
 
@@ -57,6 +61,19 @@ def diff(spark_df, con, sql, columns=None):
     cols = columns or spark_df.columns
     assert [c.lower() for c in d_cols] == [c.lower() for c in cols], (d_cols, cols)
     d_rows = [{c: r[dc] for c, dc in zip(cols, d_cols)} for r in d_rows]
-    s = normalise_rows(spark_rows(spark_df), cols)
-    d = normalise_rows(d_rows, cols)
-    return d - s, s - d
+    s_rows = spark_rows(spark_df)
+    s, d = normalise_rows(s_rows, cols), normalise_rows(d_rows, cols)
+    missing, extra = d - s, s - d
+    if not missing or not extra:
+        return missing, extra
+    # Equal values on the edge between two roundings may have gone to either side.
+    ours, theirs = ([[r[c] for c in cols] for r in rows if tuple(_norm(r[c]) for c in cols) in left]
+                    for rows, left in ((s_rows, extra), (d_rows, missing)))
+    for a in ours:
+        for b in theirs:
+            if all(map(_same, a, b)):
+                extra -= Counter([tuple(map(_norm, a))])
+                missing -= Counter([tuple(map(_norm, b))])
+                theirs.remove(b)
+                break
+    return missing, extra

@@ -201,3 +201,16 @@ def test_model_by_city_matches_numpy_per_city(spark):
             pred = sol[0] + ((xt[:, active] - mean[active]) / dev[active]) @ sol[1:]
             rmse = math.sqrt(((test["label"].to_numpy() - pred) ** 2).mean())
             assert math.isclose(row["rmse"], rmse, rel_tol=1e-4, abs_tol=1e-4)
+
+
+def test_models_per_group_match_numpy(spark):
+    """One group has a feature that never changes, which gets no weight."""
+    rng = np.random.default_rng(3)
+    rows = [(g, float(a), float(b if g == "x" else 2), float(3 * a - b + e + 7)) for g in "xy" for a, b, e in rng.normal(size=(40, 3))]
+    found = M.fit_by_group(spark.createDataFrame(rows, "g string, a double, b double, y double"), "g", ("a", "b"), "y").collect()
+    for g in "xy":
+        a, b, y = np.array([r[1:] for r in rows if r[0] == g]).T
+        scaled = [(v - v.mean()) / (v.std() or 1) for v in (a, b)]
+        expected, *_ = np.linalg.lstsq(np.stack([np.ones(40), *scaled], axis=1), y, rcond=None)
+        own = {r.feature: r for r in found if r.g == g}
+        assert np.allclose([own["a"].intercept, own["a"].coefficient, own["b"].coefficient], expected) and own["a"].train_rows == 40

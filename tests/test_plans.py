@@ -6,6 +6,7 @@ import pytest
 
 from conftest import folder
 from smogcell.plans import jobs, queries
+from smogcell.plans.reference_sql import REFERENCE
 
 PYTHON_NODES = ("BatchEvalPython", "ArrowEvalPython", "FlatMapGroupsInPandas", "MapInPandas", "PythonUDF")
 
@@ -53,4 +54,4 @@ def test_command_line_knows_every_named_query():
     names = named_queries()
     for expected in ("silver_air", "gold_hourly", "etl_air_traffic_gold", "fit_aqi_model", "closure_hours"):
         assert expected in names
-    assert len(names) == 72
+    assert set(REFERENCE) <= set(names)
