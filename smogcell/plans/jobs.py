@@ -159,9 +159,9 @@ def land_traffic_flow(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _landed_air_documents(spark: SparkSession, folder: str) -> DataFrame:
-    """Documents of all air records, landed on the first call and read with the declared record types."""
-    out = job_folder(spark, "landing-records", folder)
-    landing.land_runs(_feed(spark, folder, "air_records"), out, "measurements", ("run_ts", "city"))
+    """Documents of all air records, landed in a new folder and read with the declared record types."""
+    out = fresh_folder(spark, "landing-records")
+    landing.write_landing(_feed(spark, folder, "air_records"), out, "measurements", ("run_ts", "city"))
     return landing.read_landing(spark, out, AIR_ENVELOPE)
 
 

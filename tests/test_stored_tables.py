@@ -37,6 +37,34 @@ def test_landing_a_run_again_adds_nothing(spark, scratch):
     assert sorted(x for d in docs.collect() for x in [i.x for i in d["items"]]) == [1, 2, 3]
 
 
+def test_late_records_join_their_landed_run(spark, scratch):
+    # Made-up runs; the second batch holds the first, a third copy of one record and records that came late.
+    schema = "run_ts string, city string, x double, at struct<day string, n int>"
+    run, first = "20260310T000000", [(None, 1.5, None), (None, 1.5, None), ("Testville", float("nan"), ("a", None)), ("Testville", -0.0, (None, None))]
+    second = [*first, (None, 1.5, None), ("Testville", 7.25, ("a", 1)), (None, None, None)]
+    for batch in (first, second, second, second[-2:]):
+        docs = landing.land_runs(spark.createDataFrame([(run, *r) for r in batch], schema), f"{scratch}/late", "items", ("run_ts", "city"))
+        landed = sorted(str((d.city, i.x)) for d in docs.collect() for i in d["items"])
+        assert landed == sorted(str(r[:2]) for r in (first if batch is first else second))
+
+
+def test_flow_responses_of_a_landed_hour_are_landed(spark, scratch):
+    path, tables = folder("sf0.001"), f"{scratch}/growing"
+    responses = spark.read.parquet(f"{path}/flow_responses.parquet")
+    responses.where("pmod(xxhash64(*), 2) = 0").write.parquet(f"{tables}/flow_responses.parquet")
+    before = jobs.land_traffic_flow(spark, tables).count()
+    responses.where("pmod(xxhash64(*), 2) = 1").write.mode("append").parquet(f"{tables}/flow_responses.parquet")
+    after = _rows(jobs.land_traffic_flow(spark, tables))
+    assert 0 < before < len(after) and after == _rows(jobs.land_traffic_flow(spark, path))
+
+
+def test_envelopes_follow_a_table_that_grows(spark, scratch):
+    tables, records = f"{scratch}/envelopes", layers.air_records(spark, folder("sf0.001"))
+    for n in (1, 2):
+        records.limit(50).write.mode("append").parquet(f"{tables}/air_records.parquet")
+        assert jobs.read_landing_json(spark, tables).count() == 50 * n
+
+
 @pytest.mark.parametrize("name", ["sf0.001", "odd"])
 def test_gold_of_landed_documents_is_that_of_the_bodies(spark, name):
     path = folder(name)
