@@ -20,8 +20,6 @@ from smogcell.session import cut_lineage, table_path
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 #: Verdict and rule: a host with all its subdomains, and the start of the path.
 RULES = (("allow", "com/"), ("block", "example.com/en/"), ("allow", "www.example.com/en/"), ("block", "net/es/"), ("block", "net/fr/"))
-#: Segments that take part in a template; what follows them is one wildcard.
-DEPTH = 4
 #: A place varies if it has at least so many segments, seen fewer than so many times on average.
 MANY, RARE = 20, 5
 #: Weight of the overall share of bad pages, in pages, and the share from which a template is rejected.
@@ -49,9 +47,15 @@ def matching_rule(host: Column, path: Column, rules: tuple[tuple[str, str], ...]
 
 
 def _shape(path: Column) -> Column:
-    """A path's segments with digits as wildcards, the deep ones as one."""
-    segments = F.transform(F.array_remove(F.split(path, "/"), ""), lambda s: F.regexp_replace(s, "[0-9]+", "*"))
-    return F.when(F.size(segments) > DEPTH, F.concat(F.slice(segments, 1, DEPTH), F.array(F.lit("**")))).otherwise(segments)
+    """A path's segments with digits as wildcards."""
+    return F.transform(F.array_remove(F.split(path, "/"), ""), lambda s: F.regexp_replace(s, "[0-9]+", "*"))
+
+
+def _varied_depths(shapes: DataFrame) -> list[int]:
+    """The depths at which some host has many different segments; at no other can a place vary."""
+    segments = shapes.select("host", F.posexplode("shape").alias("depth", "segment")).distinct()
+    found = segments.groupBy("host", "depth").count().where(f"count >= {MANY}").select("depth").distinct()
+    return sorted(row.depth for row in found.collect())
 
 
 def _generalise(shapes: DataFrame, depth: int) -> DataFrame:
@@ -63,7 +67,7 @@ def _generalise(shapes: DataFrame, depth: int) -> DataFrame:
     places = (shapes.where(here.isNotNull()).groupBy("host", before.alias("before"), here.alias("segment")).agg(F.sum("pages").alias("pages"))
               .groupBy("host", "before").agg(F.count("*").alias("n"), F.sum("pages").alias("pages"))
               .where(f"n >= {MANY} and pages < {RARE} * n").select("host", "before", F.lit(True).alias("varied")))
-    wildcard = F.concat("before", F.array(F.lit("*")), F.slice("template", depth + 2, DEPTH + 1))
+    wildcard = F.concat("before", F.array(F.lit("*")), F.slice("template", depth + 2, F.size("template")))
     return (shapes.withColumn("before", before).join(places, ["host", "before"], "left")
             .withColumn("template", F.when(F.col("varied") & here.isNotNull(), wildcard).otherwise(F.col("template"))).drop("before", "varied"))
 
@@ -75,7 +79,7 @@ def judge_templates(pages: DataFrame) -> DataFrame:
     """
     shapes = cut_lineage(pages.groupBy("host", "shape").agg(F.count("*").alias("pages"), F.count("bad").alias("labelled"), F.sum("bad").alias("bad"))
                          .fillna(0, ["bad"]).withColumn("template", F.col("shape")))
-    for depth in range(DEPTH):
+    for depth in _varied_depths(shapes):
         shapes = cut_lineage(_generalise(shapes, depth))  # each depth reads the one before twice
     # A branch is merged with its siblings unless its share of bad pages stands out from theirs.
     branches = shapes.groupBy("host", "template").agg(F.sum("labelled").alias("n"), F.sum("bad").alias("b")).withColumn("depth", F.size("template"))

@@ -82,6 +82,14 @@ def test_varying_segments_become_wildcards(spark):
     assert {(r.template, r.verdict) for r in found} == {("a.org/u/*/x", "block"), ("a.org/about", "allow")} and len(found) == 100
 
 
+def test_deep_branches_have_templates_of_their_own(spark):
+    word = lambda i: "".join(chr(97 + int(d)) for d in str(i))
+    pages = [(i, f"http://a.org/a/b/c/d/{'casino' if i < 30 else 'news'}/{word(i)}/{i}") for i in range(60)]
+    labels = spark.createDataFrame([(i, int(i < 30)) for i in range(60) if i % 2], "page_id long, bad int")
+    found = url_templates.filter_urls(spark.createDataFrame(pages, "page_id long, url string"), labels, rules=()).collect()
+    assert {(r.template, r.verdict) for r in found} == {("a.org/a/b/c/d/casino/*/*", "block"), ("a.org/a/b/c/d/news/*/*", "allow")}
+
+
 def test_empty_tables_and_clashing_columns(spark, scratch):
     """Extra columns named like those that the operators make or use change nothing; repeated rows all stay."""
     url = spark.createDataFrame([(1, "http://a.org/x", "h", "p", 5), (1, "http://a.org/x", "h", "p", 5), (None, None, None, None, None)],
