@@ -2,9 +2,9 @@
 
 Each host's paths form a tree of segments. Segments that vary become wildcards: digits at
 once, words where a place in the tree has many different ones that are each rare. Templates
-that hold labelled pages then carry a share of bad ones. Sibling branches whose shares do not
-differ by more than chance are merged and judged together; a template is rejected if its
-share, smoothed towards that of all labelled pages, is high.
+that hold labelled pages then carry a share of bad ones. Branches of one parent whose shares do
+not differ by more than chance are merged and judged together, and so are their siblings without
+labels; a template is rejected if its share, smoothed towards that of all labelled pages, is high.
 
 All counting works on distinct paths with their totals, and in steps that Spark can sum before it shuffles:
 a host may hold a large part of all pages, and any number of different paths.
@@ -82,14 +82,19 @@ def judge_templates(pages: DataFrame) -> DataFrame:
     for depth in _varied_depths(shapes):
         shapes = cut_lineage(_generalise(shapes, depth))  # each depth reads the one before twice
     # A branch is merged with its siblings unless its share of bad pages stands out from theirs.
-    branches = shapes.groupBy("host", "template").agg(F.sum("labelled").alias("n"), F.sum("bad").alias("b")).withColumn("depth", F.size("template"))
-    siblings = branches.groupBy("host", "depth").agg(F.sum("n").alias("all_n"), F.sum("b").alias("all_b"))
+    place = ["host", "depth", "parent"]
+    branches = (shapes.groupBy("host", "template").agg(F.sum("labelled").alias("n"), F.sum("bad").alias("b")).withColumn("depth", F.size("template"))
+                .withColumn("parent", F.expr("slice(template, 1, greatest(depth - 1, 0))")))
+    siblings = branches.where("n > 0").groupBy(place).agg(F.sum("n").alias("all_n"), F.sum("b").alias("all_b"))
     overall = shapes.agg(F.expr("coalesce(sum(bad) / nullif(sum(labelled), 0), 0)")).first()[0]
-    spread = F.expr("sqrt(all_b / greatest(all_n, 1) * (1 - all_b / greatest(all_n, 1)) / greatest(n, 1))")
-    alone = (F.col("n") > 0) & (F.abs(F.expr("b / greatest(n, 1) - all_b / greatest(all_n, 1)")) > 2 * spread)
-    share = (F.when(alone, F.col("b")).otherwise(F.col("all_b")) + PRIOR_PAGES * overall) / (
-        F.when(alone, F.col("n")).otherwise(F.col("all_n")) + PRIOR_PAGES)
-    judged = branches.join(siblings, ["host", "depth"]).select("host", "template", share.alias("bad_share"), (share >= REJECT).alias("reject"))
+    alike = F.expr("n > 0 and abs(b / greatest(n, 1) - all_b / all_n) <= 2 * sqrt(all_b / all_n * (1 - all_b / all_n) / greatest(n, 1))")
+    branches = cut_lineage(branches.join(siblings, place, "left").withColumn("alike", F.coalesce(alike, F.lit(False))))
+    merged = branches.where("alike").groupBy(place).agg(F.sum("n").alias("like_n"), F.sum("b").alias("like_b"), F.count("*").alias("likes"))
+    # Only two branches or more that agree say something about a sibling without labels; one that nothing is known of is not rejected.
+    shared = F.expr("alike or (n = 0 and coalesce(likes, 0) > 1)")
+    n, b = F.when(shared, F.col("like_n")).otherwise(F.col("n")), F.when(shared, F.col("like_b")).otherwise(F.col("b"))
+    share = (b + PRIOR_PAGES * overall) / (n + PRIOR_PAGES)
+    judged = branches.join(merged, place, "left").select("host", "template", share.alias("bad_share"), ((n > 0) & (share >= REJECT)).alias("reject"))
     return shapes.join(judged, ["host", "template"]).select("host", "shape", "template", "pages", "labelled", "bad_share", "reject")
 
 

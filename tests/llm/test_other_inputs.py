@@ -90,6 +90,18 @@ def test_deep_branches_have_templates_of_their_own(spark):
     assert {(r.template, r.verdict) for r in found} == {("a.org/a/b/c/d/casino/*/*", "block"), ("a.org/a/b/c/d/news/*/*", "allow")}
 
 
+def test_branches_without_labels_follow_similar_siblings_only(spark):
+    places = {"spam": 1, "about": None, "x/a": 1, "x/b": 1, "x/c": None, "x/good": 0, "y/a": 1, "y/b": None}
+    pages = [(100 * k + i, f"http://a.org/{place}/{i}", bad) for k, (place, bad) in enumerate(places.items()) for i in range(60)]
+    rows = spark.createDataFrame(pages, "page_id long, url string, bad int")
+    found = {(r.template, r.verdict) for r in url_templates.filter_urls(rows, rows.where("bad is not null"), rules=()).collect()}
+    assert found == {(f"a.org/{place}/*", "block" if bad else "allow") for place, bad in places.items()}
+    pages = [(i, f"http://a.org/x/{'abc'[i % 3]}") for i in range(60)]  # what two branches share holds for the third
+    labels = spark.createDataFrame([(i, 1) for i in range(60) if i % 3], "page_id long, bad int")
+    found = url_templates.filter_urls(spark.createDataFrame(pages, "page_id long, url string"), labels, rules=()).collect()
+    assert {r.verdict for r in found} == {"block"}
+
+
 def test_empty_tables_and_clashing_columns(spark, scratch):
     """Extra columns named like those that the operators make or use change nothing; repeated rows all stay."""
     url = spark.createDataFrame([(1, "http://a.org/x", "h", "p", 5), (1, "http://a.org/x", "h", "p", 5), (None, None, None, None, None)],
