@@ -129,24 +129,31 @@ def warc_records(data: bytes) -> Iterator[tuple[dict[str, str], bytes]]:
 def read_warc(spark: SparkSession, folder: str) -> DataFrame:
     """One row per response, resource or revisit record: its main header fields, HTTP ``head`` and stored ``payload``.
 
-    ``payload_bytes`` of a revisit is the full length if the archive notes it, else that of what is stored.
+    ``payload_bytes`` and ``payload_digest`` are those of the payload found here, so damage shows. A revisit stores
+    none: it has the digest that the archive notes, and the full length if noted, else that of what is stored.
     """
     names = {"record_id": "warc-record-id", "record_type": "warc-type", "url": "warc-target-uri", "captured": "warc-date",
-             "refers_to": "warc-refers-to", "payload_digest": "warc-payload-digest"}
+             "refers_to": "warc-refers-to"}
+
+    def measured(fields: dict[str, str], payload: bytes) -> tuple[int, str | None]:
+        if fields["warc-type"] == "revisit":
+            return int(fields.get("x-payload-length", len(payload))), fields.get("warc-payload-digest")
+        return len(payload), f"sha1:{hashlib.sha1(payload).hexdigest()}"
 
     def parse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for data in batch.column(0):
                 rows = [r for r in warc_records(data.as_py()) if r[0].get("warc-type") in ("response", "resource", "revisit")]
                 heads = [b.partition(b"\r\n\r\n") if b.startswith(b"HTTP/") else (b"", b"", b) for _, b in rows]
+                sizes = [measured(f, p) for (f, _), (_, _, p) in zip(rows, heads, strict=True)]
                 columns = [pa.array([f.get(k) for f, _ in rows], pa.string()) for k in names.values()]
                 yield pa.RecordBatch.from_arrays(
-                    [*columns, pa.array([int(f.get("x-payload-length", len(p))) for (f, _), (_, _, p) in zip(rows, heads, strict=True)], pa.int64()),
+                    [*columns, pa.array([d for _, d in sizes], pa.string()), pa.array([n for n, _ in sizes], pa.int64()),
                      pa.array([h for h, _, _ in heads], pa.binary()), pa.array([p for _, _, p in heads], pa.binary())],
-                    [*names, "payload_bytes", "head", "payload"])
+                    [*names, "payload_digest", "payload_bytes", "head", "payload"])
 
     return spark.read.format("binaryFile").load(folder).select("content").mapInArrow(
-        parse, ", ".join(f"{n} string" for n in names) + ", payload_bytes long, head binary, payload binary")
+        parse, ", ".join(f"{n} string" for n in names) + ", payload_digest string, payload_bytes long, head binary, payload binary")
 
 
 def convert(files: DataFrame, folder: str) -> DataFrame:

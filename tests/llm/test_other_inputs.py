@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 import json
 import os
 
@@ -73,6 +74,18 @@ def test_other_captures_and_foreign_archives(spark, scratch):
     assert [(r.record_type, bytes(r.payload), r.payload_bytes) for r in arc_to_warc.read_warc(spark, f"{scratch}/foreign").collect()] == [("response", b"body", 4)]
 
 
+def test_damaged_payloads_do_not_pass_as_whole(spark, scratch):
+    os.mkdir(f"{scratch}/damaged")
+    noted = f"WARC-Payload-Digest: sha1:{hashlib.sha1(b'whole body').hexdigest()}\r\nX-Payload-Length: 10\r\n".encode()
+    with open(f"{scratch}/damaged/a.warc", "wb") as f:  # a made-up archive: the first body is shortened on purpose, the revisit stores none
+        for kind, body in ((b"response", b"whole"), (b"resource", b"whole body"), (b"revisit", b"")):
+            block = (b"" if kind == b"resource" else b"HTTP/1.1 200\r\n\r\n") + body
+            f.write(b"WARC/1.0\r\nWARC-Type: " + kind + b"\r\n" + noted + b"Content-Length: " + str(len(block)).encode() + b"\r\n\r\n" + block + b"\r\n\r\n")
+    digest = lambda body: f"sha1:{hashlib.sha1(body).hexdigest()}"
+    assert {r.record_type: (r.payload_bytes, r.payload_digest) for r in arc_to_warc.read_warc(spark, f"{scratch}/damaged").collect()} == {
+        "response": (5, digest(b"whole")), "resource": (10, digest(b"whole body")), "revisit": (10, digest(b"whole body"))}
+
+
 def test_varying_segments_become_wildcards(spark):
     """Names under /u/ are many and rare, so what is known of some holds for the others."""
     word = lambda i: "".join(chr(97 + int(d)) for d in str(i))
