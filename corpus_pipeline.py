@@ -44,9 +44,9 @@ def mixing(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 
 
 def encoding(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Token ids of every document, by the 32k vocabulary in ``TOKENIZER_DIR``."""
+    """Token ids of every document and the bytes of its text that each stands for, by the 32k vocabulary in ``TOKENIZER_DIR``."""
     model = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
-    return encode_pieces(docs, model, spans=False).select("doc_id", "source", "ids", F.size("ids").alias("n_tokens"))
+    return encode_pieces(docs, model).select("doc_id", "source", "ids", "spans", F.size("ids").alias("n_tokens"))
 
 
 STAGES = [("quality", quality), ("near_duplicates", near_duplicates), ("repeated_passages", repeated_passages),

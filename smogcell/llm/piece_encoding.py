@@ -161,20 +161,22 @@ def encode_pieces(docs: DataFrame, model_file: str, text: str = "text", spans: b
 
 
 def encoding_digests(docs: DataFrame, model_file: str, text: str = "text") -> DataFrame:
-    """``docs`` with ``n_tokens``, ``ids_sha256`` and ``decoded_sha256``, to compare encodings without storing them.
+    """``docs`` with ``n_tokens``, ``ids_sha256``, ``decoded_sha256`` and ``spans_sha256``, to compare encodings without storing them.
 
     The digests, in lowercase hex, are of the decimal ids joined by commas and of what the
-    library's ``decode`` makes of them. Null and empty texts have no ids.
+    library's ``decode`` makes of them, and of the ids' source spans: start and end byte of each
+    in turn, as little-endian 32-bit numbers. Null and empty texts have no ids.
     """
-    kind = pa.struct([("n_tokens", pa.int64()), ("ids_sha256", pa.string()), ("decoded_sha256", pa.string())])
+    kind = pa.struct([("n_tokens", pa.int64()), ("ids_sha256", pa.string()), ("decoded_sha256", pa.string()), ("spans_sha256", pa.string())])
 
     def describe(encoder: PieceEncoder, texts: list[str]) -> list[pa.Array]:
         out = []
         for text in texts:
-            ids = encoder.encode(text)
+            ids, spans = encoder.encode_with_spans(text)
             written, decoded = ",".join(map(encoder.decimals.__getitem__, ids)), encoder.library.decode(ids)
             out.append({"n_tokens": len(ids), "ids_sha256": hashlib.sha256(written.encode()).hexdigest(),
-                        "decoded_sha256": hashlib.sha256(decoded.encode()).hexdigest()})
+                        "decoded_sha256": hashlib.sha256(decoded.encode()).hexdigest(),
+                        "spans_sha256": hashlib.sha256(spans.astype("<i4").tobytes()).hexdigest()})
         return pa.array(out, kind).flatten()
 
     return _add(docs, model_file, text, kind, describe)

@@ -6,13 +6,15 @@ import hashlib
 import json
 import os
 
+import numpy as np
 import pytest
 import sentencepiece
 from sentencepiece import sentencepiece_model_pb2
 
+import corpus_pipeline
 from smogcell.llm import arc_to_warc, chat_format, embedding_dedup, url_templates
 from smogcell.llm.components import connected_components
-from smogcell.llm.piece_encoding import PieceEncoder, encode_pieces
+from smogcell.llm.piece_encoding import PieceEncoder, encode_pieces, encoding_digests
 
 
 def test_components_of_a_long_chain(spark):
@@ -164,6 +166,15 @@ def test_pieces_equal_the_library_and_cover_the_text(rule, squeeze):
             assert spans[0, 0] == 0 and spans[-1, 1] == len(text.encode()) and (spans[1:, 0] == spans[:-1, 1]).all()
 
 
+def test_encoded_documents_say_where_their_pieces_come_from(spark):
+    model, text = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"), "one two  threefold"
+    pieces = sentencepiece.SentencePieceProcessor(model_file=model).encode(text, return_type="proto").pieces
+    places = [(p.begin, p.end) for p in pieces]
+    docs = spark.createDataFrame([(1, text, "s")], "doc_id long, text string, source string")
+    assert [tuple(s) for s in corpus_pipeline.encoding(spark, docs, "").first().spans] == places
+    assert encoding_digests(docs, model).first().spans_sha256 == hashlib.sha256(np.array(places, "<i4").tobytes()).hexdigest()
+
+
 def test_spans_of_unknown_characters():
     """A model without byte pieces has one piece for all it does not know."""
     with open(os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"), "rb") as f:
