@@ -5,7 +5,7 @@ from __future__ import annotations
 import shutil
 
 import pytest
-from pyspark.sql import functions as F
+from pyspark.sql import Window, functions as F
 
 from compare import normalise_rows, spark_rows
 from conftest import folder
@@ -43,11 +43,49 @@ def test_late_records_join_their_landed_run(spark, scratch):
     run, first = "20260310T000000", [(None, 1.5, None), (None, 1.5, None), ("Testville", float("nan"), ("a", None)), ("Testville", -0.0, (None, None))]
     second = [*first, (None, 1.5, None), ("Testville", 7.25, ("a", 1)), (None, None, None)]
     for batch in (first, second, second, second[-2:]):
-        docs = landing.land_runs(spark.createDataFrame([(run, *r) for r in batch], schema), f"{scratch}/late", "items", ("run_ts", "city"))
+        docs = landing.land_runs(spark.createDataFrame([(run, *r) for r in batch], schema), f"{scratch}/late", "items", ("run_ts", "city"),
+                                 whole_runs=False)
         landed = sorted(str((d.city, i.x)) for d in docs.collect() for i in d["items"])
         assert landed == sorted(str(r[:2]) for r in (first if batch is first else second))
 
 
+def test_a_run_landed_anew_takes_the_place_of_its_old_documents(spark, scratch):
+    # Made-up runs: the second landing corrects one, drops a record of it and leaves the others out.
+    path, schema = f"{scratch}/corrected", "run_ts string, city string, x int"
+    first = [("20260310T000000", "Testville", 1), ("20260310T000000", "Testville", 2), ("20260310T000000", "Elsewhere", 3), ("20260311T000000", "Testville", 4)]
+    old = landing.land_runs(spark.createDataFrame(first, schema), path, "items", ("run_ts", "city"))
+    files = set(old.inputFiles())
+    new = landing.land_runs(spark.createDataFrame([("20260310T000000", "Testville", 20)], schema), path, "items", ("run_ts", "city"))
+    landed = lambda docs: sorted((d.run_ts, d.city, i.x) for d in docs.collect() for i in d["items"])
+    assert landed(new) == sorted([*first[2:], ("20260310T000000", "Testville", 20)])
+    assert landed(old) == sorted(first)  # whoever still reads the replaced documents can finish
+    assert len(set(new.inputFiles()) & files) == 2 and len(new.inputFiles()) == 3  # other runs keep their files
+    again = landing.land_runs(spark.createDataFrame([("20260310T000000", "Testville", 20)], schema), path, "items", ("run_ts", "city"))
+    assert set(again.inputFiles()) == set(new.inputFiles())
+
+
+def test_documents_do_not_depend_on_the_order_of_records(spark, scratch):
+    """A task that runs again may see its rows in another order; each record must fall into the same document."""
+    records = spark.range(500).select(F.lit("20260310T000000").alias("run_ts"), (F.col("id") % 200).alias("x"))
+    found = []
+    for name, rows in (("a", records.repartition(3)), ("b", records.orderBy(F.rand(1)).repartition(7))):
+        landing.write_landing(rows, f"{scratch}/order-{name}", "items", max_records=50)
+        docs = spark.read.option("multiLine", True).json(f"{scratch}/order-{name}").collect()
+        found.append(sorted(sorted(i.x for i in d["items"]) for d in docs))
+    assert found[0] == found[1] and len(found[0]) == 10 and sum(map(len, found[0])) == 500
+
+
+def test_a_replaced_feed_leaves_no_old_records(spark, scratch):
+    path, tables = folder("sf0.001"), f"{scratch}/replaced"
+    locations = spark.read.parquet(f"{path}/air_locations.parquet")
+    locations.write.parquet(f"{tables}/air_locations.parquet")
+    assert jobs.land_sensor_manifests(spark, tables).count() == locations.count()
+    first = F.min("location_id").over(Window.partitionBy("run_ts", "city"))  # every run keeps a record
+    fewer = locations.withColumn("first", first).where("location_id = first or location_id % 3 > 0").drop("first")
+    fewer.write.mode("overwrite").parquet(f"{tables}/air_locations.parquet")
+    assert jobs.land_sensor_manifests(spark, tables).count() == fewer.count() < locations.count()
+
+
 def test_flow_responses_of_a_landed_hour_are_landed(spark, scratch):
     path, tables = folder("sf0.001"), f"{scratch}/growing"
     responses = spark.read.parquet(f"{path}/flow_responses.parquet")
