@@ -4,7 +4,7 @@
     python -m smogcell report   GOLD OUT
     python -m smogcell train    GOLD OUT
     python -m smogcell score    PARAMETERS TRAFFIC OUT
-    python -m smogcell refresh  FEEDS STATE [--init]
+    python -m smogcell refresh  FEEDS STATE [--init | --landed]
     python -m smogcell query    NAME FEEDS OUT
 
 FEEDS is a folder of landed feed tables (``air_records.parquet``,
@@ -23,7 +23,7 @@ from pyspark.sql import SparkSession
 
 from smogcell.operators.model import LinearModel, load_model
 from smogcell.operators.reports import named_values
-from smogcell.plans import jobs, layers, queries
+from smogcell.plans import jobs, layers, queries, relanded
 from smogcell.plans.etl import landed_feeds, run_etl
 from smogcell.plans.incremental import GoldState, initialize, merge
 from smogcell.plans.training import run_training, score_traffic
@@ -64,7 +64,9 @@ def main(argv: list[str] | None = None) -> int:
     refresh = sub.add_parser("refresh", help="merge runs not processed before into an incremental state")
     refresh.add_argument("feeds")
     refresh.add_argument("state")
-    refresh.add_argument("--init", action="store_true", help="build the state in full first")
+    how = refresh.add_mutually_exclusive_group()
+    how.add_argument("--init", action="store_true", help="build the state in full first")
+    how.add_argument("--landed", action="store_true", help="follow landed JSON documents, also of runs that were landed again")
     query = sub.add_parser("query", help="run one named query and write its rows as Parquet")
     query.add_argument("name")
     query.add_argument("feeds")
@@ -95,6 +97,9 @@ def main(argv: list[str] | None = None) -> int:
         print(f"parameters: {result.params_path}\nmetrics: {result.metrics_path}")
     elif args.command == "refresh":
         state = GoldState(args.state)
+        if args.landed:
+            relanded.refresh(spark, state, f"{args.feeds}/air", f"{args.feeds}/traffic")
+            return 0
         air, traffic = layers.air_records(spark, args.feeds), layers.traffic_runs(spark, args.feeds)
         if args.init:
             initialize(spark, state, air, traffic)

@@ -20,7 +20,7 @@ from smogcell.schemas import AIR_ENVELOPE
 from smogcell.session import cut_lineage, ensure_utc, fresh_folder, job_folder, table_path
 from smogcell.sources import landing
 from smogcell.sources.catalog import register_table
-from smogcell.sources.layers import publish
+from smogcell.sources.layers import new_version, publish
 from smogcell.sources.tables import read_feed
 
 # The single capture instant used to stamp one traffic sampling run.
@@ -49,20 +49,10 @@ EmptyFeedError = ingest.EmptyInputError
 
 def require_feed_rows(spark: SparkSession, folder: str) -> DataFrame:
     """Counts of manifest rows and traffic segments; fails when either is 0."""
-    locations = _feed(spark, folder, "air_locations").count()
-    segments = (
-        _feed(spark, folder, "traffic_runs")
-        .agg(F.sum(F.coalesce(F.size("segments"), F.lit(0))).alias("n"))
-        .first()["n"]
-        or 0
-    )
-    for feed, n in (("locations", locations), ("segments", segments)):
-        if n == 0:
-            raise EmptyFeedError(f"feed '{feed}' has no rows")
-    return spark.createDataFrame(
-        [("locations", locations, locations > 0), ("segments", segments, segments > 0)],
-        "feed string, rows bigint, ok boolean",
-    )
+    feeds = {"locations": _feed(spark, folder, "air_locations"),
+             "segments": cleanse.unnest_records(_feed(spark, folder, "traffic_runs"), "segments")}
+    counts = {name: ingest.require_rows(rows, name) for name, rows in feeds.items()}
+    return spark.createDataFrame([(name, n, True) for name, n in counts.items()], "feed string, rows bigint, ok boolean")
 
 
 def enrich_readings_with_locations(spark: SparkSession, folder: str) -> DataFrame:
@@ -109,15 +99,10 @@ def stamp_flow_segments(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-def _require_feed(df: DataFrame, name: str) -> None:
-    if df.isEmpty():
-        raise EmptyFeedError(f"feed '{name}' has no rows")
-
-
 def land_sensor_manifests(spark: SparkSession, folder: str) -> DataFrame:
     """Land each run's sensor manifest as documents per city and run; return the sensors of all landed documents."""
     manifests = _feed(spark, folder, "air_locations")
-    _require_feed(manifests, "locations")
+    ingest.require_rows(manifests, "locations")
     fields = ("location_id", "name", "coordinates", "timezone_offset", "is_mobile")
     docs = landing.land_runs(manifests, job_folder(spark, "landing-manifests", folder), "locations", ("run_ts", "city"),
                              record_fields=fields)
@@ -135,7 +120,7 @@ def _landing_of(spark: SparkSession, folder: str, feed: str) -> str:
 def land_air_measurements(spark: SparkSession, folder: str) -> DataFrame:
     """Land air records from fetched pages and manifests as run-stamped documents; return all landed records."""
     manifests = _feed(spark, folder, "air_locations")
-    _require_feed(manifests, "locations")
+    ingest.require_rows(manifests, "locations")
     records = ingest.land_air(_feed(spark, folder, "measurement_pages"), manifests).select(
         "run_ts", "city", "location_id", "location_name", "parameter", "value", "unit",
         F.struct(F.col("date_utc").alias("utc"), F.col("date_local").alias("local")).alias("date"),
@@ -152,7 +137,7 @@ def land_air_measurements(spark: SparkSession, folder: str) -> DataFrame:
 def land_traffic_flow(spark: SparkSession, folder: str) -> DataFrame:
     """Land kept flow responses as run-stamped traffic documents; return all landed segments."""
     segments = ingest.land_traffic(_feed(spark, folder, "flow_responses"))
-    _require_feed(segments, "segments")
+    ingest.require_rows(segments, "segments")
     docs = landing.land_runs(landing.stamp_traffic_runs(segments), _landing_of(spark, folder, "traffic"), "segments")
     landed = cleanse.unnest_records(docs, "segments")
     return landed.withColumn("captured_at", F.col("captured_at").cast("timestamp")).select(*segments.columns)
@@ -180,8 +165,8 @@ def read_landing_json(spark: SparkSession, folder: str) -> DataFrame:
 
 def _etl(spark: SparkSession, folder: str):
     ensure_utc(spark)
-    out = job_folder(spark, "etl", folder)
-    return run_etl(spark, layers.air_records(spark, folder), layers.traffic_runs(spark, folder), out)
+    with new_version(spark, job_folder(spark, "etl", folder)) as out:
+        return run_etl(spark, layers.air_records(spark, folder), layers.traffic_runs(spark, folder), out)
 
 
 def etl_air_traffic_gold(spark: SparkSession, folder: str) -> DataFrame:
@@ -205,7 +190,9 @@ def run_api_to_gold(spark: SparkSession, folder: str) -> DataFrame:
     land_air_measurements(spark, folder)
     land_traffic_flow(spark, folder)
     air, traffic = landed_feeds(spark, _landing_of(spark, folder, "air"), _landing_of(spark, folder, "traffic"))
-    return _registered(spark, run_etl(spark, air, traffic, job_folder(spark, "api-to-gold", folder)))
+    with new_version(spark, job_folder(spark, "api-to-gold", folder)) as out:
+        result = run_etl(spark, air, traffic, out)
+    return _registered(spark, result)
 
 
 def report_written_gold(spark: SparkSession, folder: str) -> DataFrame:
@@ -297,7 +284,8 @@ def model_round_trip(spark: SparkSession, folder: str) -> DataFrame:
 def train_aqi_model(spark: SparkSession, folder: str) -> DataFrame:
     """Train, evaluate, save, reload and score a sample; return the reloaded parameters."""
     gold = cut_lineage(_gold(spark, folder))
-    result = run_training(spark, gold, job_folder(spark, "training", folder))
+    with new_version(spark, job_folder(spark, "training", folder)) as out:
+        result = run_training(spark, gold, out)
     return M.load_model(spark, result.params_path)
 
 
@@ -316,7 +304,8 @@ def score_new_traffic(spark: SparkSession, folder: str) -> DataFrame:
     """Predict the newest week's air from its traffic, with a saved model that only older gold has trained."""
     gold = cut_lineage(_gold(spark, folder))
     cutoff = F.lit(gold.agg(F.date_sub(F.max("date_key"), HOLD_BACK_DAYS)).first()[0]).cast("date")
-    trained = run_training(spark, gold.filter(F.col("date_key") <= cutoff), job_folder(spark, "training-older", folder))
+    with new_version(spark, job_folder(spark, "training-older", folder)) as out:
+        trained = run_training(spark, gold.filter(F.col("date_key") <= cutoff), out)
     recent = layers.silver_traffic(spark, folder).filter(F.col("date_key") > cutoff)
     predicted = score_traffic(recent, M.LinearModel.from_frame(M.load_model(spark, trained.params_path)))
     actual = gold.select("station_id", "date_key", "hour", F.col("avg_aqi").alias("actual_aqi"))

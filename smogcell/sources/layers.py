@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -29,16 +30,23 @@ def read_layer(spark: SparkSession, path: str) -> DataFrame:
 
 
 def publish(df: DataFrame, path: str) -> DataFrame:
-    """Write ``df`` as the new version of the table under ``path`` and return the written rows.
+    """Write ``df`` as the new version of the table under ``path`` and return the written rows."""
+    with new_version(df.sparkSession, path) as folder:
+        write_layer(df, folder)
+    return read_layer(df.sparkSession, folder)
+
+
+@contextmanager
+def new_version(spark: SparkSession, path: str) -> Iterator[str]:
+    """A folder under ``path`` for the next version of one or more tables, which becomes the current one at the end.
 
     Two versions take turns, and a small pointer table names the current one. Whoever
-    still reads the previous version can finish; the next call but one replaces it.
+    still reads the previous version can finish; the next but one replaces it. If the work
+    inside fails, the current version stays.
     """
-    spark = df.sparkSession
     version = "b" if _current_version(spark, path) == "a" else "a"
-    write_layer(df, f"{path}/{version}")
+    yield f"{path}/{version}"
     write_layer(spark.range(1).select(F.lit(version).alias("version")), f"{path}/current")
-    return read_layer(spark, f"{path}/{version}")
 
 
 def read_published(spark: SparkSession, path: str) -> DataFrame:
