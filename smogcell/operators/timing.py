@@ -68,19 +68,27 @@ def congestion_lag_effect(air_hours: DataFrame, traffic_hours: DataFrame, most_h
     return lags.join(found, "lag_hours", "left").select("lag_hours", F.coalesce("pairs", F.lit(0)).alias("pairs"), "r")
 
 
-def polluted_spells(air_hours: DataFrame, traffic_hours: DataFrame, limit: float = BAD_AQI) -> DataFrame:
-    """Unbroken runs of hours in which a cell's mean AQI lies above ``limit``, with their traffic.
+def bad_hours(air_hours: DataFrame, limit: float = BAD_AQI) -> DataFrame:
+    """Hours in which a cell's mean AQI lies above ``limit``; keys that hold no position mix unrelated places and are left out."""
+    return air_hours.where(cell_position(F.col("station_id"))[0].isNotNull() & (F.round("avg_aqi", 6) > limit))
+
 
-    An hour without air data ends a spell. Keys that hold no position mix unrelated places and
-    are left out. A cell has one row per hour, so what a task sorts is bounded by the calendar.
+def spells_of(bad: DataFrame, *more: Column) -> DataFrame:
+    """Unbroken runs of bad hours per cell, with further aggregates if given.
+
+    An hour without air data ends a spell. A cell has one row per hour, so what a task sorts is
+    bounded by the calendar.
     """
-    bad = air_hours.where(cell_position(F.col("station_id"))[0].isNotNull() & (F.round("avg_aqi", 6) > limit))
-    traffic = traffic_hours.select(*GOLD_KEYS, "avg_congestion_index", F.lit(True).alias("driven"))
     in_order = Window.partitionBy("station_id").orderBy("at")
-    spells = (bad.join(traffic, list(GOLD_KEYS), "left").withColumn("at", _hour_number())
-              .withColumn("spell", F.col("at") - F.row_number().over(in_order)))
+    spells = bad.withColumn("at", _hour_number()).withColumn("spell", F.col("at") - F.row_number().over(in_order))
     start = lambda hour: F.timestamp_seconds(hour * 3600)
     return spells.groupBy("station_id", "spell").agg(
         start(F.min("at")).alias("first_hour"), start(F.max("at")).alias("last_hour"), F.count("*").alias("hours"),
-        F.avg("avg_aqi").alias("mean_aqi"), F.max("max_aqi").alias("peak_aqi"), F.count("driven").alias("traffic_hours"),
-        F.avg("avg_congestion_index").alias("mean_congestion")).drop("spell")
+        F.avg("avg_aqi").alias("mean_aqi"), F.max("max_aqi").alias("peak_aqi"), *more).drop("spell")
+
+
+def polluted_spells(air_hours: DataFrame, traffic_hours: DataFrame, limit: float = BAD_AQI) -> DataFrame:
+    """Unbroken runs of hours in which a cell's mean AQI lies above ``limit``, with their traffic."""
+    traffic = traffic_hours.select(*GOLD_KEYS, "avg_congestion_index", F.lit(True).alias("driven"))
+    return spells_of(bad_hours(air_hours, limit).join(traffic, list(GOLD_KEYS), "left"),
+                     F.count("driven").alias("traffic_hours"), F.avg("avg_congestion_index").alias("mean_congestion"))
