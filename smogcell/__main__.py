@@ -23,7 +23,7 @@ from pyspark.sql import SparkSession
 
 from smogcell.operators.model import LinearModel, load_model
 from smogcell.operators.reports import named_values
-from smogcell.plans import jobs, layers, queries, relanded
+from smogcell.plans import analyses, jobs, layers, queries, relanded
 from smogcell.plans.etl import landed_feeds, run_etl
 from smogcell.plans.incremental import GoldState, initialize, merge
 from smogcell.plans.training import run_training, score_traffic
@@ -32,9 +32,9 @@ from smogcell.sources.catalog import register_table
 
 
 def named_queries() -> dict:
-    """Every named query of :mod:`smogcell.plans.queries` and :mod:`smogcell.plans.jobs`."""
+    """Every named query of :mod:`smogcell.plans.queries`, :mod:`smogcell.plans.jobs` and :mod:`smogcell.plans.analyses`."""
     found = {}
-    for module in (queries, jobs):
+    for module in (queries, jobs, analyses):
         for name, fn in inspect.getmembers(module, inspect.isfunction):
             if fn.__module__ == module.__name__ and not name.startswith("_"):
                 if list(inspect.signature(fn).parameters) == ["spark", "folder"]:
