@@ -11,16 +11,19 @@ Archives are written and read by Spark, so they may lie in any store that Spark
 
 from __future__ import annotations
 
+import gzip
 import hashlib
+import io
 import re
 import uuid
-import zlib
 from collections.abc import Iterator
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from smogcell.session import cut_lineage
+
 #: Smaller payloads are stored each time: a revisit record would not be shorter.
 LEAST_REVISIT = 1000
 RECORDS_PER_FILE = 500
@@ -82,12 +85,16 @@ def read_arc(files: DataFrame) -> DataFrame:
 
 
 def with_revisits(captures: DataFrame) -> DataFrame:
-    """Adds ``refers_to`` and ``refers_to_date``: the latest capture with the same payload, null for itself."""
-    latest = (captures.where(F.col("payload_bytes") >= LEAST_REVISIT).groupBy("payload_digest")
-              .agg(F.max(F.struct("captured", "record_id")).alias("latest"), F.count("*").alias("n")).where("n > 1"))
-    other = F.col("latest.record_id") != F.col("record_id")
-    return captures.join(latest.select("payload_digest", "latest"), "payload_digest", "left").select(
-        *captures.columns, F.when(other, F.col("latest.record_id")).alias("refers_to"), F.when(other, F.col("latest.captured")).alias("refers_to_date"))
+    """Adds ``refers_to`` and ``refers_to_date``: the latest capture with the same payload, null for itself.
+
+    Of captures of one second the one with the greatest head counts as the latest. Captures are matched
+    without their payloads, which then meet the revisits by record id, so a common payload piles up nowhere.
+    """
+    long = cut_lineage(captures.where(F.col("payload_bytes") >= LEAST_REVISIT).select("payload_digest", "captured", "head", "record_id"))
+    latest = long.groupBy("payload_digest").agg(F.max(F.struct("captured", "head", "record_id")).alias("latest"), F.count("*").alias("n")).where("n > 1")
+    revisits = long.join(latest, "payload_digest").where(F.col("latest.record_id") != F.col("record_id")).select(
+        "record_id", F.col("latest.record_id").alias("refers_to"), F.col("latest.captured").alias("refers_to_date")).distinct()
+    return captures.join(revisits, "record_id", "left").select(*captures.columns, "refers_to", "refers_to_date")
 
 
 def write_warc(captures: DataFrame, folder: str) -> None:
@@ -113,12 +120,9 @@ def write_warc(captures: DataFrame, folder: str) -> None:
 
 def warc_records(data: bytes) -> Iterator[tuple[dict[str, str], bytes]]:
     """Header fields, named in lower case, and block of each record in a gzipped or plain WARC file."""
-    plain = []
-    while data[:2] == b"\x1f\x8b":
-        member = zlib.decompressobj(31)
-        plain.append(member.decompress(data))
-        data = member.unused_data
-    data, at = b"".join(plain) or data, 0
+    if data[:2] == b"\x1f\x8b":
+        data = gzip.GzipFile(fileobj=io.BytesIO(data)).read()  # all members, however many
+    at = 0
     while (end := data.find(b"\r\n\r\n", at)) >= 0:
         fields = dict(re.findall(r"^([^:\r\n]+): ?(.*?)\r?$", data[at:end].decode("utf-8", "replace"), re.M))
         fields = {k.lower(): v for k, v in fields.items()}

@@ -1,7 +1,9 @@
 """Bring chat records of many layouts into one, and write them as training text.
 
-A record's *fingerprint* is a hash of its nested field paths. It selects a declarative
-`Layout` that says where the turns are, so a new data source needs a new entry and no code.
+A record's *fingerprint* is a hash of its nested field paths. Records of one fingerprint share
+a declarative `Layout` that says where the turns are: the one that asks for most of the fields
+they have. It is looked for once per fingerprint; other fields do no harm, and a new data
+source needs a new entry and no code.
 The text marks each turn and can be read back exactly: control strings inside a turn get a
 backslash, which reading removes again.
 """
@@ -54,24 +56,47 @@ def field_paths(value, path: str = "") -> set[str]:
 
 
 def fingerprint(paths: set[str]) -> int:
-    return xxhash.xxh3_64_intdigest("\n".join(sorted(paths)))
+    return xxhash.xxh3_64_intdigest("\n".join(sorted(paths)).encode("utf-8", "surrogatepass"))
 
 
-BY_FINGERPRINT = {fingerprint(layout.paths()): layout for layout in LAYOUTS}
+#: Layouts found so far in this process.
+BY_FINGERPRINT: dict[int, Layout | None] = {}
+MOST_FINGERPRINTS = 100_000
 
 
-def canonical_turns(record: str | None, layouts: dict[int, Layout] = BY_FINGERPRINT) -> list[tuple[str, str]] | None:
+def layout_of(paths: set[str]) -> Layout | None:
+    """The layout that asks for most of the given fields, of those that find all they ask for."""
+    mark = fingerprint(paths)
+    if mark not in BY_FINGERPRINT:
+        if len(BY_FINGERPRINT) >= MOST_FINGERPRINTS:
+            BY_FINGERPRINT.clear()
+        BY_FINGERPRINT[mark] = max((layout for layout in LAYOUTS if layout.paths() <= paths), key=lambda x: len(x.paths()), default=None)
+    return BY_FINGERPRINT[mark]
+
+
+def _text(value) -> str:
+    """A JSON value as text: nothing for null, numbers and the like as JSON writes them. Halves of surrogate pairs become U+FFFD."""
+    text = value if isinstance(value, str) else "" if value is None else json.dumps(value, ensure_ascii=False)
+    return re.sub("[\ud800-\udfff]", "\ufffd", text)
+
+
+def canonical_turns(record: str | None) -> list[tuple[str, str]] | None:
     """Role and text of each turn; None if the record is no JSON object of a known layout."""
     try:
         value = json.loads(record or "")
-    except ValueError:
+        layout = layout_of(field_paths(value))
+    except (ValueError, RecursionError):
         return None
-    layout = layouts.get(fingerprint(field_paths(value)))
     if layout is None:
         return None
-    turns = [(m[layout.role], m[layout.text]) for m in value[layout.messages]] if layout.messages else [
-        (role, value[field]) for role, field in layout.fields]
-    return [(ROLES.get(role, role) or "", text or "") for role, text in turns]
+    if layout.messages:
+        messages = value[layout.messages]
+        if not isinstance(messages, list) or not all(isinstance(m, dict) for m in messages):
+            return None
+        turns = [(m.get(layout.role), m.get(layout.text)) for m in messages]
+    else:
+        turns = [(role, value[field]) for role, field in layout.fields]
+    return [(ROLES.get(role, role), text) for role, text in ((_text(r), _text(t)) for r, t in turns)]
 
 
 def write_turns(turns: list[tuple[str, str]]) -> tuple[str, list[tuple[int, int]]]:

@@ -9,10 +9,10 @@ each. On top of that the join uses three relations between sets:
   that cannot hold a similar pair are never looked at.
 * **Bounds from prefixes.** What two prefixes share, and how much of each set lies beyond
   them, bounds what the sets can share. Whole sets are only sent where that is enough.
-* **Answer skipping.** Lists that describe the same bunch of similar sets are merged
-  under one leading set. Inside a bunch the n-grams common to all members are counted
-  once; what two members share is that count plus what their few other n-grams share.
-  Of the links found only enough to connect the members leave the task, so a group of
+* **Derived answers.** Lists that describe the same bunch of similar sets are merged
+  under one leading set. Inside a bunch only one set's answers, what it shares with each
+  member, are counted in full. Those of any other set follow from them by the n-grams in
+  which the two sets differ. Of the links found only enough to connect the members leave the task, so a group of
   ten thousand near copies yields ten thousand rows and not fifty million.
 
 Equal sets are one set throughout. How rare an n-gram is comes from a table of counters
@@ -122,8 +122,8 @@ def _bunches(signatures: DataFrame, percent: int) -> DataFrame:
     shared = (lists.withColumns({"least": F.min("key").over(of_gram), "most": F.max("key").over(of_gram),
                                  "fronts": F.max("front").over(of_gram)})
               .where("least < most and fronts").select("gram", "key", "n", "front"))
-    # Similar sets are at most one size class apart, so they meet in the higher one's block.
-    step = f"floor(ln(n) / ln({100 / percent}) + 1e-9)"
+    # Similar sets are at most one size class apart, so they meet in the higher one's block. Equal sets have one size.
+    step = "n" if percent == 100 else f"floor(ln(n) / ln({100 / percent}) + 1e-9)"
     blocks = shared.withColumn("block", F.explode(F.expr(f"array({step}, {step} + 1)")))
     of_block = Window.partitionBy("gram", "block")
     return (blocks.withColumns({"leader": F.min("key").over(of_block), "most": F.max("key").over(of_block),
@@ -154,14 +154,21 @@ def _connect(sizes: np.ndarray, grams: np.ndarray, percent: int) -> np.ndarray:
     """For each set the first member of its connected part of the bunch."""
     owner = np.repeat(np.arange(len(sizes)), sizes)
     distinct, column, held = np.unique(grams, return_inverse=True, return_counts=True)
+    # The set with the most widely held n-grams is close to most others, so they differ from it in few.
+    first = int(np.argmax(np.bincount(owner, held[column]) / sizes))
+    in_first = np.zeros(len(distinct), bool)
+    in_first[column[owner == first]] = True
+    answers = np.bincount(owner, in_first[column]).astype(np.float32)
+    shared = np.tile(answers, (len(sizes), 1))
+    # Sets differ from the first only in n-grams that some but not all hold; one held once is shared with nobody.
     some = (held > 1) & (held < len(sizes))
-    shared = np.full((len(sizes), len(sizes)), np.count_nonzero(held == len(sizes)), np.float32)
-    column = np.where(some, np.cumsum(some) - 1, -1)[column]
-    for low in range(0, int(some.sum()), 4096):
+    column, in_first = np.where(some, np.cumsum(some) - 1, -1)[column], in_first[some]
+    for low in range(0, len(in_first), 4096):
         here = (column >= low) & (column < low + 4096)
-        delta = np.zeros((len(sizes), min(4096, int(some.sum()) - low)), np.float32)
-        delta[owner[here], column[here] - low] = 1
-        shared += delta @ delta.T
+        holds = np.zeros((len(sizes), min(4096, len(in_first) - low)), np.float32)
+        holds[owner[here], column[here] - low] = 1
+        shared += (holds - in_first[low : low + 4096]) @ holds.T
+    shared[:, first] = answers
     similar = 100 * shared >= percent * (np.add.outer(sizes, sizes) - shared)
     return local_components(len(sizes), *np.nonzero(similar))
 
@@ -233,10 +240,13 @@ def similar_documents(docs: DataFrame, percent: int = 90, size: int = 3, text: s
     signatures = cut_lineage(_signatures(docs, size, percent))
     bunches = cut_lineage(_bunches(signatures, percent))
     joined = connected_components(_links(bunches, signatures, docs, size, percent)).toDF("key", "component")
-    grouped = (signatures.select("doc", "key", "n").join(joined, "key", "left")
-               .select("doc", "n", F.when(F.col("n") > 0, F.coalesce("component", "key")).alias("component")))
-    first = grouped.where("component is not null").groupBy("component").agg(F.min("doc").alias("first"))
-    return grouped.join(first, "component", "left").select(
+    # The first document of each set, then of each group. Both are written, so that the joins with them are joins of
+    # plain tables, which adaptive execution splits where one set or group has very many members.
+    sets = signatures.where("n > 0").groupBy("key").agg(F.min("doc").alias("doc")).join(joined, "key", "left")
+    sets = cut_lineage(sets.select("key", "doc", F.coalesce("component", "key").alias("component")))
+    groups = cut_lineage(sets.groupBy("component").agg(F.min("doc").alias("first")))
+    firsts = cut_lineage(sets.join(groups, "component").select("key", "first"))
+    return signatures.select("doc", "key", "n").join(firsts, "key", "left").select(
         F.col("doc").alias("doc_id"), F.col("n").alias("n_shingles"), F.coalesce("first", "doc").alias("component_id"))
 
 

@@ -1,9 +1,9 @@
-"""License notices by templates with optional and replaceable wording.
+"""License texts and notices by templates with optional and replaceable wording.
 
 A template is plain wording with markup: ``[[...]]`` may be missing, ``{{n}}`` stands for up
 to n words of any kind. Each compiles into an automaton over words, which accepts a stretch
-of text only if all other wording is there, in order and without gaps. Words are compared by
-hash; an automaton starts only where one of its possible first words stands.
+of text only if all other wording is there, in order and without gaps: a license with one
+condition changed is not accepted. Words are compared by hash; an automaton starts only where one of its possible first words stands.
 """
 
 from __future__ import annotations
@@ -17,22 +17,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from smogcell.llm.hashing import Words, word_blocks
+from smogcell.llm.license_texts import NOTICES, PHRASES, TEXTS
 from smogcell.session import table_path
 
 #: ASCII characters other than letters and digits stand between words.
 SEPARATORS = np.array([b < 128 and not chr(b).isalnum() for b in range(256)])
-#: Short phrases that name a license by themselves.
-PHRASES = (("mit", "under the mit license"), ("apache-2", "apache license version 2"), ("cc-by-nc", "cc by nc"))
-#: Usual notices, from the licenses' own instructions on how to apply them.
-NOTICES = (
-    ("mit", "permission is hereby granted free of charge to any person obtaining a copy of this software"),
-    ("mit", "licensed under the [[terms of the]] mit license"),
-    ("apache-2", "licensed under the apache license version 2 [[0]] [[the license]]"),
-    ("cc-by-nc", "creative commons attribution noncommercial {{1}} 0 [[{{1}}]] license"),
-    ("gpl-3", "under the [[terms of the]] gnu general public license [[as published by the free software foundation either]] version 3"),
-    ("bsd", "redistribution and use in source and binary forms with or without modification are permitted"),
-    ("all-rights-reserved", "[[copyright {{6}}]] all rights reserved"),
-)
 
 
 class Template:
@@ -50,7 +39,7 @@ class Template:
                     self.skips.setdefault(len(self.steps), []).append(len(self.steps) + 1)
                     self.steps.append(None)
             else:
-                self.steps.append(int(next(word_blocks(pa.array([token]), True, SEPARATORS)).hashes[0]))
+                self.steps += map(int, next(word_blocks(pa.array([token]), True, SEPARATORS)).hashes)
         self.first = np.array([self.steps[s] for s in self._reach({0})], np.uint64)
 
     def _reach(self, states: set[int]) -> set[int]:
@@ -74,7 +63,7 @@ class Template:
         return longest
 
 
-def scan_licenses(docs: DataFrame, templates: tuple[tuple[str, str], ...] = PHRASES + NOTICES, text: str = "text",
+def scan_licenses(docs: DataFrame, templates: tuple[tuple[str, str], ...] = PHRASES + TEXTS + NOTICES, text: str = "text",
                   doc_id: str = "doc_id") -> DataFrame:
     """One row per document: ``doc_id``, ``n_words`` and ``matches``.
 
@@ -109,7 +98,7 @@ def scan_licenses(docs: DataFrame, templates: tuple[tuple[str, str], ...] = PHRA
 
 
 def document_licenses(spark: SparkSession, folder: str) -> DataFrame:
-    """Which licenses each document names, by short phrases and by whole notices."""
+    """Which licenses each document holds or names, by short phrases, notices and whole texts."""
     found = scan_licenses(spark.read.parquet(table_path(folder, "documents")))
     joined = "array_join(array_sort(array_distinct(transform({}, m -> m.label))), ',')"
     return (found.withColumn("base", F.expr(f"filter(matches, m -> m.template < {len(PHRASES)})"))

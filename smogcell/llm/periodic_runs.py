@@ -19,6 +19,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -117,7 +118,7 @@ def collapse_runs(docs: DataFrame, text: str = "text", repeats: int = LEAST_REPE
                     [pa.array(found[:, i]) for i in (1, 3, 2)], ["start", "length", "period"]))
                 columns = rows.columns
                 if len(found):
-                    columns[at] = pa.compute.if_else(pa.array(counts > 0), _collapsed(words, found), columns[at])
+                    columns[at] = pc.if_else(pa.array(counts > 0), _collapsed(words, found), columns[at])
                 yield pa.RecordBatch.from_arrays([*columns, runs], schema.names)
 
     return rows.mapInArrow(collapse, schema)

@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 from pyspark.sql import types as T
 
-from smogcell.llm.hashing import Words, mix, rolling, word_blocks
+from smogcell.llm.hashing import BASE, Words, mix, rolling, word_blocks
 from smogcell.session import table_path
 
 HASH_BYTES = 6
@@ -70,8 +70,9 @@ def _stretches(words: Words, ids: np.ndarray, versions: np.ndarray, width: int)
     known_start = known[starts]
     packed = hashes.view(np.uint8).reshape(-1, 8)[:, :HASH_BYTES][~known]
     ends = np.r_[0, np.cumsum(np.where(known_start, 0, count) * HASH_BYTES)].astype(np.int32)
-    # Repeats found here need no partner: any key that spreads them will do.
-    key = np.where(known_start, hashes[starts], keys[starts]).view(np.int64)
+    # Repeats found here need no partner, so each gets a key of its own: a passage that many documents share stays spread out.
+    alone = mix(owner[starts].astype(np.uint64) * BASE + first[starts].astype(np.uint64))
+    key = np.where(known_start, alone, keys[starts]).view(np.int64)
     return pa.RecordBatch.from_arrays(
         [pa.array(key), pa.array(owner[starts]), pa.array(versions[row[starts]]),
          pa.array(first[starts].astype(np.int32)), pa.array(count), pa.array(known_start),
@@ -150,7 +151,8 @@ def remove_repeats(docs: DataFrame, width: int = 50, text: str = "text", doc_id:
     at = kept.index(text)
     # One column holds the row, so names in it cannot clash with those of the repeats.
     rows = docs.select(number.alias("id"), version.alias("version"), F.struct(*(F.col(f"`{c}`") for c in kept)).alias("row"))
-    joined = rows.join(repeats, ["id", "version"], "left").select("row.*", "repeats")
+    unused = max(kept, key=len) + "_repeats"  # longer than any name in the row
+    joined = rows.join(repeats, ["id", "version"], "left").select("row.*", F.col("repeats").alias(unused))
     schema = T.StructType([f for f in docs.schema if f.name in kept] + list(from_arrow_type(ADDED)))
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -95,7 +95,7 @@ def test_license_templates(spark):
              "under the GNU Lesser General Public License, version 3", "Copyright 2020 A. Writer. All rights reserved", None, ""]
     rows = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
     labels = {r.doc_id: sorted({m.label for m in r.matches}) for r in license_templates.scan_licenses(rows).collect()}
-    assert labels == {0: ["mit"], 1: ["mit"], 2: ["gpl-3"], 3: [], 4: ["all-rights-reserved"], 5: [], 6: []}
+    assert labels == {0: ["mit"], 1: ["mit"], 2: ["gpl-3"], 3: ["lgpl-3"], 4: ["all-rights-reserved"], 5: [], 6: []}
 
 
 def test_empty_tables(spark, docs):
