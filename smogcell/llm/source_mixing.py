@@ -25,8 +25,8 @@ from smogcell.session import cut_lineage, table_path
 GOLDEN = 0.6180339887498949
 #: Cells of the unit interval by which slots find their source.
 CELLS = 1 << 12
-#: A source's documents are shuffled into so many ranges.
-RANGES = 1 << 10
+#: A source's documents are shuffled into so many ranges at least, and more if a range would hold too many words.
+RANGES, RANGE_WORDS = 1 << 10, 1 << 26
 SLOT_RANGE = 1 << 16
 
 
@@ -104,7 +104,7 @@ def mix_sources(docs: DataFrame, weights: tuple[float, ...] = (1, 2, 3), most_pa
     words = targets.agg(F.coalesce(F.sum("source_size"), F.lit(0))).first()[0]
     rows = (sizes.join(targets, sizes["source"].eqNullSafe(targets["source"]))
             .select("row", "doc", "size", "place", "source_size", "target", F.xxhash64(F.lit(seed), "doc", "size").alias("order"))
-            .withColumn("range", F.pmod("order", F.lit(RANGES))))
+            .withColumn("range", F.pmod("order", F.lit(max(RANGES, words // RANGE_WORDS)))))
     ranges = rows.groupBy("place", "range").agg(F.sum("size").alias("n"))
     before = ranges.select("place", "range", (F.sum("n").over(Window.partitionBy("place").orderBy("range")) - F.col("n")).alias("before"))
     within = Window.partitionBy("place", "range").orderBy("order", "doc", "row")
