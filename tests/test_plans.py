@@ -5,10 +5,18 @@ from __future__ import annotations
 import pytest
 
 from conftest import folder
-from smogcell.plans import jobs, queries
+from smogcell.operators import quality
+from smogcell.plans import analyses, jobs, layers, queries
 from smogcell.plans.reference_sql import REFERENCE
 
-PYTHON_NODES = ("BatchEvalPython", "ArrowEvalPython", "FlatMapGroupsInPandas", "MapInPandas", "PythonUDF")
+PYTHON_NODES = ("BatchEvalPython", "ArrowEvalPython", "FlatMapGroupsInPandas", "MapInPandas", "MapInArrow", "PythonUDF")
+# What these queries write; they return the rows read back, whose plan would show nothing.
+WRITTEN = {
+    "silver_air": layers.silver_air,
+    "silver_traffic": layers.silver_traffic,
+    "gold_hourly": layers.gold,
+    "rejected_air_rows": lambda spark, path: quality.rejected_air_rows(layers.air_records(spark, path, row_identity=True)),
+}
 
 
 def plan_text(df) -> str:
@@ -19,17 +27,17 @@ def plan_text(df) -> str:
     "name",
     ["silver_air", "silver_traffic", "gold_hourly", "rejected_air_rows", "sensor_quality_report",
      "gold_correlations", "city_daily_aqi", "cell_pairing_coverage", "enrich_readings_with_locations",
-     "flatten_measurement_pages", "extract_flow_segments", "sample_grid_points", "late_landings"],
+     "flatten_measurement_pages", "extract_flow_segments", "sample_grid_points", "late_landings",
+     "readings_with_last_traffic", "closures_in_polluted_spells", "sensor_spikes", "air_traffic_subtotals"],
 )
 def test_no_python_evaluation(spark, name):
-    fn = getattr(queries, name, None) or getattr(jobs, name)
+    fn = WRITTEN.get(name) or getattr(queries, name, None) or getattr(jobs, name, None) or getattr(analyses, name)
     text = plan_text(fn(spark, folder("sf0.001")))
     assert not any(node in text for node in PYTHON_NODES)
+    assert name not in WRITTEN or "Window" in text  # the work itself, not a scan of its result
 
 
 def test_dedup_reduces_before_the_shuffle(spark):
-    from smogcell.plans import layers
-
     df = layers.silver_air(spark, folder("sf0.001"))
     df._jdf.queryExecution().executedPlan()
     text = df._jdf.queryExecution().sparkPlan().toString()
