@@ -65,6 +65,15 @@ def test_unchanged_runs_are_neither_read_nor_written(spark, scratch, monkeypatch
     assert _refreshed(spark, root, _air(spark, AIR), _traffic(spark)).count() == 1 and not read
 
 
+def test_only_tables_of_changed_feeds_are_written(spark, scratch, monkeypatch):
+    root, written, write = f"{scratch}/one-changed-feed", [], relanded._write_partitions
+    _refreshed(spark, root, _air(spark, AIR), _traffic(spark))
+    monkeypatch.setattr(relanded, "_write_partitions", lambda df, path: (written.append(path.rsplit("/", 1)[1]), write(df, path)))
+    corrected = (*AIR[:5], 20.0, *AIR[6:])
+    assert [(r.avg_pm25, r.traffic_samples) for r in _refreshed(spark, root, _air(spark, corrected), _traffic(spark)).collect()] == [(20.0, 1)]
+    assert written == ["air_by_run", "silver_air", "gold"]
+
+
 def test_late_records_of_a_merged_run_reach_gold(spark, scratch):
     path, state = folder("sf0.001"), incremental.GoldState(f"{scratch}/late-records")
     air, traffic = layers.air_records(spark, path), layers.traffic_runs(spark, path)
