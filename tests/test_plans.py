@@ -63,3 +63,8 @@ def test_command_line_knows_every_named_query():
     for expected in ("silver_air", "gold_hourly", "etl_air_traffic_gold", "fit_aqi_model", "closure_hours"):
         assert expected in names
     assert set(REFERENCE) <= set(names)
+
+
+def test_closures_look_ahead_without_shrinking_frames(spark):
+    text = plan_text(analyses.closures_in_polluted_spells(spark, folder("sf0.001"))).lower()
+    assert "unboundedpreceding" in text and "unboundedfollowing" not in text
