@@ -76,6 +76,22 @@ def test_location_id_integer_reads_as_text(spark, scratch):
     assert rows[0]["location_id"] == "2950000001"
 
 
+def test_numbers_read_as_text_cost_no_further_reads(spark, scratch):
+    out = tempfile.mkdtemp(dir=scratch)
+    # A made-up landing document for the test, with line breaks.
+    records = ",\n".join('{"location_id": %d}' % (2950000000 + i) for i in range(20000))
+    with open(os.path.join(out, "doc.json"), "w") as fh:
+        fh.write('{"run_ts": "20240101T000000", "city": "X",\n"measurements": [%s]}\n' % records)
+
+    def bytes_read():
+        return sum(s.getBytesRead() for s in spark.sparkContext._jvm.org.apache.hadoop.fs.FileSystem.getAllStatistics())
+
+    before = bytes_read()
+    ids = cleanse.unnest_records(landing.read_landing(spark, out, AIR_ENVELOPE), "measurements").select("location_id")
+    assert ids.agg(F.count_distinct("location_id"), F.max("location_id")).first()[:] == (20000, "2950019999")
+    assert bytes_read() - before < 5 * os.path.getsize(os.path.join(out, "doc.json"))
+
+
 def test_etl_writes_silver_and_gold_and_is_repeatable(spark, scratch):
     path = folder("sf0.001")
     out = tempfile.mkdtemp(dir=scratch)
