@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from smogcell.functions import parse_air_time, parse_traffic_time
 from smogcell.plans import incremental, layers
 from smogcell.plans.etl import run_etl
+from smogcell.sources import landing
 from smogcell.sources.landing import write_landing
 
 from conftest import folder
@@ -61,3 +62,12 @@ def test_landing_keeps_null_envelopes_and_spreads_equal_records(spark, scratch):
     write_landing(rows, f"{scratch}/landed", "items", ("run_ts", "city"), max_records=10)
     documents = spark.read.option("multiLine", True).json(f"{scratch}/landed").select(F.size("items").alias("n")).collect()
     assert sum(d.n for d in documents) == 53 and max(d.n for d in documents) < 25
+
+
+def test_only_large_runs_are_dealt_out(spark, scratch, monkeypatch):
+    rows = spark.createDataFrame([("20260310T000000", 1)] * 50 + [("20260311T000000", 2)] * 3, "run_ts string, x int")
+    real, dealt = landing._dealt_out, []
+    monkeypatch.setattr(landing, "_dealt_out", lambda records, *args: (dealt.append(records.count()), real(records, *args))[1])
+    landing.write_landing(rows, f"{scratch}/one-large-run", "items", max_records=10)
+    assert dealt == [50]
+    assert spark.read.json(f"{scratch}/one-large-run").selectExpr("sum(size(items))").first()[0] == 53
