@@ -71,3 +71,12 @@ def test_only_large_runs_are_dealt_out(spark, scratch, monkeypatch):
     landing.write_landing(rows, f"{scratch}/one-large-run", "items", max_records=10)
     assert dealt == [50]
     assert spark.read.json(f"{scratch}/one-large-run").selectExpr("sum(size(items))").first()[0] == 53
+
+
+def test_merge_stages_one_reading_per_sensor_hour(spark, scratch, monkeypatch):
+    state = incremental.GoldState(f"{scratch}/staged-once")
+    incremental.initialize(spark, state, _air(spark), _traffic(spark))
+    monkeypatch.setattr(incremental, "_remove_own_folder", lambda *args: None)
+    later = (*AIR[:5], 20.0, AIR[6], ("2026-03-09T08:40:00Z", None), AIR[8])
+    assert [r.avg_pm25 for r in incremental.merge(spark, state, _air(spark, AIR, later, later)).collect()] == [20.0]
+    assert spark.read.parquet(f"{state.root}/_staging/*/air_candidates").count() == 1
