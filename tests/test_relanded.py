@@ -9,6 +9,8 @@ from compare import normalise_rows, spark_rows
 from conftest import folder
 from smogcell.__main__ import main
 from smogcell.plans import incremental, jobs, layers, relanded
+from smogcell.schemas import AIR_ENVELOPE
+from smogcell.sources import landing
 from test_upkeep import AIR, _air, _traffic
 
 
@@ -65,6 +67,18 @@ def test_unchanged_runs_are_neither_read_nor_written(spark, scratch, monkeypatch
     assert _refreshed(spark, root, _air(spark, AIR), _traffic(spark)).count() == 1 and not read
 
 
+def test_many_runs_share_files(spark, scratch, monkeypatch):
+    monkeypatch.setattr(landing, "MAX_RUN_FOLDERS", 20)
+    root, stamps = f"{scratch}/shared-files", [f"202603{d:02}T000000" for d in range(10, 31)]
+    rows = [(s, *AIR[1:5], float(i), *AIR[6:]) for i, s in enumerate(stamps)]
+    assert [r.avg_pm25 for r in _refreshed(spark, root, _air(spark, *rows), _traffic(spark)).collect()] == [20.0]
+    assert len(landing.read_landing(spark, f"{root}/air", AIR_ENVELOPE).inputFiles()) < len(stamps)
+    # One run is corrected: the others are still read from the files that they share with its old document.
+    assert [r.avg_pm25 for r in _refreshed(spark, root, _air(spark, (*rows[-1][:5], 5.0, *AIR[6:])), _traffic(spark)).collect()] == [19.0]
+    values = landing.read_landing(spark, f"{root}/air", AIR_ENVELOPE).select(F.explode("measurements.value")).collect()
+    assert sorted(v[0] for v in values) == sorted([*map(float, range(20)), 5.0])
+
+
 def test_only_tables_of_changed_feeds_are_written(spark, scratch, monkeypatch):
     root, written, write = f"{scratch}/one-changed-feed", [], relanded._write_partitions
     _refreshed(spark, root, _air(spark, AIR), _traffic(spark))
