@@ -97,6 +97,16 @@ def test_far_sensors_across_the_date_line_and_the_pole_are_found(spark):
     assert [(r.sensors, r.estimated_aqi) for r in none] == [(0, None)] * 4
 
 
+def test_nearest_estimates_read_their_inputs_once(spark, scratch):
+    spark.createDataFrame([("51.5_0.0", 8, 51.5, 0.0)], "station_id string, hour int, sample_lat double, sample_lon double").withColumn(
+        "date_key", F.lit("2026-03-09").cast("date")).write.parquet(f"{scratch}/asked-once/places")
+    spark.createDataFrame([("1", 8, 51.6, 0.0, 40.0)], "location_id string, hour int, lat double, lon double, aqi double").withColumn(
+        "date_key", F.lit("2026-03-09").cast("date")).write.parquet(f"{scratch}/asked-once/readings")
+    found = nearby.nearest_estimates(*[spark.read.parquet(f"{scratch}/asked-once/{name}") for name in ("places", "readings")])
+    assert not [f for f in found.inputFiles() if "asked-once" in f]
+    assert [(r.sensors, r.estimated_aqi) for r in found.collect()] == [(1, 40.0)]
+
+
 def test_cross_validation_equals_separate_fits(spark):
     path = folder("sf0.01")
     rows = M.engineer_features(layers.gold(spark, path)).toPandas()
