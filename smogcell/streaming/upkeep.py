@@ -21,6 +21,8 @@ from smogcell.plans.incremental import GoldState, initialize, merge, path_exists
 from smogcell.schemas import SILVER_AIR, SILVER_TRAFFIC
 from smogcell.session import ensure_utc
 
+SEGMENT_FIELDS = ("station_id", "sample_lat", "sample_lon", "hour", "captured_at", "currentSpeed", "freeFlowSpeed")
+
 
 def prepare_state(spark: SparkSession, state: GoldState, air_schema: T.StructType,
                   traffic_schema: T.StructType) -> None:
@@ -38,6 +40,13 @@ def _file_stream(spark: SparkSession, schema: T.StructType, source: str, max_fil
     return reader.parquet(source)
 
 
+def _read_for_silver(traffic_schema: T.StructType) -> T.StructType:
+    """The part of landed traffic documents that silver is made from; the roads' outlines are most of a document and stay unread."""
+    segments = traffic_schema["segments"]
+    fields = [f for f in segments.dataType.elementType.fields if f.name in SEGMENT_FIELDS]
+    return T.StructType([T.StructField("segments", T.ArrayType(T.StructType(fields)))])
+
+
 def start_air_silver(
     spark: SparkSession, source: str, air_schema: T.StructType, traffic_schema: T.StructType,
     state: GoldState, checkpoint: str, trigger: dict | None = None, max_files: int | None = None,
@@ -58,7 +67,7 @@ def start_traffic_silver(
 ) -> StreamingQuery:
     """Stream landed traffic documents (Parquet files under ``source``) into silver traffic."""
     prepare_state(spark, state, air_schema, traffic_schema)
-    stream = _file_stream(spark, traffic_schema, source, max_files)
+    stream = _file_stream(spark, _read_for_silver(traffic_schema), source, max_files)
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
         merge(batch.sparkSession, state, traffic_docs=batch, by_run=False)
@@ -83,6 +92,7 @@ def start_gold(
     feeds at once and gold is never updated by two writers.
     """
     prepare_state(spark, state, air_schema, traffic_schema)
+    traffic_schema = _read_for_silver(traffic_schema)
     air = _file_stream(spark, air_schema, air_source, max_files)
     traffic = _file_stream(spark, traffic_schema, traffic_source, max_files)
     both = air.select(

@@ -10,6 +10,7 @@ from smogcell.plans import incremental, layers
 from smogcell.plans.etl import run_etl
 from smogcell.sources import landing
 from smogcell.sources.landing import write_landing
+from smogcell.streaming import upkeep
 
 from conftest import folder
 
@@ -80,3 +81,16 @@ def test_merge_stages_one_reading_per_sensor_hour(spark, scratch, monkeypatch):
     later = (*AIR[:5], 20.0, AIR[6], ("2026-03-09T08:40:00Z", None), AIR[8])
     assert [r.avg_pm25 for r in incremental.merge(spark, state, _air(spark, AIR, later, later)).collect()] == [20.0]
     assert spark.read.parquet(f"{state.root}/_staging/*/air_candidates").count() == 1
+
+
+def test_streams_leave_the_outlines_of_roads_unread(spark, scratch, monkeypatch):
+    source, root, read = f"{scratch}/outlines", f"{scratch}/outlines-state", []
+    point = "array(named_struct('latitude', 34.05D, 'longitude', -118.25D))"
+    docs = _traffic(spark).withColumn("segments", F.transform("segments", lambda s: s.withField("coordinates", F.expr(f"named_struct('coordinate', {point})"))))
+    docs.write.parquet(source)
+    stored = upkeep.merge
+    monkeypatch.setattr(upkeep, "merge", lambda *a, **k: read.append(k["traffic_docs"].schema.simpleString()) or stored(*a, **k))
+    state = incremental.GoldState(f"{root}/state")
+    upkeep.start_traffic_silver(spark, source, _air(spark).schema, docs.schema, state, f"{root}/checkpoint", {"availableNow": True}).awaitTermination()
+    assert len(read) == 1 and "coordinate" not in read[0]
+    assert upkeep.silver_traffic_view(spark, state).count() == 1
