@@ -12,7 +12,7 @@ its own number, so a batch that runs again after a stop replaces what it wrote b
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
@@ -43,9 +43,11 @@ def report_batch(spark: SparkSession, records: DataFrame, root: str, batch_id: i
         latest = spark.read.parquet(f"{_memory(root, batch_id - 1)}/latest").first()["latest"]
     lag = F.unix_micros(parse_run_stamp(F.col("run_ts"))) - F.unix_micros(parse_air_time(F.col("date.utc")))
     late = F.coalesce(lag > LOOKBACK_DAYS * 24 * HOUR_SECONDS * 1_000_000, F.lit(False))
-    records.where(late).write.mode("overwrite").parquet(f"{root}/late/batch={batch_id}")
-    newest = records.agg(F.max(F.unix_seconds(parse_run_stamp(F.col("run_ts"))))).first()[0]
-    latest = max((t for t in (latest, newest) if t is not None), default=None)
+    # The latest run is found while the late records are written, since each pass reads the whole batch.
+    seen = Observation()
+    records.observe(seen, F.max(F.unix_seconds(parse_run_stamp(F.col("run_ts")))).alias("newest")).where(late).write.mode("overwrite").parquet(
+        f"{root}/late/batch={batch_id}")
+    latest = max((t for t in (latest, seen.get["newest"]) if t is not None), default=None)
 
     names = SILVER_AIR.fieldNames()
     hours = latest_per_sensor_hour(known.select(*names).unionByName(clean_air(records.where(~late)).select(*names)))

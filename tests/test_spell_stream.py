@@ -42,3 +42,15 @@ def test_spells_are_reported_once_when_they_end(spark, scratch):
 def test_a_first_batch_without_run_stamps_reports_nothing(spark, scratch):
     spells.report_batch(spark, _air(spark, ("?", *_record(1, 3, 90)[1:])), f"{scratch}/unstamped", 0)
     assert _reported(spark, f"{scratch}/unstamped") == []
+
+
+def test_a_batch_is_read_once_for_late_records_and_once_for_hours(spark, scratch):
+    rows = _air(spark, *[_record(1, h, 90) for h in range(5)])
+    read = spark.sparkContext.accumulator(0)
+
+    def counted(row):
+        read.add(1)
+        return row
+
+    spells.report_batch(spark, spark.createDataFrame(rows.rdd.map(counted), rows.schema), f"{scratch}/passes", 0)
+    assert read.value == 2 * 5
